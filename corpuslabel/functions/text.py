@@ -22,6 +22,7 @@ from __future__ import annotations
 import functools
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -111,7 +112,9 @@ def combining_class() -> str:
     parts = [
         f"\\x{{{a:X}}}" if a == b else f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in ranges
     ]
-    return "[" + "".join(parts) + "]"
+    # The leading range rejects most characters (all below U+0300) before
+    # the long list of ranges is consulted.
+    return f"[\\x{{{ranges[0][0]:X}}}-\\x{{10FFFF}}&&[" + "".join(parts) + "]]"
 
 
 # ---------------------------------------------------------------------------
@@ -131,7 +134,9 @@ def unicode_form(col, form: str = "NFC") -> Column:
     c = as_column(col)
     method = "compose" if form in ("NFC", "NFKC") else "decompose"
     compat = F.lit(form in ("NFKC", "NFKD"))
-    return _nonnull(c, F.call_function("reflect", F.lit(_ICU), F.lit(method), c, compat))
+    # try_reflect gives NULL for a NULL input without repeating the input
+    # expression in a NULL guard.
+    return F.call_function("try_reflect", F.lit(_ICU), F.lit(method), c, compat)
 
 
 def unicode_form_python(col, form: str = "NFC") -> Column:
@@ -145,7 +150,6 @@ def unicode_form_python(col, form: str = "NFC") -> Column:
 def _python_normalizer(form: str):
     if form not in UNICODE_FORMS:
         raise ValueError(f"unknown Unicode form {form!r}")
-    import pandas as pd
     from pyspark.sql.functions import pandas_udf
 
     @pandas_udf("string")

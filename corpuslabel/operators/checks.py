@@ -65,8 +65,13 @@ def check_delta_size(pending: DataFrame, state: DataFrame) -> DataFrame:
 def check_source_quality(source: DataFrame) -> DataFrame:
     """Violations per rule of the labelled source, one row per rule."""
     cats = parse_categories("categories")
-    text = clean_text_train(compose_fill("title", "abstract"))
-    counts = source.agg(
+    # The cleaned text is projected first: aggregates take column inputs.
+    rows = source.select(
+        "id", "title", "abstract", "created", cats.alias("cats"),
+        clean_text_train(compose_fill("title", "abstract")).alias("text"))
+    cats = F.col("cats")
+    text = F.col("text")
+    counts = rows.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(is_blank(F.col("title"))).alias("title_present"),
         F.count_if(is_blank(F.col("abstract"))).alias("abstract_present"),

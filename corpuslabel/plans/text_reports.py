@@ -144,12 +144,25 @@ def clean_profile_diff(spark: SparkSession, base: str) -> DataFrame:
     for label, table, column in sources:
         c = F.col(column)
         df = read_table(spark, base, table, [column]).filter(c.isNotNull())
-        parts.append(df.agg(
+        cleaned = df.select(T.clean_text_train(c).alias("t"), T.clean_text_serve(c).alias("s"))
+        parts.append(cleaned.agg(
             F.count(F.lit(1)).cast("bigint").alias("n_texts"),
-            F.count_if(T.clean_text_train(c) != T.clean_text_serve(c)).cast("bigint").alias("n_differ"),
+            F.count_if(F.col("t") != F.col("s")).cast("bigint").alias("n_differ"),
         ).select(F.lit(label).alias("source"), "n_texts", "n_differ"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn(
         "share", F.coalesce(F.try_divide(F.col("n_differ").cast("double"), F.col("n_texts")), F.lit(0.0)))
+
+
+def sql_text_functions(spark: SparkSession, base: str) -> DataFrame:
+    """The serving cleaner applied to titles and abstracts through the
+    registered SQL functions."""
+    from corpuslabel.functions.sql import register_text_functions
+    register_text_functions(spark)
+    read_table(spark, base, "merged_papers", ["merged_id", "title_english", "abstract_english"]) \
+        .createOrReplaceTempView("merged_papers")
+    return spark.sql(
+        "SELECT merged_id, clean_text_serve(title_english) AS title_clean, "
+        "clean_text_serve(abstract_english) AS abstract_clean FROM merged_papers")
