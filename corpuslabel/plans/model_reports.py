@@ -57,3 +57,71 @@ def text_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
     parts = [stats.length_quantiles(df, "text").select(F.lit(name).alias("corpus"), "*")
              for name, df in _eligible_texts(spark, base)]
     return parts[0].unionByName(parts[1])
+
+
+# ---------------------------------------------------------------------------
+# Training and prediction
+# ---------------------------------------------------------------------------
+
+
+def _variant_and_model(spark: SparkSession, base: str):
+    from corpuslabel.operators import training
+    from corpuslabel.plans import dataset_reports
+    model_dir = fresh_dir(spark, "ai-classifier")
+    # The variant is stored before fitting so that training passes read it
+    # instead of recomputing the sampling plan.
+    dataset_reports.build_dataset_variant(spark, base).write.parquet(f"{model_dir}/variant")
+    variant = spark.read.parquet(f"{model_dir}/variant")
+    train = variant.filter(F.col("split") == "train")
+    model = training.fit_text_classifier(train, model_dir)
+    return variant, model, model_dir
+
+
+def train_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Fit the AI classifier on the variant's train split (saved with its
+    label map) and predict its validation split."""
+    from corpuslabel.operators import training
+    variant, model, _ = _variant_and_model(spark, base)
+    validation = variant.filter(F.col("split") == "validation")
+    return training.predict(model, validation)
+
+
+def predict_holdout(spark: SparkSession, base: str) -> DataFrame:
+    """Predict the variant's test split (label dropped); label names are
+    written as TSV with header ``index, prediction``."""
+    from corpuslabel.operators import sampling, training
+    from corpuslabel.sources import delimited
+    variant, _, model_dir = _variant_and_model(spark, base)
+    model, names = training.load_with_labels(spark, model_dir)
+    test = variant.filter(F.col("split") == "test").drop("label")
+    indexed = sampling.seeded_shuffle(test, position_col="position") \
+        .withColumn("index", F.col("position") - 1)
+    scored = training.predict(model, indexed, keep=("index", "id"))
+    name_map = F.create_map(*[F.lit(x) for kv in sorted(names.items()) for x in kv])
+    out = scored.select("index", "id", F.element_at(name_map, F.col("prediction")).alias("prediction"))
+    tsv = fresh_dir(spark, "holdout-predictions")
+    delimited.write_delimited(out.select("index", "prediction"), tsv, sep="\t")
+    return out
+
+
+def train_classifier_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Fit on four fifths of the embedding vectors and predict the held-out
+    fifth, chosen by a seeded draw on vec_id."""
+    from corpuslabel.operators import sampling, training
+    rows = read_table(spark, base, "embeddings")
+    ranked = sampling.seeded_rank(rows, "vec_id", sampling.DEFAULT_SEED, "holdout")
+    fifth = F.floor(rows.agg(F.count(F.lit(1))).scalar() / 5)
+    held = ranked.filter(F.col("rank") <= fifth)
+    model = training.fit_embedding_classifier(ranked.filter(F.col("rank") > fifth))
+    return training.predict_embeddings(model, held, "vec_id")
+
+
+def tokenize_corpus(spark: SparkSession, base: str) -> DataFrame:
+    """Pending primary texts as lower-cased WordPiece ids with start and
+    end markers, cut to 512; the vocabulary is counted from the eligible
+    corpus."""
+    from corpuslabel.operators import incremental, training
+    eligible = corpus.eligible_primary(read_table(spark, base, "merged_papers"))
+    pending = incremental.pending_inputs(eligible, read_table(spark, base, "paper_state"))
+    vocab = [r.token for r in training.corpus_vocabulary(eligible).collect()]
+    return training.tokenize(pending, vocab)
