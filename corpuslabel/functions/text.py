@@ -33,7 +33,8 @@ from corpuslabel.functions.columns import as_column
 # ---------------------------------------------------------------------------
 
 # Unicode word characters: letters, numbers and underscore.
-WORD_U = r"[\p{L}\p{N}_]"
+_WORD_BODY = r"\p{L}\p{N}_"
+WORD_U = f"[{_WORD_BODY}]"
 NOT_WORD_U = r"[^\p{L}\p{N}_]"
 DIGIT_U = r"\p{Nd}"
 # Unicode whitespace: tab, LF, VT, FF, CR, U+001C..U+001F, space, U+0085,
@@ -64,6 +65,8 @@ CURRENCY_CLASS = (
     r"\x{E3F}\x{17DB}\x{2133}\x{5143}\x{5186}\x{5706}\x{5713}\x{FDFC}"
     r"\x{20A0}-\x{20C0}]"
 )
+# The same set behind a cheap test that rejects ASCII other than "$" first.
+_CURRENCY_FAST = f"[[^\\x00-\\x23\\x25-\\x{{A1}}]&&{CURRENCY_CLASS}]"
 
 # Emoji and pictographs: U+2600..U+27BF, U+1F300..U+1F64F,
 # U+1F680..U+1F6FF, U+1F900..U+1F9FF, U+1FA70..U+1FAFF.
@@ -79,6 +82,15 @@ QUOTES_TO = "'''''\"\""
 UNICODE_FORMS = ("NFC", "NFD", "NFKC", "NFKD")
 
 
+def _separated(chars: str, sep: str) -> str:
+    """Runs of ``chars`` joined by single ``sep`` characters, written
+    without a repeated group so long runs cannot exhaust the regex stack.
+    Equivalent to ``chars+(?:sep chars+)*`` wherever the run must be
+    followed by a character outside both sets. ``chars`` and ``sep`` are
+    class bodies (without brackets)."""
+    return f"(?![{chars}{sep}]*[{sep}][{sep}])[{chars}](?:[{chars}{sep}]*[{chars}])?"
+
+
 def _boundary(word: str) -> str:
     """A word boundary for the given word class, as lookarounds."""
     return f"(?:(?<={word})(?!{word})|(?<!{word})(?={word}))"
@@ -171,7 +183,8 @@ def drop_inline_math(col, profile: str = "train") -> Column:
     """Replace each ``$...$`` span (non-empty, may cross lines) and the
     whitespace around it by one space."""
     space = SPACE_U if profile == "train" else SPACE_INLINE_A
-    return F.regexp_replace(as_column(col), f"{space}*\\$[^$]+\\${space}*", " ")
+    first = f"(?=[{space[1:-1]}$])"
+    return F.regexp_replace(as_column(col), f"{first}{space}*\\$[^$]+\\${space}*", " ")
 
 
 def drop_punctuation(col) -> Column:
@@ -231,7 +244,7 @@ def drop_copyright(col) -> Column:
 
 def mask_currency(col, replace_with: str = "_CUR_") -> Column:
     """Each currency symbol becomes ``replace_with``."""
-    return F.regexp_replace(as_column(col), CURRENCY_CLASS, _token(replace_with))
+    return F.regexp_replace(as_column(col), _CURRENCY_FAST, _token(replace_with))
 
 
 def number_pattern(profile: str = "train") -> str:
@@ -250,7 +263,10 @@ def number_pattern(profile: str = "train") -> str:
         f"|{d}*?[.,]{d}+"
         f"|{d}+)"
     )
-    return f"(?:^|(?<={not_before}))[+\\x{{2013}}-]?{body}(?:{end}|{_boundary(word)})"
+    # The leading lookahead is implied by the body (a number starts with a
+    # sign, a digit or a separator) and rejects most positions cheaply.
+    first = f"(?=[+\\x{{2013}}\\-.,]|{digit})"
+    return f"{first}(?:^|(?<={not_before}))[+\\x{{2013}}-]?{body}(?:{end}|{_boundary(word)})"
 
 
 def mask_numbers(col, replace_with: str = "_NUMBER_", profile: str = "train") -> Column:
@@ -278,7 +294,8 @@ def ascii_quotes(col) -> Column:
 
 
 # Label characters of host names: ASCII letters and digits plus U+00A1..U+FFFF.
-_HOST_CHAR = r"[a-z0-9\x{A1}-\x{FFFF}]"
+_HOST_BODY = r"a-z0-9\x{A1}-\x{FFFF}"
+_HOST_CHAR = f"[{_HOST_BODY}]"
 _TLD_CHAR = r"[a-z\x{A1}-\x{FFFF}]"
 _URL_AFTER = r"[\p{L}\p{N}_?!+&/]"
 
@@ -295,7 +312,7 @@ def url_pattern() -> str:
         f"(?:\\.{octet_any}){{2}}"
         r"(?:\.(?:[1-9]\d?|1\d\d|2[0-4]\d|25[0-4]))"
     ).replace(r"\d", DIGIT_U)
-    label = f"{_HOST_CHAR}+(?:-{_HOST_CHAR}+)*"
+    label = _separated(_HOST_BODY, r"\-")
     host = f"{label}(?:\\.{label})*(?:\\.{_TLD_CHAR}{{2,}})"
     non_space = NON_SPACE_U
     return (
@@ -315,7 +332,7 @@ def short_url_pattern() -> str:
     return (
         r"(?iu)(?:^|(?<![\p{L}\p{N}_/.]))"
         r"(?:https?://)?"
-        f"{WORD_U}+(?:-{WORD_U}+)*(?:\\.[a-z]{{2,12}}){{1,3}}"
+        f"{_separated(_WORD_BODY, chr(92) + '-')}(?:\\.[a-z]{{2,12}}){{1,3}}"
         f"/[^{_SPACE_U_INNER}.,?!'\"|+]{{2,12}}"
         f"(?:{END_U}|(?!{_URL_AFTER}))"
     )
@@ -331,11 +348,11 @@ def mask_urls(col, replace_with: str = "_URL_") -> Column:
 def email_pattern() -> str:
     """Optional ``mailto:``, a local part with single inner dots, ``@``, a
     host and one to three labels of two or more letters."""
-    local = r"[\p{L}\p{N}_+\-]"
+    local = r"\p{L}\p{N}_+\-"
     return (
         r"(?iu)(?:mailto:)?(?:^|(?<=[^\p{L}\p{N}_@.)]))"
-        f"{local}+(?:\\.{local}+)*@"
-        f"{WORD_U}+(?:-{WORD_U}+)*(?:\\.[a-z]{{2,}}){{1,3}}"
+        f"{_separated(local, chr(92) + '.')}@"
+        f"{_separated(_WORD_BODY, chr(92) + '-')}(?:\\.[a-z]{{2,}}){{1,3}}"
         f"(?:{END_U}|{_boundary(WORD_U)})"
     )
 

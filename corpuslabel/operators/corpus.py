@@ -19,6 +19,18 @@ ENGLISH = "en"
 SEPARATOR = ". "
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input with fewer partitions than task slots before
+    CPU-heavy text work. Large inputs already have many partitions and pass
+    through untouched, so this never adds a shuffle at scale."""
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def is_blank(c: Column) -> Column:
     """NULL or only Unicode whitespace."""
     return c.isNull() | (F.regexp_replace(c, f"{SPACE_U}+", "") == "")
@@ -82,9 +94,9 @@ def eligible_primary(papers: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
     """Merged papers from ``min_year`` on with a title or an abstract (an
     empty string counts as present), plus their serving-cleaned text."""
     t, a = F.col("title_english"), F.col("abstract_english")
-    return papers.filter(
+    return spread(papers.filter(
         (F.col("year") >= min_year) & (t.isNotNull() | a.isNotNull())
-    ).select(
+    )).select(
         "merged_id", "title_english", "abstract_english",
         clean_text_serve(compose_fallback(t, a)).alias("text"),
         F.col("year").cast("bigint").alias("year"),
@@ -121,7 +133,7 @@ def eligible_secondary_projected(
     t, a = F.col("title"), F.col("abstract")
     tl, al = F.col("title_lang"), F.col("abstract_lang")
     return (
-        projected.filter(F.col("year") >= min_year)
+        spread(projected.filter(F.col("year") >= min_year))
         .join(langs, "id", "left")
         .filter((t.isNotNull() & (tl == english)) | (a.isNotNull() & (al == english)))
         .select(
@@ -166,7 +178,7 @@ def prepare_corpus(preprints: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
     """Clean, filter and parse the labelled source: rows with present text
     and categories, the latest row per id, from ``min_year`` on, with
     training-cleaned title, abstract and joined text; empty text dropped."""
-    usable = dedupe_by_id(preprints.filter(presence_ok(preprints)))
+    usable = spread(dedupe_by_id(preprints.filter(presence_ok(preprints))))
     year = F.year("created").cast("bigint")
     cleaned = usable.filter(year >= min_year).select(
         "id", "created", "updated",

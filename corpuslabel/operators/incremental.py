@@ -26,6 +26,10 @@ def text_key(col) -> Column:
 
 
 def with_keys(df: DataFrame, title: str, abstract: str) -> DataFrame:
+    """Add ``title_key`` and ``abstract_key`` unless already present (jobs
+    store them with the eligible rows so each field is cleaned once)."""
+    if "title_key" in df.columns and "abstract_key" in df.columns:
+        return df
     return df.withColumn("title_key", text_key(title)).withColumn("abstract_key", text_key(abstract))
 
 
@@ -48,8 +52,8 @@ def pending_inputs(eligible: DataFrame, state: DataFrame) -> DataFrame:
 def carry_forward(eligible: DataFrame, state: DataFrame, pending: DataFrame) -> DataFrame:
     """State rows of papers still eligible with unchanged text and not
     pending; the state's year, flags and legacy id are kept."""
-    e = with_keys(eligible.select("merged_id", "title_english", "abstract_english"),
-                  "title_english", "abstract_english").select("merged_id", "title_key", "abstract_key")
+    e = with_keys(eligible, "title_english", "abstract_english") \
+        .select("merged_id", "title_key", "abstract_key")
     s = with_keys(state, "title_english", "abstract_english")
     kept = s.join(e, ["merged_id", "title_key", "abstract_key"], "inner")
     kept = kept.join(pending.select(F.col("id").alias("merged_id")), "merged_id", "left_anti")
@@ -129,29 +133,30 @@ def transfer_predictions(
     equal, or the primary field is NULL and the record's field is known to
     be foreign. Output: orig_id, flags, the record's title, abstract, year."""
     preds = primary_predictions.select("merged_id", *FLAG_COLUMNS)
-    prim = eligible_primary.select(
+    prim = with_keys(eligible_primary, "title_english", "abstract_english").select(
         "merged_id", F.col("title_english").isNull().alias("p_title_null"),
         F.col("abstract_english").isNull().alias("p_abstract_null"),
-        text_key("title_english").alias("p_title_key"),
-        text_key("abstract_english").alias("p_abstract_key"),
+        F.col("title_key").alias("p_title_key"), F.col("abstract_key").alias("p_abstract_key"),
     )
     link = links.filter(F.col("dataset") == dataset).select("merged_id", "orig_id")
-    works = projected_works.select(
-        F.col("id").alias("orig_id"), "title", "abstract", "year",
-        text_key("title").alias("w_title_key"), text_key("abstract").alias("w_abstract_key"),
-    )
+    works = projected_works.select(F.col("id").alias("orig_id"), "title", "abstract", "year")
     langs = languages.select(F.col("id").alias("orig_id"), "title_lang", "abstract_lang")
     tl, al = F.col("title_lang"), F.col("abstract_lang")
+    # Work-side keys are computed after the joins, only for linked works.
+    candidates = (
+        preds.join(prim, "merged_id", "inner")
+        .join(link, "merged_id", "inner")
+        .join(works, "orig_id", "inner")
+        .join(langs, "orig_id", "left")
+        .withColumn("w_title_key", text_key("title"))
+        .withColumn("w_abstract_key", text_key("abstract"))
+    )
     title_ok = (F.col("w_title_key") == F.col("p_title_key")) | (
         F.col("p_title_null") & tl.isNotNull() & (tl != ENGLISH))
     abstract_ok = (F.col("w_abstract_key") == F.col("p_abstract_key")) | (
         F.col("p_abstract_null") & al.isNotNull() & (al != ENGLISH))
     return (
-        preds.join(prim, "merged_id", "inner")
-        .join(link, "merged_id", "inner")
-        .join(works, "orig_id", "inner")
-        .join(langs, "orig_id", "left")
-        .filter(title_ok & abstract_ok)
+        candidates.filter(title_ok & abstract_ok)
         .select("orig_id", *FLAG_COLUMNS, "title", "abstract", "year")
         .distinct()
     )
@@ -193,8 +198,7 @@ def carried_secondary(eligible: DataFrame, state: DataFrame, pending: DataFrame,
                       transferred: DataFrame) -> DataFrame:
     """The carried part of the secondary merge, for reporting."""
     cols = ["orig_id", "year", *FLAG_COLUMNS]
-    e = with_keys(eligible.select("orig_id", "title", "abstract", "year"), "title", "abstract") \
-        .select("orig_id", "title_key", "abstract_key", "year")
+    e = with_keys(eligible, "title", "abstract").select("orig_id", "title_key", "abstract_key", "year")
     s = with_keys(state.drop("year"), "title", "abstract")
     return (
         s.join(e, ["orig_id", "title_key", "abstract_key"], "inner")

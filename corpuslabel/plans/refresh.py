@@ -87,7 +87,8 @@ def refresh_primary(
             raise checks.CheckFailed("no previous state; run with bootstrap=True")
         state = spark.createDataFrame([], papers_state_schema())
 
-    eligible = store.write("eligible_inputs", corpus.eligible_primary(papers, min_year))
+    eligible = store.write("eligible_inputs", incremental.with_keys(
+        corpus.eligible_primary(papers, min_year), "title_english", "abstract_english"))
     if full_refresh:
         pending_plan = eligible.select(F.col("merged_id").alias("id"), "year", "text")
     else:
@@ -115,7 +116,8 @@ def refresh_primary(
     documented = document_columns(staging, PRIMARY_PREDICTION_DESCRIPTIONS)
     published = store.write("predictions", documented)
     snapshot_path = store.snapshot("predictions", documented, run_date)
-    next_state = store.write("state", incremental.build_state(published, eligible))
+    next_state = store.write("state", incremental.build_state(
+        published, eligible.drop("title_key", "abstract_key")))
     return RefreshResult(published, next_state, eligible, pending, new, carried,
                          snapshot_path, checks=results)
 
@@ -154,8 +156,8 @@ def refresh_secondary(
     if pre_clean is not None:
         projected = pre_clean(projected)
     projected = store.write("projected_works", projected)
-    eligible = store.write(
-        "eligible_inputs", corpus.eligible_secondary_projected(projected, languages, min_year))
+    eligible = store.write("eligible_inputs", incremental.with_keys(
+        corpus.eligible_secondary_projected(projected, languages, min_year), "title", "abstract"))
     primary_eligible = corpus.eligible_primary(primary_papers, min_year)
     transferred = store.write("transferred_predictions", incremental.transfer_predictions(
         primary_predictions, primary_eligible, links, projected, languages, dataset))

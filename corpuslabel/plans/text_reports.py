@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslabel.functions import text as T
+from corpuslabel.operators.corpus import spread
 from corpuslabel.sources.tables import read_table
 
 
 def _abstracts(spark: SparkSession, base: str, fn) -> DataFrame:
-    papers = read_table(spark, base, "merged_papers", ["merged_id", "abstract_english"])
+    papers = spread(read_table(spark, base, "merged_papers", ["merged_id", "abstract_english"]))
     return papers.select("merged_id", fn(F.col("abstract_english")).alias("value"))
 
 
@@ -52,7 +53,7 @@ def drop_punctuation_serve(spark: SparkSession, base: str) -> DataFrame:
 
 def fold_accents(spark: SparkSession, base: str) -> DataFrame:
     """Accents folded under the default, fast and serving profiles."""
-    papers = read_table(spark, base, "merged_papers", ["merged_id", "abstract_english"])
+    papers = spread(read_table(spark, base, "merged_papers", ["merged_id", "abstract_english"]))
     a = F.col("abstract_english")
     return papers.select(
         "merged_id",
@@ -143,7 +144,7 @@ def clean_profile_diff(spark: SparkSession, base: str) -> DataFrame:
     parts = []
     for label, table, column in sources:
         c = F.col(column)
-        df = read_table(spark, base, table, [column]).filter(c.isNotNull())
+        df = spread(read_table(spark, base, table, [column]).filter(c.isNotNull()))
         cleaned = df.select(T.clean_text_train(c).alias("t"), T.clean_text_serve(c).alias("s"))
         parts.append(cleaned.agg(
             F.count(F.lit(1)).cast("bigint").alias("n_texts"),
