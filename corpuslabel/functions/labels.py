@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from corpuslabel.functions.columns import as_column
+from corpuslabel.functions.text import SPACE_U
 
 # Category codes of each binary topic task. AI covers the machine learning,
 # language, vision, multi-agent and robotics codes; cyber is separate.
@@ -40,7 +41,7 @@ def parse_categories(col) -> Column:
     """Split on single spaces, strip each piece, drop empty pieces; order
     and repeats are kept. NULL stays NULL."""
     pieces = F.split(as_column(col), " ")
-    stripped = F.transform(pieces, lambda p: F.trim(p))
+    stripped = F.transform(pieces, lambda p: F.regexp_replace(p, f"^{SPACE_U}+|{SPACE_U}+$", ""))
     return F.filter(stripped, lambda p: p != F.lit(""))
 
 

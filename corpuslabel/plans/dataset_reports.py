@@ -27,6 +27,44 @@ WEAK_NEG_PCT, POOL_SIZE, MINE_SAMPLE_PCT = 10, 20, 50
 SAMPLE_N, APPROX_PCT = 100, 10
 CAPS = {"train": 1000, "validation": 200, "test": None}
 
+# Reference SQL (DuckDB) of the reports that SQL can state exactly.
+_PARSED = """list_filter(list_transform(string_split(categories, ' '),
+                 lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), lambda x: x <> '')"""
+
+PARSE_CATEGORIES_SQL = f"""
+SELECT id, {_PARSED} AS categories, ({_PARSED})[1] AS "primary" FROM preprints
+"""
+
+TOPIC_LABELS_SQL = f"""
+SELECT id,
+  CAST(coalesce(list_has_any({_PARSED}, ['cs.AI','cs.CL','cs.CV','cs.LG','cs.MA','cs.RO','stat.ML']), false) AS INTEGER) AS ai,
+  CAST(coalesce(list_has_any({_PARSED}, ['cs.CV']), false) AS INTEGER) AS cv,
+  CAST(coalesce(list_has_any({_PARSED}, ['cs.CL']), false) AS INTEGER) AS nlp,
+  CAST(coalesce(list_has_any({_PARSED}, ['cs.RO']), false) AS INTEGER) AS ro,
+  CAST(coalesce(list_has_any({_PARSED}, ['cs.CR']), false) AS INTEGER) AS cyber
+FROM preprints
+"""
+
+DEDUPE_BY_ID_SQL = """
+SELECT id, created, updated, title, abstract, categories FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated DESC NULLS LAST,
+         title DESC NULLS LAST, created DESC NULLS LAST, abstract DESC NULLS LAST,
+         categories DESC NULLS LAST) AS rn
+  FROM preprints) WHERE rn = 1
+"""
+
+NEGATIVE_FRAME_SQL = """
+SELECT DISTINCT id FROM (
+  SELECT id, unnest(concepts) AS c FROM works
+  WHERE publication_year >= 2010 AND (is_paratext IS NULL OR is_paratext = 'false')
+    AND type IS NOT NULL
+    AND type NOT IN ('dataset', 'grant', 'posted-content', 'reference-entry', 'standard'))
+WHERE c.id IN (SELECT id FROM concepts WHERE level = 0 AND display_name IN (
+  'Art', 'Biology', 'Business', 'Chemistry', 'Economics', 'Environmental science', 'Geography',
+  'Geology', 'History', 'Materials science', 'Medicine', 'Philosophy', 'Political science',
+  'Psychology', 'Sociology'))
+"""
+
 
 def _preprints(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "preprints")

@@ -23,6 +23,36 @@ from corpuslabel.sources.store import TableStore
 from corpuslabel.sources.tables import read_table
 
 PRIMARY_COLUMNS = ["merged_id", "year", *FLAG_COLUMNS, "legacy_id"]
+
+# Reference SQL (DuckDB) of the reports that SQL can state exactly.
+COMPOSE_TEXT_SQL = """
+SELECT merged_id,
+       coalesce(title_english, '') || '. ' || coalesce(abstract_english, '') AS text_fill,
+       CASE WHEN abstract_english IS NULL THEN title_english
+            WHEN title_english IS NULL THEN abstract_english
+            ELSE title_english || '. ' || abstract_english END AS text_fallback
+FROM merged_papers
+"""
+
+DECODE_LOGITS_SQL = """
+SELECT id, model,
+       CAST(CASE WHEN logits[2] > logits[1] THEN 1 ELSE 0 END AS INTEGER) AS prediction,
+       1.0 / (1.0 + exp(-abs(CAST(logits[2] AS DOUBLE) - CAST(logits[1] AS DOUBLE)))) AS probability
+FROM (UNPIVOT model_logits ON ai, cyber, nlp, cv, ro INTO NAME model VALUE logits)
+"""
+
+PROJECT_WORKS_SQL = """
+SELECT id, title, abstract, CAST(year(publication_date) AS BIGINT) AS year FROM works
+"""
+
+DISTINCT_WORKS_SQL = "SELECT DISTINCT * FROM works"
+
+WORK_TYPE_COUNTS_SQL = """
+SELECT type, CAST(count(*) AS BIGINT) AS n,
+       count(*) / (SELECT count(*) FROM works) AS share
+FROM works GROUP BY type
+"""
+
 SECONDARY_COLUMNS = ["orig_id", "year", *FLAG_COLUMNS]
 
 
