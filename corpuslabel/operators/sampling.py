@@ -149,16 +149,17 @@ def seeded_shuffle(df: DataFrame, id_col: str = "id", seed: int = DEFAULT_SEED,
 def cap_rows(df: DataFrame, caps: dict, split_col: str = "split",
              position_col: str = "position") -> DataFrame:
     """Per split, keep the ``min(n, cap)`` rows of smallest position; a split
-    without a cap (or a cap of None) keeps every row. Spark turns the
-    ranking filter into a per-partition group limit before the shuffle."""
-    capped = [s for s, c in caps.items() if c is not None]
-    cap_map = F.create_map(*[F.lit(x) for s in capped for x in (s, caps[s])])
-    limited = df.filter(F.col(split_col).isin(capped)) if capped else df.limit(0)
-    w = Window.partitionBy(split_col).orderBy(position_col)
-    limited = limited.withColumn("_r", F.row_number().over(w)) \
-        .filter(F.col("_r") <= F.element_at(cap_map, F.col(split_col))).drop("_r")
-    rest = df.filter(~F.col(split_col).isin(capped)) if capped else df
-    return limited.unionByName(rest)
+    without a cap (or a cap of None) keeps every row. Each capped split is a
+    distributed top-k (every partition keeps its best ``cap`` rows before
+    they are merged), so no split is gathered into one task."""
+    capped = {s: c for s, c in caps.items() if c is not None}
+    parts = [df.filter(F.col(split_col) == s).orderBy(position_col).limit(c)
+             for s, c in capped.items()]
+    parts.append(df.filter(~F.col(split_col).isin(list(capped))) if capped else df)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def sample_n(ids: DataFrame, n: int, id_col: str = "id", seed: int = 20230315,
