@@ -73,7 +73,7 @@ def predict(model: PipelineModel, rows: DataFrame, keep=("id",)) -> DataFrame:
 
 
 def fit_embedding_classifier(train: DataFrame, vector_col: str = "embedding",
-                             label_col: str = "label", reg: float = 0.001, max_iter: int = 200):
+                             label_col: str = "label", reg: float = 0.001, max_iter: int = 100):
     """Multinomial logistic regression on precomputed embedding vectors."""
     rows = train.select(array_to_vector(vector_col).alias("features"),
                         F.col(label_col).cast("double").alias("label"))

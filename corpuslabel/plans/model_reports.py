@@ -112,8 +112,11 @@ def train_classifier_embeddings(spark: SparkSession, base: str) -> DataFrame:
     ranked = sampling.seeded_rank(rows, "vec_id", sampling.DEFAULT_SEED, "holdout")
     fifth = F.floor(rows.agg(F.count(F.lit(1))).scalar() / 5)
     held = ranked.filter(F.col("rank") <= fifth)
-    model = training.fit_embedding_classifier(ranked.filter(F.col("rank") > fifth))
-    return training.predict_embeddings(model, held, "vec_id")
+    usable = F.col("embedding").isNotNull() & F.col("label").isNotNull()
+    model = training.fit_embedding_classifier(ranked.filter((F.col("rank") > fifth) & usable))
+    # Held-out rows without a vector get no prediction rather than a guess.
+    scored = training.predict_embeddings(model, held.filter(F.col("embedding").isNotNull()), "vec_id")
+    return held.select("vec_id").join(scored, "vec_id", "left")
 
 
 def tokenize_corpus(spark: SparkSession, base: str) -> DataFrame:
