@@ -20,9 +20,11 @@ SEPARATOR = ". "
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input with fewer partitions than task slots before
-    CPU-heavy text work. Large inputs already have many partitions and pass
-    through untouched, so this never adds a shuffle at scale."""
+    """Spread a scanned batch input with fewer partitions than task slots
+    before CPU-heavy text work. Large inputs already have many partitions
+    and pass through untouched, so this never adds a shuffle at scale. Meant
+    for inputs read straight from files (counting the partitions of a
+    shuffled plan would run its upstream stage early)."""
     if df.isStreaming:
         return df
     slots = df.sparkSession.sparkContext.defaultParallelism
@@ -178,7 +180,7 @@ def prepare_corpus(preprints: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
     """Clean, filter and parse the labelled source: rows with present text
     and categories, the latest row per id, from ``min_year`` on, with
     training-cleaned title, abstract and joined text; empty text dropped."""
-    usable = spread(dedupe_by_id(preprints.filter(presence_ok(preprints))))
+    usable = dedupe_by_id(preprints.filter(presence_ok(preprints)))
     year = F.year("created").cast("bigint")
     cleaned = usable.filter(year >= min_year).select(
         "id", "created", "updated",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from corpuslabel.functions.labels import FLAG_COLUMNS
 from corpuslabel.operators import checks, corpus, incremental
 from corpuslabel.plans import refresh
-from corpuslabel.session import fresh_dir
+from corpuslabel.session import fresh_dir, materialize
 from corpuslabel.sources.descriptions import list_column_descriptions
 from corpuslabel.sources.store import TableStore
 from corpuslabel.sources.tables import read_table
@@ -72,8 +72,9 @@ class Inputs:
 
 
 def _primary_parts(t: Inputs):
-    eligible = corpus.eligible_primary(t.merged_papers)
-    pending = incremental.pending_inputs(eligible, t.paper_state)
+    eligible = materialize(incremental.with_keys(
+        corpus.eligible_primary(t.merged_papers), "title_english", "abstract_english"))
+    pending = materialize(incremental.pending_inputs(eligible, t.paper_state))
     return eligible, pending
 
 
@@ -136,8 +137,10 @@ def merge_primary(spark: SparkSession, base: str) -> DataFrame:
 def build_state(spark: SparkSession, base: str) -> DataFrame:
     """The next primary state: merged predictions with current raw text."""
     t = Inputs(spark, base)
-    eligible, _ = _primary_parts(t)
-    return incremental.build_state(merge_primary(spark, base), eligible)
+    eligible, pending = _primary_parts(t)
+    carried = incremental.carry_forward(eligible, t.paper_state, pending)
+    merged = incremental.merge_primary(_new_primary(t, pending), carried)
+    return incremental.build_state(merged, eligible.drop("title_key", "abstract_key"))
 
 
 def decode_logits(spark: SparkSession, base: str) -> DataFrame:
@@ -266,9 +269,10 @@ def transfer_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _secondary_parts(t: Inputs):
-    eligible = corpus.eligible_secondary(t.works, t.work_languages)
-    transferred = _transferred(t)
-    pending = incremental.pending_inputs_linked(eligible, t.work_state, transferred)
+    eligible = materialize(incremental.with_keys(
+        corpus.eligible_secondary(t.works, t.work_languages), "title", "abstract"))
+    transferred = materialize(_transferred(t))
+    pending = materialize(incremental.pending_inputs_linked(eligible, t.work_state, transferred))
     return eligible, transferred, pending
 
 
@@ -335,11 +339,15 @@ def refresh_secondary_first_run(spark: SparkSession, base: str) -> DataFrame:
 def check_ids_match(spark: SparkSession, base: str) -> DataFrame:
     """Merged predictions against eligible inputs, for both corpora."""
     t = Inputs(spark, base)
-    primary = checks.check_ids_match(
-        merge_primary(spark, base), "merged_id", corpus.eligible_primary(t.merged_papers), "merged_id")
-    secondary = checks.check_ids_match(
-        merge_secondary(spark, base), "orig_id",
-        corpus.eligible_secondary(t.works, t.work_languages), "orig_id")
+    eligible, pending = _primary_parts(t)
+    carried = incremental.carry_forward(eligible, t.paper_state, pending)
+    merged = incremental.merge_primary(_new_primary(t, pending), carried)
+    primary = checks.check_ids_match(merged, "merged_id", eligible, "merged_id")
+    s_eligible, transferred, s_pending = _secondary_parts(t)
+    scored = incremental.score_pending(s_pending.select("id").distinct(), t.model_logits)
+    s_merged = incremental.merge_secondary(
+        scored, s_pending, corpus.project_works(t.works), transferred, s_eligible, t.work_state)
+    secondary = checks.check_ids_match(s_merged, "orig_id", s_eligible, "orig_id")
     cols = ["pair", "n_joined", "n_a", "n_b", "n_distinct_a", "passed"]
     return primary.withColumn("pair", F.lit("primary")).select(*cols).unionByName(
         secondary.withColumn("pair", F.lit("secondary")).select(*cols))

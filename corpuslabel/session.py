@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _local_master(spark: SparkSession) -> bool:
@@ -40,3 +40,11 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared root for one run."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the
+    stored copy. Used where several branches read one expensive result
+    (cleaned text): the text is cleaned once and lineage is cut there."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
