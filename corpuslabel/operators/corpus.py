@@ -179,18 +179,27 @@ def presence_ok(df: DataFrame) -> Column:
 def prepare_corpus(preprints: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
     """Clean, filter and parse the labelled source: rows with present text
     and categories, the latest row per id, from ``min_year`` on, with
-    training-cleaned title, abstract and joined text; empty text dropped."""
-    usable = dedupe_by_id(preprints.filter(presence_ok(preprints)))
-    year = F.year("created").cast("bigint")
-    cleaned = usable.filter(year >= min_year).select(
-        "id", "created", "updated",
+    training-cleaned title, abstract and joined text; empty text dropped.
+
+    Text is cleaned in the scan stage, before the de-duplicating shuffle,
+    so the expensive work runs with the input's full parallelism; the raw
+    title is kept only as the tie-break of the de-duplication."""
+    usable = spread(preprints.filter(presence_ok(preprints)))
+    cleaned = usable.select(
+        "id", "created", "updated", F.col("title").alias("raw_title"),
         clean_text_train("title").alias("title"),
         clean_text_train("abstract").alias("abstract"),
         parse_categories("categories").alias("categories"),
         clean_text_train(F.concat(F.col("title"), F.lit(SEPARATOR), F.col("abstract"))).alias("text"),
-        year.alias("year"),
+        F.col("abstract").alias("raw_abstract"), F.col("categories").alias("raw_categories"),
     )
-    return cleaned.filter(F.col("text") != "")
+    order = ["updated", "raw_title", "created", "raw_abstract", "raw_categories"]
+    payload = ["title", "abstract", "categories", "text"]
+    latest = cleaned.groupBy("id").agg(F.max(F.struct(*order, *payload)).alias("_best")).select(
+        "id", *[F.col(f"_best.{c}").alias(c) for c in order + payload])
+    year = F.year("created").cast("bigint")
+    return latest.filter((year >= min_year) & (F.col("text") != "")).select(
+        "id", "created", "updated", "title", "abstract", "categories", "text", year.alias("year"))
 
 
 def value_counts(df: DataFrame, column: str, count_col: str = "n", share_col: str = "share") -> DataFrame:

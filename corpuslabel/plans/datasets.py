@@ -21,6 +21,7 @@ from corpuslabel.functions.labels import (
 )
 from corpuslabel.functions.text import clean_text_train
 from corpuslabel.operators import checks, sampling
+from corpuslabel.session import materialize
 from corpuslabel.operators.corpus import (
     MIN_YEAR, compose_fill, dedupe_by_id, prepare_corpus, presence_ok, value_counts,
 )
@@ -120,6 +121,8 @@ def build_variant(splits: DataFrame, task: str = "ai", sample_pct=None, undersam
     out = train.select(F.lit("train").alias("split"), "id", "text", "label").unionByName(
         other.select("split", "id", "text", "label"))
     if check:
+        # Stored first, so the check and the caller read the same rows.
+        out = materialize(out)
         check_variant(out, splits, sample_pct, undersample_ratio)
     return out
 

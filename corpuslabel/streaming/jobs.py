@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from corpuslabel.functions.labels import FLAG_COLUMNS
 from corpuslabel.operators import checks, corpus, incremental
 from corpuslabel.sources import jsonl
+from corpuslabel.session import materialize
 from corpuslabel.sources.store import path_exists
 
 
@@ -123,9 +124,12 @@ def stream_refresh_primary(spark: SparkSession, papers: DataFrame, initial_state
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            state = current_rows(spark, initial_state, state_deltas, "merged_id", STATE_COLUMNS)
             arrived = batch.select("merged_id").distinct()
-            state = state.join(arrived, "merged_id", "left_semi")
+            # The current state of the arrived ids is stored once; both the
+            # change detection and the carry-forward read it.
+            state = materialize(current_rows(
+                spark, initial_state, state_deltas, "merged_id", STATE_COLUMNS
+            ).join(arrived, "merged_id", "left_semi"))
             eligible = corpus.eligible_primary(batch)
             pending = incremental.pending_inputs(eligible, state)
             scored = incremental.score_pending(pending, logits)
