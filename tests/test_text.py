@@ -97,6 +97,7 @@ def test_long_tokens_do_not_overflow(spark):
     # Made-up junk: one 40,000-character token, plus hyphen and dot runs.
     junk = ["x" * 40_000, "www." + "a-" * 3_000 + "b.com", "a." * 3_000 + "@b.cc",
             "-".join(["ab"] * 3_000) + ".cc/xy", "x@" + "-".join(["ab"] * 3_000) + ".cc",
+            "www." + "ab." * 8_000 + "com", "http://" + "a." * 8_000 + "io/x",
             "http://" + "9" * 40_000]
     for fn in (T.mask_urls, T.mask_emails, T.mask_numbers, T.clean_text_train, T.clean_text_serve):
         out = _apply(spark, junk, fn)
