@@ -1,0 +1,55 @@
+"""Spark text operators against plain-Python versions on real abstracts."""
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from corpuslabel.functions import text as T
+
+import text_oracle as O
+
+CASES = [
+    ("clean_text_train", T.clean_text_train, O.clean_train),
+    ("clean_text_serve", T.clean_text_serve, O.clean_serve),
+    ("drop_inline_math", T.drop_inline_math, O.inline_math),
+    ("mask_numbers", T.mask_numbers, O.numbers),
+    ("squeeze_whitespace", T.squeeze_whitespace, O.squeeze),
+    ("fold_default", lambda c: T.fold_accents(c, "default"), lambda t: O.fold(t, "default")),
+    ("fold_fast", lambda c: T.fold_accents(c, "fast"), lambda t: O.fold(t, "fast")),
+    ("fold_serve", lambda c: T.fold_accents(c, "serve"), lambda t: O.fold(t, "serve")),
+    ("drop_punctuation", T.drop_punctuation, lambda t: t.translate(O.PUNCT)),
+    ("drop_punctuation_serve", T.drop_punctuation_serve, lambda t: O.SERVE_PUNCT_RUN.sub(" ", t)),
+    ("mask_currency", T.mask_currency, lambda t: O.CURRENCY.sub("_CUR_", t)),
+    ("mask_emoji", T.mask_emoji, lambda t: O.EMOJI.sub("_EMOJI_", t)),
+    ("mask_handles", T.mask_handles, O.handles),
+    ("mask_hashtags", T.mask_hashtags, O.hashtags),
+    ("join_hyphenated", T.join_hyphenated, O.hyphenated),
+    ("mask_phones", T.mask_phones, O.phones),
+    ("mask_emails", T.mask_emails, O.emails),
+    ("drop_copyright", T.drop_copyright, O.copyright_cut),
+    ("mask_urls", T.mask_urls, O.urls),
+    ("ascii_quotes", T.ascii_quotes, lambda t: t.translate(O.QUOTES)),
+    ("unicode_nfkc", lambda c: T.unicode_form(c, "NFKC"), lambda t: O.unicodedata.normalize("NFKC", t)),
+    ("drop_punctuation_keep_periods", T.drop_punctuation_keep_periods,
+     lambda t: t.translate(O.PUNCT_KEEP_PERIOD)),
+]
+
+
+@pytest.fixture(scope="module")
+def texts(spark, data_dir):
+    rows = []
+    for folder in ("sf0.01", "odd"):
+        base = os.path.join(data_dir, folder)
+        for table, column in (("merged_papers", "abstract_english"), ("preprints", "abstract"),
+                              ("works", "abstract"), ("merged_papers", "title_english")):
+            df = spark.read.parquet(f"{base}/{table}.parquet").select(F.col(column).alias("t"))
+            rows += [r.t for r in df.filter(F.col("t").isNotNull()).distinct().collect()]
+    return spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "i long, t string").cache()
+
+
+@pytest.mark.parametrize("name, spark_fn, python_fn", CASES, ids=[c[0] for c in CASES])
+def test_operator_matches_python_version(texts, name, spark_fn, python_fn):
+    got = texts.select("i", "t", spark_fn(F.col("t")).alias("v")).collect()
+    bad = [(r.t, r.v, python_fn(r.t)) for r in got if r.v != python_fn(r.t)]
+    assert not bad, f"{len(bad)} of {len(got)} differ; first: {bad[0]!r}"[:3000]
