@@ -92,6 +92,22 @@ def compose_by_language(title, abstract, title_lang, abstract_lang, english=ENGL
 # ---------------------------------------------------------------------------
 
 
+def filter_min_year(df: DataFrame, year_col: str = "year", min_year: int = MIN_YEAR) -> DataFrame:
+    """Rows from ``min_year`` on; a NULL year is dropped."""
+    return df.filter(F.col(year_col) >= min_year)
+
+
+def encode_labels(df: DataFrame, index: DataFrame, label_col: str = "label",
+                  out_col: str = "label_id", unlabelled: int = -1) -> DataFrame:
+    """Replace label names by their numbers from a label index (label,
+    label_id); rows whose label is ``unlabelled`` or unknown get
+    ``unlabelled``. The index has one row per distinct label."""
+    joined = df.join(index.select(F.col("label").alias("_name"), F.col("label_id").alias("_id")),
+                     F.col(label_col) == F.col("_name"), "left")
+    return joined.withColumn(out_col, F.coalesce(F.col("_id"), F.lit(unlabelled)).cast("int")) \
+        .drop("_name", "_id")
+
+
 def eligible_primary(papers: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
     """Merged papers from ``min_year`` on with a title or an abstract (an
     empty string counts as present), plus their serving-cleaned text."""

@@ -86,6 +86,34 @@ def predict_embeddings(model, rows: DataFrame, id_col: str, vector_col: str = "e
     return scored.select(id_col, F.col("prediction").cast("int").alias("prediction"))
 
 
+def batch_function_scorer(make_predict_fn, input_col: str = "text", batch_size: int = 64,
+                          models=("ai", "cyber", "nlp", "cv", "ro")):
+    """A scorer around a user-supplied model, for the refresh jobs.
+
+    ``make_predict_fn`` runs once per executor Python worker and returns a
+    function from a NumPy array of texts to an array of shape (n, 2 *
+    len(models)) of logit pairs, model by model. Batches are Arrow
+    record batches (``predict_batch_udf``); decoding stays in the JVM."""
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql.types import ArrayType, FloatType
+
+    from corpuslabel.functions.labels import logit_prediction, logit_probability
+
+    predict = predict_batch_udf(make_predict_fn, return_type=ArrayType(FloatType()),
+                                batch_size=batch_size)
+
+    def score(pending: DataFrame) -> DataFrame:
+        logits = pending.select("id", predict(F.coalesce(F.col(input_col), F.lit(""))).alias("_l"))
+        cols = ["id"]
+        for i, m in enumerate(models):
+            pair = F.slice("_l", 2 * i + 1, 2)
+            cols += [logit_prediction(pair).alias(f"{m}_prediction"),
+                     logit_probability(pair).alias(f"{m}_probability")]
+        return logits.select(*cols)
+
+    return score
+
+
 # ---------------------------------------------------------------------------
 # Subword tokenization
 # ---------------------------------------------------------------------------

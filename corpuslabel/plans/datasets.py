@@ -208,3 +208,62 @@ def preprint_categories(preprints: DataFrame) -> DataFrame:
     """id, parsed categories and primary category of every row."""
     cats = parse_categories("categories")
     return preprints.select("id", cats.alias("categories"), primary_category(cats).alias("primary"))
+
+
+# ---------------------------------------------------------------------------
+# Named variants
+# ---------------------------------------------------------------------------
+
+
+@dataclass(frozen=True)
+class VariantSpec:
+    name: str
+    task: str
+    sample_pct: int | None = None
+    undersample_ratio: int | None = None
+    weak_neg_pct: int | None = None
+    multilabel: bool = False
+
+
+# Display name of each task, in catalogue order.
+TASK_NAMES = (("AI", "ai"), ("CV", "cv"), ("NLP", "nlp"), ("RO", "ro"), ("Cyber", "cyber"))
+
+
+def variant_specs() -> dict:
+    """The catalogue of named variants: every task with each recipe (full,
+    10% and 1% subsamples, 4:1 and 2:1 undersampling alone and after each
+    subsample, 10% weak negatives alone and after a 10% subsample), plus
+    the multilabel variant on a 1% subsample."""
+    recipes = [("", {}), (" 10-pct Subsample", {"sample_pct": 10}),
+               (" 1-pct Subsample", {"sample_pct": 1})]
+    recipes += [(f" Undersample {r}-to-1", {"undersample_ratio": r}) for r in (4, 2)]
+    recipes += [(f" Undersample {r}-to-1 with {p}-pct Subsample", {"undersample_ratio": r, "sample_pct": p})
+                for p in (10, 1) for r in (4, 2)]
+    recipes += [(" with 10-pct Weak Negatives", {"weak_neg_pct": 10}),
+                (" 10-pct Subsample with 10-pct Weak Negatives", {"sample_pct": 10, "weak_neg_pct": 10})]
+    specs = {}
+    for suffix, params in recipes:
+        for display, task in TASK_NAMES:
+            spec = VariantSpec(f"{display}{suffix}", task, **params)
+            specs[spec.name] = spec
+    ml = VariantSpec("Multilabel with 1-pct Subsample", "ai", sample_pct=1, multilabel=True)
+    specs[ml.name] = ml
+    return specs
+
+
+def build_named_variant(splits: DataFrame, name: str, weak_negatives: DataFrame | None = None,
+                        seed: int = sampling.DEFAULT_SEED) -> DataFrame:
+    """Build a catalogued variant by name; weak-negative recipes need the
+    pool. The multilabel variant carries label lists instead of 0/1."""
+    specs = variant_specs()
+    if name not in specs:
+        raise KeyError(f"unknown variant {name!r}")
+    spec = specs[name]
+    if spec.multilabel:
+        rows = splits if spec.sample_pct is None else sampling.subsample_fraction(
+            splits, spec.sample_pct, seed=seed)
+        return multilabel_variant(rows)
+    if spec.weak_neg_pct and weak_negatives is None:
+        raise ValueError(f"variant {name!r} needs a weak-negative pool")
+    return build_variant(splits, spec.task, spec.sample_pct, spec.undersample_ratio,
+                         weak_negatives, spec.weak_neg_pct, seed=seed)

@@ -92,3 +92,20 @@ def load_scorer_output(score_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = report.filter(F.col("status") == "loaded").select("model")
     rows = parsed.join(good, "model", "left_semi").select("model", "id", "prediction", "probability")
     return rows, report
+
+
+def load_jsonl_table(spark: SparkSession, path: str, schema, required=(), store=None,
+                     table: str | None = None) -> DataFrame:
+    """Load JSON-lines shards with a declared schema into a table. Fields
+    listed in ``required`` must never be NULL (the reader itself does not
+    enforce NOT NULL); a violation raises before anything is stored. With
+    a ``store`` the rows replace ``table`` there and are read back."""
+    rows = read_jsonl(spark, path, schema)
+    if required:
+        nulls = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first()
+        bad = {c: nulls[c] for c in required if nulls[c]}
+        if bad:
+            raise ValueError(f"required fields hold NULL values: {bad}")
+    if store is not None:
+        return store.write(table, rows)
+    return rows
