@@ -164,15 +164,15 @@ def cap_rows(df: DataFrame, caps: dict, split_col: str = "split",
 
 def sample_n(ids: DataFrame, n: int, id_col: str = "id", seed: int = 20230315,
              purpose: str = "sample") -> DataFrame:
-    """Exactly ``n`` distinct ids in seeded order (a distributed top-k).
-    Fewer than ``n`` distinct ids is an error."""
+    """Exactly ``n`` distinct ids in seeded order. Uses the bucketed seeded
+    rank rather than a top-k, so a large ``n`` (a pool of 100,000) is never
+    merged in one task. Fewer than ``n`` distinct ids is an error."""
     distinct = ids.select(id_col).distinct()
-    top = distinct.withColumn("_h", seeded_hash(id_col, seed, purpose)) \
-        .orderBy("_h", id_col).limit(n).drop("_h")
-    got = top.count()
+    got = distinct.agg(F.count(F.lit(1))).first()[0]
     if got < n:
         raise ValueError(f"asked for {n} rows but only {got} distinct ids exist")
-    return top
+    ranked = seeded_rank(distinct, id_col, seed, purpose)
+    return ranked.filter(F.col("rank") <= n).drop("rank")
 
 
 def uniform_draw(id_col, seed: int, purpose: str) -> Column:

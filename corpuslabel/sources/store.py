@@ -29,6 +29,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (empty if it is absent)."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
 def folder_is_empty(spark: SparkSession, path: str) -> bool:
     """True if ``path`` does not exist or holds no entries."""
     fs, p = _hadoop_path(spark, path)

@@ -12,7 +12,8 @@ the checkpoint neither loses nor repeats rows:
 
 Upserts keep a base table plus one delta folder per micro-batch; the
 current table is the newest row per key across them (a partial aggregate,
-no per-key group is materialised), with deletions as tombstones.
+no per-key group is materialised), with deletions as tombstones. The
+current table is periodically compacted so reads stay bounded.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from corpuslabel.functions.labels import FLAG_COLUMNS
 from corpuslabel.operators import checks, corpus, incremental
 from corpuslabel.sources import jsonl
 from corpuslabel.session import materialize
-from corpuslabel.sources.store import path_exists
+from corpuslabel.sources.store import path_exists, subfolders
 
 
 def stream_parquet(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -91,35 +92,61 @@ def stream_load_scorer_output(lines: DataFrame, out: str, checkpoint: str) -> No
 # ---------------------------------------------------------------------------
 
 
-def current_rows(spark: SparkSession, base: DataFrame, deltas_path: str, key: str,
-                 columns: list) -> DataFrame:
-    """Newest row per key across ``base`` and the per-batch deltas
-    (``batch=N`` folders with a ``deleted`` flag); deleted keys are absent."""
+def _latest_compaction(spark: SparkSession, out: str, before: int | None = None):
+    marks = [int(n.split("=", 1)[1]) for n in subfolders(spark, f"{out}/compacted")
+             if n.startswith("upto=")]
+    if before is not None:
+        marks = [m for m in marks if m < before]
+    return max(marks) if marks else None
+
+
+def current_rows(spark: SparkSession, base: DataFrame, out: str, key: str,
+                 columns: list, before: int | None = None) -> DataFrame:
+    """Newest row per key across the base table (or the latest compaction
+    of it, older than batch ``before`` if given) and the later per-batch
+    deltas (``deltas/batch=N`` with a ``deleted`` flag); deleted keys are
+    absent."""
+    upto = _latest_compaction(spark, out, before)
+    if upto is not None:
+        base = spark.read.parquet(f"{out}/compacted/upto={upto}")
     rows = base.select(*columns, F.lit(-1).cast("bigint").alias("batch"),
                        F.lit(False).alias("deleted"))
-    if path_exists(spark, deltas_path):
-        deltas = spark.read.parquet(deltas_path).select(
+    if path_exists(spark, f"{out}/deltas"):
+        deltas = spark.read.parquet(f"{out}/deltas").select(
             *columns, F.col("batch").cast("bigint").alias("batch"), "deleted")
+        if upto is not None:
+            deltas = deltas.filter(F.col("batch") > upto)
         rows = rows.unionByName(deltas)
     payload = [c for c in columns if c != key]
     newest = rows.groupBy(key).agg(F.max(F.struct("batch", "deleted", *payload)).alias("r"))
     return newest.filter(~F.col("r.deleted")).select(key, *[F.col(f"r.{c}").alias(c) for c in payload])
 
 
+def compact(spark: SparkSession, base: DataFrame, out: str, key: str, columns: list,
+            batch_id: int) -> None:
+    """Store the current table as of ``batch_id``; later reads start there
+    and skip the deltas it covers. Rewritten whole on a replay."""
+    current = current_rows(spark, base, out, key, columns, before=batch_id)
+    current.write.mode("overwrite").parquet(f"{out}/compacted/upto={batch_id}")
+
+
 PREDICTION_COLUMNS = ["merged_id", "year", *FLAG_COLUMNS, "legacy_id"]
 STATE_COLUMNS = PREDICTION_COLUMNS + ["title_english", "abstract_english"]
 
 
 def stream_refresh_primary(spark: SparkSession, papers: DataFrame, initial_state: DataFrame,
-                           logits: DataFrame, out: str, checkpoint: str) -> None:
+                           logits: DataFrame, out: str, checkpoint: str,
+                           compact_every: int = 20) -> None:
     """Keep primary predictions and state current as papers arrive.
 
     Each micro-batch: eligible papers of the batch are compared with the
     current state, changed ones are scored, unchanged ones carried; ids
     are checked; then predictions and state are upserted by merged_id in
     the same batch (arrived papers that are no longer eligible are
-    deleted). The tables start from ``initial_state``."""
-    state_deltas = f"{out}/state_deltas"
+    deleted). The tables start from ``initial_state``; every
+    ``compact_every`` batches the current table is stored whole so reads
+    never scan more than that many deltas."""
+    state_deltas = f"{out}/deltas"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -128,7 +155,7 @@ def stream_refresh_primary(spark: SparkSession, papers: DataFrame, initial_state
             # The current state of the arrived ids is stored once; both the
             # change detection and the carry-forward read it.
             state = materialize(current_rows(
-                spark, initial_state, state_deltas, "merged_id", STATE_COLUMNS
+                spark, initial_state, out, "merged_id", STATE_COLUMNS
             ).join(arrived, "merged_id", "left_semi"))
             eligible = corpus.eligible_primary(batch)
             pending = incremental.pending_inputs(eligible, state)
@@ -147,6 +174,8 @@ def stream_refresh_primary(spark: SparkSession, papers: DataFrame, initial_state
                 F.lit(True).alias("deleted"))
             (next_state.unionByName(tombstones)
              .write.mode("overwrite").parquet(f"{state_deltas}/batch={batch_id}"))
+            if (batch_id + 1) % compact_every == 0:
+                compact(spark, initial_state, out, "merged_id", STATE_COLUMNS, batch_id)
         finally:
             batch.unpersist()
 
@@ -162,5 +191,5 @@ def _state_types(state: DataFrame) -> list:
 
 def refreshed_predictions(spark: SparkSession, initial_state: DataFrame, out: str) -> DataFrame:
     """The current predictions table of :func:`stream_refresh_primary`."""
-    rows = current_rows(spark, initial_state, f"{out}/state_deltas", "merged_id", STATE_COLUMNS)
+    rows = current_rows(spark, initial_state, out, "merged_id", STATE_COLUMNS)
     return rows.select(*PREDICTION_COLUMNS)

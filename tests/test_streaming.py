@@ -62,7 +62,8 @@ def test_streamed_refresh_matches_batch_refresh(spark):
     logits = spark.createDataFrame(
         [(i, [0.0, 1.0], [1.0, 0.0], [0.0, 1.0], [1.0, 0.0], [0.0, 1.0]) for i in "acdf"], LOGITS)
     stream = jobs.stream_parquet(spark, f"{root}/in", "*.parquet", files_per_batch=1)
-    jobs.stream_refresh_primary(spark, stream, state, logits, f"{root}/out", f"{root}/cp")
+    jobs.stream_refresh_primary(spark, stream, state, logits, f"{root}/out", f"{root}/cp",
+                                compact_every=1)
     got = jobs.refreshed_predictions(spark, state, f"{root}/out")
     papers = spark.createDataFrame([r for b in batches for r in b], PAPERS)
     store = TableStore(spark, fresh_dir(spark, "test-batch-refresh"))
