@@ -28,18 +28,17 @@ def text_key(col) -> Column:
 
 def with_keys(df: DataFrame, title: str, abstract: str) -> DataFrame:
     """Add ``title_key`` and ``abstract_key`` unless already present (jobs
-    store them with the eligible rows so each field is cleaned once)."""
+    store them with the eligible and state rows so each field is cleaned
+    once per run)."""
     if "title_key" in df.columns and "abstract_key" in df.columns:
         return df
     return df.withColumn("title_key", text_key(title)).withColumn("abstract_key", text_key(abstract))
 
 
 def state_keys(state: DataFrame, id_col: str, title: str, abstract: str, id_as: str = "id") -> DataFrame:
-    """id and text keys of a state table."""
-    return spread(state).select(
-        F.col(id_col).alias(id_as), text_key(title).alias("title_key"),
-        text_key(abstract).alias("abstract_key"),
-    )
+    """id and text keys of a state table (reusing stored keys if present)."""
+    keyed = with_keys(spread(state), title, abstract)
+    return keyed.select(F.col(id_col).alias(id_as), "title_key", "abstract_key")
 
 
 def pending_inputs(eligible: DataFrame, state: DataFrame) -> DataFrame:

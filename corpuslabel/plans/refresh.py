@@ -89,6 +89,11 @@ def refresh_primary(
 
     eligible = store.write("eligible_inputs", incremental.with_keys(
         corpus.eligible_primary(papers, min_year), "title_english", "abstract_english"))
+    if not full_refresh:
+        # The previous state's text keys are computed once and stored; both
+        # change detection and carrying forward read them.
+        state = store.write("state_keys", incremental.with_keys(
+            state, "title_english", "abstract_english"))
     if full_refresh:
         pending_plan = eligible.select(F.col("merged_id").alias("id"), "year", "text")
     else:
@@ -158,6 +163,7 @@ def refresh_secondary(
     projected = store.write("projected_works", projected)
     eligible = store.write("eligible_inputs", incremental.with_keys(
         corpus.eligible_secondary_projected(projected, languages, min_year), "title", "abstract"))
+    state = store.write("state_keys", incremental.with_keys(state, "title", "abstract"))
     primary_eligible = corpus.eligible_primary(primary_papers, min_year)
     transferred = store.write("transferred_predictions", incremental.transfer_predictions(
         primary_predictions, primary_eligible, links, projected, languages, dataset))
