@@ -112,3 +112,44 @@ def test_transfer_predictions(spark, data_dir, folder):
                         expected.add((link.orig_id, *[bool(getattr(p, c)) for c in FLAG_COLUMNS], wt, wa, wy))
     got = {tuple(r) for r in rr.transfer_predictions(spark, base).collect()}
     assert got == expected
+
+
+def _eligible_secondary(base):
+    works = _load(base, "works")
+    langs = _load(base, "work_languages")
+    lang_rows = {}
+    for r in langs.itertuples(index=False):
+        lang_rows.setdefault(r.id, []).append((_none(r.title_lang), _none(r.abstract_lang)))
+    rows = set()
+    for r in works.itertuples(index=False):
+        d = _none(r.publication_date)
+        year = None if d is None else d.year
+        if year is None or year < 2010:
+            continue
+        t, a = _none(r.title), _none(r.abstract)
+        for tl, al in lang_rows.get(r.id, [(None, None)]):
+            if not ((t is not None and tl == "en") or (a is not None and al == "en")):
+                continue
+            if a is None or (al is not None and al != "en"):
+                raw = t
+            elif t is None or (tl is not None and tl != "en"):
+                raw = a
+            else:
+                raw = t + ". " + a
+            rows.add((r.id, t, a, O.clean_serve(raw), year))
+    return rows
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_eligible_secondary_and_linked_pending(spark, data_dir, folder):
+    base = os.path.join(data_dir, folder)
+    eligible = _eligible_secondary(base)
+    got = {tuple(r) for r in rr.eligible_secondary(spark, base).collect()}
+    assert got == eligible
+    state = _load(base, "work_state")
+    keys = {(r.orig_id, norm(r.title), norm(r.abstract)) for r in state.itertuples(index=False)}
+    moved = {r.orig_id for r in rr.transfer_predictions(spark, base).collect()}
+    expected = {(i, text, y) for (i, t, a, text, y) in eligible
+                if (i, norm(t), norm(a)) not in keys and i not in moved}
+    got_pending = {tuple(r) for r in rr.pending_inputs_linked(spark, base).collect()}
+    assert got_pending == expected
