@@ -101,10 +101,6 @@ def _token(replace_with: str) -> str:
     return replace_with.replace("\\", "\\\\").replace("$", "\\$")
 
 
-def _nonnull(c: Column, expr: Column) -> Column:
-    return F.when(c.isNotNull(), expr)
-
-
 @functools.lru_cache(maxsize=1)
 def combining_class() -> str:
     """Regex class of every code point with a non-zero canonical combining
@@ -295,7 +291,6 @@ def ascii_quotes(col) -> Column:
 
 # Label characters of host names: ASCII letters and digits plus U+00A1..U+FFFF.
 _HOST_BODY = r"a-z0-9\x{A1}-\x{FFFF}"
-_HOST_CHAR = f"[{_HOST_BODY}]"
 _TLD_CHAR = r"[a-z\x{A1}-\x{FFFF}]"
 _URL_AFTER = r"[\p{L}\p{N}_?!+&/]"
 
