@@ -153,3 +153,37 @@ def test_eligible_secondary_and_linked_pending(spark, data_dir, folder):
                 if (i, norm(t), norm(a)) not in keys and i not in moved}
     got_pending = {tuple(r) for r in rr.pending_inputs_linked(spark, base).collect()}
     assert got_pending == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merge_secondary(spark, data_dir, folder):
+    base = os.path.join(data_dir, folder)
+    eligible = _eligible_secondary(base)
+    eligible_ids = {e[0] for e in eligible}
+    transferred = {tuple(r) for r in rr.transfer_predictions(spark, base).collect()}
+    moved_ids = {t[0] for t in transferred}
+    pending = {tuple(r) for r in rr.pending_inputs_linked(spark, base).collect()}
+    pending_ids = {p[0] for p in pending}
+    logits = {r.id: r for r in _load(base, "model_logits").itertuples(index=False)}
+    years = {}
+    for r in _load(base, "works").itertuples(index=False):
+        d = _none(r.publication_date)
+        years.setdefault(r.id, set()).add(None if d is None else d.year)
+    expected = set()
+    for i in pending_ids:
+        if i in logits:
+            flags = [bool(getattr(logits[i], m)[1] > getattr(logits[i], m)[0])
+                     for m in ("ai", "cyber", "nlp", "cv", "ro")]
+            for y in years.get(i, {None}):
+                expected.add((i, y, *flags, *flags))
+    for t in transferred:
+        if t[0] in eligible_ids:
+            expected.add((t[0], t[13], *t[1:11]))
+    for s in _load(base, "work_state").itertuples(index=False):
+        if s.orig_id in pending_ids or s.orig_id in moved_ids:
+            continue
+        for (i, t, a, _, y) in eligible:
+            if i == s.orig_id and norm(t) == norm(s.title) and norm(a) == norm(s.abstract):
+                expected.add((i, y, *[bool(getattr(s, c)) for c in FLAG_COLUMNS]))
+    got = {tuple(r) for r in rr.merge_secondary(spark, base).collect()}
+    assert got == expected
