@@ -59,11 +59,11 @@ def binary_label(categories, codes) -> Column:
 
 def mapped_labels(categories, mapping=None) -> Column:
     """Label names of the parsed categories in order, repeats kept, unmapped
-    codes dropped."""
+    codes dropped; no categories (or NULL) gives an empty list."""
     mapping = MULTI_LABEL_MAP if mapping is None else mapping
     m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
     names = F.transform(as_column(categories), lambda c: F.try_element_at(m, c))
-    return F.filter(names, lambda n: n.isNotNull())
+    return F.coalesce(F.filter(names, lambda n: n.isNotNull()), F.array().cast("array<string>"))
 
 
 def first_label(labels, missing: str = "False") -> Column:
