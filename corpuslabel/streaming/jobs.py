@@ -101,11 +101,13 @@ def _latest_compaction(spark: SparkSession, out: str, before: int | None = None)
 
 
 def current_rows(spark: SparkSession, base: DataFrame, out: str, key: str,
-                 columns: list, before: int | None = None) -> DataFrame:
+                 columns: list, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
     """Newest row per key across the base table (or the latest compaction
     of it, older than batch ``before`` if given) and the later per-batch
     deltas (``deltas/batch=N`` with a ``deleted`` flag); deleted keys are
-    absent."""
+    absent. With ``keys`` only those keys are resolved: rows are narrowed
+    by a semi join before the per-key aggregation, so a micro-batch
+    shuffles the state of its own keys only."""
     upto = _latest_compaction(spark, out, before)
     if upto is not None:
         base = spark.read.parquet(f"{out}/compacted/upto={upto}")
@@ -117,6 +119,8 @@ def current_rows(spark: SparkSession, base: DataFrame, out: str, key: str,
         if upto is not None:
             deltas = deltas.filter(F.col("batch") > upto)
         rows = rows.unionByName(deltas)
+    if keys is not None:
+        rows = rows.join(keys.select(key), key, "left_semi")
     payload = [c for c in columns if c != key]
     newest = rows.groupBy(key).agg(F.max(F.struct("batch", "deleted", *payload)).alias("r"))
     return newest.filter(~F.col("r.deleted")).select(key, *[F.col(f"r.{c}").alias(c) for c in payload])
@@ -155,8 +159,7 @@ def stream_refresh_primary(spark: SparkSession, papers: DataFrame, initial_state
             # The current state of the arrived ids is stored once; both the
             # change detection and the carry-forward read it.
             state = materialize(current_rows(
-                spark, initial_state, out, "merged_id", STATE_COLUMNS
-            ).join(arrived, "merged_id", "left_semi"))
+                spark, initial_state, out, "merged_id", STATE_COLUMNS, keys=arrived))
             eligible = corpus.eligible_primary(batch)
             pending = incremental.pending_inputs(eligible, state)
             scored = incremental.score_pending(pending, logits)
