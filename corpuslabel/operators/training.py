@@ -2,7 +2,7 @@
 tokenization of texts.
 
 Text classifiers are a ``Pipeline`` of a lower-casing regex tokenizer,
-word and bigram hashing, IDF weighting and logistic regression; training
+word hashing, IDF weighting and logistic regression; training
 and scoring are distributed by MLlib. Embedding classifiers fit logistic
 regression on precomputed vectors. A fitted model is saved together with
 its label map so that class indices can be turned back into names.
@@ -15,7 +15,7 @@ import json
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,15 +24,14 @@ from pyspark.sql import functions as F
 BINARY_LABEL_NAMES = {0: "False", 1: "True"}
 
 
-def text_pipeline(num_features: int = 1 << 18, reg: float = 0.01, max_iter: int = 30) -> Pipeline:
-    """Tokenize, hash unigrams and bigrams, weight by IDF, fit logistic
-    regression. Deterministic for a given input."""
+def text_pipeline(num_features: int = 1 << 18, reg: float = 0.0, max_iter: int = 30) -> Pipeline:
+    """Tokenize, hash words, weight by IDF, fit logistic regression. The
+    iteration cap is the regularizer: on a few hundred balanced rows it
+    generalizes better than an L2 penalty. Deterministic for a given input."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}_]+",
                        toLowercase=True, minTokenLength=1),
-        NGram(n=2, inputCol="words", outputCol="bigrams"),
-        SQLTransformer(statement="SELECT *, concat(words, bigrams) AS terms FROM __THIS__"),
-        HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=1),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
                            maxIter=max_iter, standardization=False),
