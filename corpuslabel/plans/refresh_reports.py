@@ -71,10 +71,13 @@ class Inputs:
 # ---------------------------------------------------------------------------
 
 
-def _primary_parts(t: Inputs):
-    eligible = materialize(incremental.with_keys(
+def _primary_parts(t: Inputs, reused: bool = True):
+    """Eligible and pending primary rows. When several branches read them
+    (``reused``), both are stored once so the text is cleaned once."""
+    keep = materialize if reused else (lambda df: df)
+    eligible = keep(incremental.with_keys(
         corpus.eligible_primary(t.merged_papers), "title_english", "abstract_english"))
-    pending = materialize(incremental.pending_inputs(eligible, t.paper_state))
+    pending = keep(incremental.pending_inputs(eligible, t.paper_state))
     return eligible, pending
 
 
@@ -95,7 +98,7 @@ def eligible_primary(spark: SparkSession, base: str) -> DataFrame:
 
 def pending_inputs(spark: SparkSession, base: str) -> DataFrame:
     """Eligible papers that are new or whose cleaned text changed."""
-    return _primary_parts(Inputs(spark, base))[1]
+    return _primary_parts(Inputs(spark, base), reused=False)[1]
 
 
 def carry_forward(spark: SparkSession, base: str) -> DataFrame:
@@ -268,17 +271,20 @@ def transfer_predictions(spark: SparkSession, base: str) -> DataFrame:
     return _transferred(Inputs(spark, base))
 
 
-def _secondary_parts(t: Inputs):
-    eligible = materialize(incremental.with_keys(
+def _secondary_parts(t: Inputs, reused: bool = True):
+    """Eligible, transferred and pending secondary rows, stored once when
+    several branches read them."""
+    keep = materialize if reused else (lambda df: df)
+    eligible = keep(incremental.with_keys(
         corpus.eligible_secondary(t.works, t.work_languages), "title", "abstract"))
-    transferred = materialize(_transferred(t))
-    pending = materialize(incremental.pending_inputs_linked(eligible, t.work_state, transferred))
+    transferred = keep(_transferred(t))
+    pending = keep(incremental.pending_inputs_linked(eligible, t.work_state, transferred))
     return eligible, transferred, pending
 
 
 def pending_inputs_linked(spark: SparkSession, base: str) -> DataFrame:
     """Works that are new or changed and receive no transferred prediction."""
-    return _secondary_parts(Inputs(spark, base))[2]
+    return _secondary_parts(Inputs(spark, base), reused=False)[2]
 
 
 def merge_secondary(spark: SparkSession, base: str) -> DataFrame:
