@@ -30,24 +30,44 @@ def seeded_hash(id_col, seed: int, purpose: str) -> Column:
     return F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(purpose), idc.cast("string")))
 
 
-def seeded_rank(df: DataFrame, id_col: str, seed: int, purpose: str, by=(),
-                rank_col: str = "rank", digits: int = BUCKET_HEX_DIGITS) -> DataFrame:
-    """Add ``rank_col``: 1..n within each ``by`` group in seeded order."""
+def bucketed_rank(df: DataFrame, key: Column, tiebreak: str, by=(), rank_col: str = "rank",
+                  digits: int = BUCKET_HEX_DIGITS) -> DataFrame:
+    """Add ``rank_col``: 1..n within each ``by`` group, ordered by the
+    string ``key`` and then ``tiebreak``. Rows are bucketed by the first
+    ``digits`` characters of ``key``; bucket sizes (a small table) become
+    running offsets, and each rank is an offset plus the row number inside
+    the bucket, so no group is ever ranked in a single task."""
     by = list(by)
-    h = seeded_hash(id_col, seed, purpose)
-    with_h = df.withColumn("_h", h).withColumn("_bucket", F.substring("_h", 1, digits))
-    sizes = with_h.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    with_k = df.withColumn("_k", key).withColumn("_bucket", F.substring("_k", 1, digits))
+    sizes = with_k.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offset_w = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     offsets = sizes.select(*by, "_bucket", (F.sum("_n").over(offset_w) - F.col("_n")).alias("_offset"))
-    inner = Window.partitionBy(*by, "_bucket").orderBy("_h", F.col(id_col))
+    inner = Window.partitionBy(*by, "_bucket").orderBy("_k", F.col(tiebreak))
     return (
-        with_h.join(offsets, [*by, "_bucket"], "inner")
+        with_k.join(offsets, [*by, "_bucket"], "inner")
         .withColumn(rank_col, (F.col("_offset") + F.row_number().over(inner)).cast("bigint"))
-        .drop("_h", "_bucket", "_offset")
+        .drop("_k", "_bucket", "_offset")
     )
 
 
+def seeded_rank(df: DataFrame, id_col: str, seed: int, purpose: str, by=(),
+                rank_col: str = "rank", digits: int = BUCKET_HEX_DIGITS) -> DataFrame:
+    """Add ``rank_col``: 1..n within each ``by`` group in seeded order
+    (the seeded hash, then the id)."""
+    return bucketed_rank(df, seeded_hash(id_col, seed, purpose), id_col, by, rank_col, digits)
+
+
+def ascending_key(col, width: int = 20) -> Column:
+    """A string whose order is the ascending order of a non-negative integer."""
+    return F.lpad(F.col(col).cast("string"), width, "0")
+
+
+def descending_key(col, width: int = 20) -> Column:
+    """A string whose order is the descending order of a non-negative integer."""
+    return F.lpad((F.lit(10 ** 18) - F.col(col)).cast("string"), width, "0")
+
+
 def _fraction(share) -> Fraction:
     return Fraction(share).limit_denominator(1_000_000)
 
@@ -147,19 +167,21 @@ def seeded_shuffle(df: DataFrame, id_col: str = "id", seed: int = DEFAULT_SEED,
 
 
 def cap_rows(df: DataFrame, caps: dict, split_col: str = "split",
-             position_col: str = "position") -> DataFrame:
+             position_col: str = "position", id_col: str = "id") -> DataFrame:
     """Per split, keep the ``min(n, cap)`` rows of smallest position; a split
-    without a cap (or a cap of None) keeps every row. Each capped split is a
-    distributed top-k (every partition keeps its best ``cap`` rows before
-    they are merged), so no split is gathered into one task."""
+    without a cap (or a cap of None) keeps every row. Ranks within a split
+    come from position buckets of a thousand, so no split is gathered into
+    one task."""
     capped = {s: c for s, c in caps.items() if c is not None}
-    parts = [df.filter(F.col(split_col) == s).orderBy(position_col).limit(c)
-             for s, c in capped.items()]
-    parts.append(df.filter(~F.col(split_col).isin(list(capped))) if capped else df)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    if not capped:
+        return df
+    cap_of = F.create_map(*[F.lit(x) for s, c in capped.items() for x in (s, c)])
+    limited = bucketed_rank(df.filter(F.col(split_col).isin(list(capped))),
+                            ascending_key(position_col), id_col, by=[split_col],
+                            rank_col="_cap_rank", digits=17)
+    limited = limited.filter(F.col("_cap_rank") <= F.element_at(cap_of, F.col(split_col))) \
+        .drop("_cap_rank")
+    return limited.unionByName(df.filter(~F.col(split_col).isin(list(capped))))
 
 
 def sample_n(ids: DataFrame, n: int, id_col: str = "id", seed: int = 20230315,

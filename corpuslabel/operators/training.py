@@ -20,6 +20,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslabel.operators.sampling import bucketed_rank, descending_key
+
 # Class index to label name of the binary topic classifiers.
 BINARY_LABEL_NAMES = {0: "False", 1: "True"}
 
@@ -132,8 +134,12 @@ def corpus_vocabulary(texts: DataFrame, text_col: str = "text", size: int = 30_0
     chars = words.select(F.explode(F.split("w", "")).alias("c")).distinct()
     pieces = chars.select(F.col("c").alias("token")).unionByName(
         chars.select(F.concat(F.lit("##"), "c").alias("token")))
-    frequent = words.groupBy("w").agg(F.count(F.lit(1)).alias("n")) \
-        .orderBy(F.col("n").desc(), F.col("w")).limit(size).select(F.col("w").alias("token"))
+    counts = words.groupBy("w").agg(F.count(F.lit(1)).alias("n"))
+    # Most frequent words first (ties by word), ranked in buckets of equal
+    # count and word prefix rather than merged in one task.
+    key = F.concat(descending_key("n"), F.col("w"))
+    frequent = bucketed_rank(counts, key, "w", digits=22).filter(F.col("rank") <= size) \
+        .select(F.col("w").alias("token"))
     special = texts.sparkSession.createDataFrame([(t,) for t in SPECIAL_TOKENS], "token string")
     return special.unionByName(pieces.unionByName(frequent).distinct().orderBy("token"))
 

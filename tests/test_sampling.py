@@ -78,3 +78,13 @@ def test_cap_rows(spark):
     capped = sampling.cap_rows(sampling.seeded_shuffle(df), {"train": 10, "test": None})
     counts = {r.split: r["count"] for r in capped.groupBy("split").count().collect()}
     assert counts == {"train": 10, "test": 5}
+
+
+def test_bucketed_rank_orders_by_key(spark):
+    rows = [(f"w{i:03d}", (i * 7) % 13) for i in range(200)]
+    df = spark.createDataFrame(rows, "w string, n long")
+    key = F.concat(sampling.descending_key("n"), F.col("w"))
+    ranked = sampling.bucketed_rank(df, key, "w", digits=21)
+    got = [r.w for r in ranked.orderBy("rank").collect()]
+    assert got == [w for w, _ in sorted(rows, key=lambda r: (-r[1], r[0]))]
+    assert sorted(r["rank"] for r in ranked.collect()) == list(range(1, 201))
