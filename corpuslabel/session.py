@@ -13,10 +13,8 @@ def _local_master(spark: SparkSession) -> bool:
 
 
 def _checkpoint_dir(spark: SparkSession):
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return jdir.get()
-    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
                 "that every executor can read and write"
             )
         root = tempfile.mkdtemp(prefix="corpuslabel-")
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
