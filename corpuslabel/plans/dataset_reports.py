@@ -215,3 +215,9 @@ def add_weak_negatives(spark: SparkSession, base: str) -> DataFrame:
     train = variant.filter(F.col("split") == "train").select("id", "text", "label")
     pool = weak_negative_pool(spark, base)
     return sampling.add_weak_negatives(train, pool, WEAK_NEG_PCT)
+
+
+def quarantined_preprints(spark: SparkSession, base: str) -> DataFrame:
+    """Rows kept out of the prepared corpus before cleaning, with the
+    reason: failing the presence rules, or an older repeat of an id."""
+    return datasets.quarantined_rows(_preprints(spark, base))

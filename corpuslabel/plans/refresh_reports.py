@@ -367,3 +367,17 @@ def check_delta_size(spark: SparkSession, base: str) -> DataFrame:
     cols = ["pair", "n_pending", "n_state", "passed"]
     return primary.withColumn("pair", F.lit("primary")).select(*cols).unionByName(
         secondary.withColumn("pair", F.lit("secondary")).select(*cols))
+
+
+def refresh_secondary_rerun(spark: SparkSession, base: str) -> DataFrame:
+    """Primary refresh, then two secondary refreshes on unchanged works; the
+    second finds nothing to score and publishes the same table."""
+    t = Inputs(spark, base)
+    primary = _run_primary(spark, base, state=t.paper_state).published
+    store = TableStore(spark, fresh_dir(spark, "secondary-refresh"))
+    scorer = refresh.logits_scorer(t.model_logits)
+    args = (spark, t.works, t.work_languages, t.source_links, primary, t.merged_papers, scorer, store,
+            dt.date.today())
+    refresh.refresh_secondary(*args, state=t.work_state)
+    second = refresh.refresh_secondary(*args)
+    return second.published.select(*SECONDARY_COLUMNS)
