@@ -147,9 +147,14 @@ def refresh_secondary(
     primary_predictions: DataFrame, primary_papers: DataFrame, scorer, store: TableStore,
     run_date: dt.date, state: DataFrame | None = None, bootstrap: bool = False,
     pre_clean=None, min_year: int = corpus.MIN_YEAR, dataset: str = "openalex",
+    primary_eligible: DataFrame | None = None,
 ) -> RefreshResult:
     """Refresh the secondary predictions, reusing primary predictions of
-    linked works whose text matches; see the module docstring."""
+    linked works whose text matches; see the module docstring.
+
+    ``primary_eligible`` may pass the eligible table a primary refresh just
+    stored (with its text keys), so the merged papers are not cleaned
+    again."""
     if state is None:
         state = store.read("state") if store.exists("state") else None
     if state is None:
@@ -164,7 +169,8 @@ def refresh_secondary(
     eligible = store.write("eligible_inputs", incremental.with_keys(
         corpus.eligible_secondary_projected(projected, languages, min_year), "title", "abstract"))
     state = store.write("state_keys", incremental.with_keys(state, "title", "abstract"))
-    primary_eligible = corpus.eligible_primary(primary_papers, min_year)
+    if primary_eligible is None:
+        primary_eligible = corpus.eligible_primary(primary_papers, min_year)
     transferred = store.write("transferred_predictions", incremental.transfer_predictions(
         primary_predictions, primary_eligible, links, projected, languages, dataset))
     pending = store.write("pending_inputs",

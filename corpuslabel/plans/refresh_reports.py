@@ -313,20 +313,21 @@ def refresh_secondary_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _run_secondary(spark: SparkSession, base: str, primary_predictions: DataFrame,
-                   state: DataFrame | None, bootstrap: bool):
+                   state: DataFrame | None, bootstrap: bool, primary_eligible=None):
     t = Inputs(spark, base)
     store = TableStore(spark, fresh_dir(spark, "secondary-refresh"))
     return refresh.refresh_secondary(
         spark, t.works, t.work_languages, t.source_links, primary_predictions, t.merged_papers,
         refresh.logits_scorer(t.model_logits), store, dt.date.today(), state=state,
-        bootstrap=bootstrap)
+        bootstrap=bootstrap, primary_eligible=primary_eligible)
 
 
 def refresh_secondary(spark: SparkSession, base: str) -> DataFrame:
     """Primary refresh, then the secondary refresh reusing its output."""
     t = Inputs(spark, base)
-    primary = _run_primary(spark, base, state=t.paper_state).published
-    res = _run_secondary(spark, base, primary, t.work_state, bootstrap=False)
+    primary = _run_primary(spark, base, state=t.paper_state)
+    res = _run_secondary(spark, base, primary.published, t.work_state, bootstrap=False,
+                         primary_eligible=primary.eligible)
     return res.published.select(*SECONDARY_COLUMNS)
 
 
@@ -373,11 +374,11 @@ def refresh_secondary_rerun(spark: SparkSession, base: str) -> DataFrame:
     """Primary refresh, then two secondary refreshes on unchanged works; the
     second finds nothing to score and publishes the same table."""
     t = Inputs(spark, base)
-    primary = _run_primary(spark, base, state=t.paper_state).published
+    primary = _run_primary(spark, base, state=t.paper_state)
     store = TableStore(spark, fresh_dir(spark, "secondary-refresh"))
     scorer = refresh.logits_scorer(t.model_logits)
-    args = (spark, t.works, t.work_languages, t.source_links, primary, t.merged_papers, scorer, store,
-            dt.date.today())
-    refresh.refresh_secondary(*args, state=t.work_state)
-    second = refresh.refresh_secondary(*args)
+    args = (spark, t.works, t.work_languages, t.source_links, primary.published, t.merged_papers,
+            scorer, store, dt.date.today())
+    refresh.refresh_secondary(*args, state=t.work_state, primary_eligible=primary.eligible)
+    second = refresh.refresh_secondary(*args, primary_eligible=primary.eligible)
     return second.published.select(*SECONDARY_COLUMNS)
