@@ -162,8 +162,9 @@ def sql_text_functions(spark: SparkSession, base: str) -> DataFrame:
     registered SQL functions."""
     from corpuslabel.functions.sql import register_text_functions
     register_text_functions(spark)
+    view = "corpuslabel_merged_papers"
     read_table(spark, base, "merged_papers", ["merged_id", "title_english", "abstract_english"]) \
-        .createOrReplaceTempView("merged_papers")
+        .createOrReplaceTempView(view)
     return spark.sql(
         "SELECT merged_id, clean_text_serve(title_english) AS title_clean, "
-        "clean_text_serve(abstract_english) AS abstract_clean FROM merged_papers")
+        f"clean_text_serve(abstract_english) AS abstract_clean FROM {view}")
