@@ -201,12 +201,20 @@ def weak_negative_pool(spark: SparkSession, base: str) -> DataFrame:
     return datasets.weak_negative_pool(_works(spark, base), negative_frame(spark, base), POOL_SIZE)
 
 
-def mine_weak_negatives(spark: SparkSession, base: str) -> DataFrame:
-    """Frame, 50% approximate sample, fetch, type report, exact pool of 20."""
-    mined = datasets.mine_weak_negatives(
+def _mined(spark: SparkSession, base: str):
+    return datasets.mine_weak_negatives(
         spark, _works(spark, base), read_table(spark, base, "concepts"),
         fresh_dir(spark, "weak-negatives"), sample_pct=MINE_SAMPLE_PCT, pool_size=POOL_SIZE)
-    return mined.pool
+
+
+def mine_weak_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Frame, 50% approximate sample, fetch, type report, exact pool of 20."""
+    return _mined(spark, base).pool
+
+
+def weak_negative_type_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Work-type counts and shares of the approximate weak-negative sample."""
+    return _mined(spark, base).type_counts
 
 
 def add_weak_negatives(spark: SparkSession, base: str) -> DataFrame:

@@ -89,6 +89,17 @@ def train_classifier(spark: SparkSession, base: str) -> DataFrame:
 def predict_holdout(spark: SparkSession, base: str) -> DataFrame:
     """Predict the variant's test split (label dropped); label names are
     written as TSV with header ``index, prediction``."""
+    return _predict_holdout(spark, base)[0]
+
+
+def predict_holdout_tsv(spark: SparkSession, base: str) -> DataFrame:
+    """The TSV file written by the holdout prediction, read back."""
+    from corpuslabel.sources import delimited
+    _, tsv = _predict_holdout(spark, base)
+    return delimited.read_delimited(spark, tsv, "index bigint, prediction string", sep="\t")
+
+
+def _predict_holdout(spark: SparkSession, base: str):
     from corpuslabel.operators import sampling, training
     from corpuslabel.sources import delimited
     variant, _, model_dir = _variant_and_model(spark, base)
@@ -101,7 +112,7 @@ def predict_holdout(spark: SparkSession, base: str) -> DataFrame:
     out = scored.select("index", "id", F.element_at(name_map, F.col("prediction")).alias("prediction"))
     tsv = fresh_dir(spark, "holdout-predictions")
     delimited.write_delimited(out.select("index", "prediction"), tsv, sep="\t")
-    return out
+    return out, tsv
 
 
 def train_classifier_embeddings(spark: SparkSession, base: str) -> DataFrame:
