@@ -176,10 +176,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before it) and ``token_ids``, unsigned 32-bit integers in a binary column."""
     stored = spark.read.schema(SCHEMA).parquet(path)
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per written part, so the window stays small.
+    # One row per written part, so the window and the broadcast stay small.
     parts = (stored.groupBy("part").agg(F.sum("ids").alias("ids"))
              .select("part", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("offset")))
-    segments = (stored.join(parts, "part")
+    segments = (stored.join(F.broadcast(parts), "part")
                 .select((F.col("before") + F.col("offset")).alias("start"), "doc_ids", "lengths", "blocks"))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
