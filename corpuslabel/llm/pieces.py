@@ -1,12 +1,14 @@
 """Fast encoding of long texts by remembering short pieces.
 
 Byte-level BPE encodes each match of a split pattern by itself. A match never runs on
-across a space before a visible character, so a text can be cut there and the token ids
-of each piece be remembered: common words are then encoded once per worker.
+across a space before a visible character, nor does a line end between two of them join
+either. So a text can be cut at both and the token ids of each piece be remembered: a
+common word is encoded once per worker.
 """
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Callable
 
@@ -17,10 +19,15 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The split pattern of the byte-level vocabularies, with white space spelt out.
 PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: Pieces and pre-tokens remembered before older ones may be forgotten.
-REMEMBERED = 400_000
+REMEMBERED = 500_000
 #: Longer ones are encoded each time.
 LONGEST = 64
 
+#: Marks a piece that no space precedes.
+BARE = "\x01"
+#: A full stop or comma between a letter or digit and white space is a match of its own.
+set_apart = re.compile(r"[.,](?<=[^\W_].)(?=[ \n])").sub
+
 _warm: dict = {}
 
 
@@ -67,7 +74,7 @@ class TextEncoder(_Remembered):
     """Encodes texts to token ids as little-endian unsigned 32-bit integers.
 
     ``encode`` does so for one match of the split pattern. The dictionary holds the ids of
-    pieces that follow a space."""
+    pieces: as they follow a space, or after ``BARE`` as they follow something else."""
 
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
@@ -78,26 +85,24 @@ class TextEncoder(_Remembered):
         return b"".join(map(self.tokens.__getitem__, self.split(text)))
 
     def make(self, piece: str) -> tuple[bytes, bool]:
-        if not piece or piece[0].isspace():
+        bare = piece.startswith(BARE)
+        core = piece[1:] if bare else piece
+        if core != "\n" and (not core or core[0].isspace() or core[-1].isspace()):
             raise _Irregular
-        if piece.isalpha():
-            return self.tokens.encode(" " + piece), len(piece) <= LONGEST
-        if piece[:-1].isalpha() and not piece[-1].isalnum() and not piece[-1].isspace():
-            return self[piece[:-1]] + self.tokens[piece[-1]], False
-        before, line_end, after = piece.partition("\n")
-        if line_end and after and not after[0].isspace() and not before[-1].isspace():
-            return self[before] + self.tokens["\n"] + self.whole(after), False
-        return self.whole(" " + piece), len(piece) <= LONGEST
+        text = core if bare else " " + core
+        return (self.tokens.encode if core.isalpha() else self.whole)(text), len(core) <= LONGEST
 
     def text(self, text: str | None) -> bytes:
         """The ids of a whole text; none for null."""
         if not text:
             return b""
-        first, *pieces = text.split(" ")
-        try:
-            return self.whole(first) + b"".join(map(self.__getitem__, pieces))
-        except _Irregular:
-            return self.whole(text)
+        if BARE not in text:
+            marked = set_apart(f" {BARE}\\g<0>", text).replace("\n", f" {BARE}\n {BARE}")
+            try:
+                return b"".join(map(self.__getitem__, (BARE + marked).split(" ")))
+            except _Irregular:
+                pass
+        return self.whole(text)
 
 
 def to_bytes(ids: list[int]) -> bytes:
