@@ -50,7 +50,11 @@ def parse_lines(lines: DataFrame, line_col: str = "line", schema: T.StructType =
     parsed = kept.withColumn(
         "_parsed", F.from_json(text, with_corrupt, {"mode": "PERMISSIVE",
                                                    "columnNameOfCorruptRecord": CORRUPT}))
-    malformed = F.col("_parsed").isNull() | F.col(f"_parsed.{CORRUPT}").isNotNull()
+    # A parser stops after the first object. In brackets, whatever follows it
+    # makes the line a longer array or none at all.
+    objects = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>"))
+    malformed = (F.col("_parsed").isNull() | F.col(f"_parsed.{CORRUPT}").isNotNull()
+                 | (F.coalesce(objects, F.lit(0)) != 1))
     return parsed.select(
         *[c for c in lines.columns],
         *[F.col(f"_parsed.{f.name}").alias(f.name) for f in schema.fields],
