@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslabel.session import fresh_dir
-from corpuslabel.sources.tables import read_table
+from corpuslabel.sources.tables import read_table, table_path
 from corpuslabel.streaming import jobs
 
 
 def _papers_stream(spark: SparkSession, base: str) -> DataFrame:
-    return jobs.stream_parquet(spark, base, "merged_papers.parquet")
+    return jobs.stream_table(spark, table_path(base, "merged_papers"))
 
 
 def stream_eligible_primary(spark: SparkSession, base: str) -> DataFrame:
@@ -36,7 +36,7 @@ def stream_load_scorer_output(spark: SparkSession, base: str) -> DataFrame:
     """Scorer output lines parsed as they arrive; malformed lines are
     quarantined instead of stopping the stream."""
     root = fresh_dir(spark, "stream-scores")
-    lines = jobs.stream_parquet(spark, base, "score_lines.parquet")
+    lines = jobs.stream_table(spark, table_path(base, "score_lines"))
     jobs.stream_load_scorer_output(lines, f"{root}/out", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/out/parsed").select(
         "model", "id", "prediction", "probability", "shard", "line_no")

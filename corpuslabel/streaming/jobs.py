@@ -25,7 +25,7 @@ from corpuslabel.functions.labels import FLAG_COLUMNS
 from corpuslabel.operators import checks, corpus, incremental
 from corpuslabel.sources import jsonl
 from corpuslabel.session import materialize
-from corpuslabel.sources.store import path_exists, subfolders
+from corpuslabel.sources.store import is_folder, path_exists, subfolders
 
 
 def stream_parquet(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -39,6 +39,14 @@ def stream_parquet(spark: SparkSession, folder: str, file_glob: str = "*.parquet
     return reader.parquet(folder)
 
 
+def stream_table(spark: SparkSession, path: str) -> DataFrame:
+    """A stream of the table at ``path``, a Parquet file or a folder of them."""
+    if is_folder(spark, path):
+        return stream_parquet(spark, path)
+    folder, _, name = path.rpartition("/")
+    return stream_parquet(spark, folder, name)
+
+
 def run_to_completion(query) -> None:
     """Wait for an ``availableNow`` query and surface its failure."""
     query.awaitTermination()
