@@ -72,9 +72,9 @@ def first_label(labels, missing: str = "False") -> Column:
 
 
 def logit_prediction(logits) -> Column:
-    """Index of the larger of two logits; a tie gives class 0."""
+    """Index of the larger of two logits; a tie gives class 0, a missing logit NULL."""
     lg = as_column(logits)
-    return F.when(F.get(lg, 1) > F.get(lg, 0), 1).otherwise(0).cast("int")
+    return (F.get(lg, 1) > F.get(lg, 0)).cast("int")
 
 
 def logit_probability(logits) -> Column:

@@ -77,7 +77,7 @@ def check_source_quality(source: DataFrame) -> DataFrame:
         F.count_if(is_blank(F.col("abstract"))).alias("abstract_present"),
         F.count_if(F.col("created").isNull()).alias("year_present"),
         F.count_distinct("id").alias("n_ids"),
-        F.count_if(F.coalesce(F.size(cats), F.lit(0)) == 0).alias("categories_present"),
+        F.count_if(F.coalesce(F.size(cats), F.lit(0)) <= 0).alias("categories_present"),
         F.count_if(text == "").alias("text_not_empty"),
     ).select(
         F.when(F.col("n") == 0, 1).otherwise(0).alias("not_empty"),

@@ -19,20 +19,6 @@ ENGLISH = "en"
 SEPARATOR = ". "
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scanned batch input with fewer partitions than task slots
-    before CPU-heavy text work. Large inputs already have many partitions
-    and pass through untouched, so this never adds a shuffle at scale. Meant
-    for inputs read straight from files (counting the partitions of a
-    shuffled plan would run its upstream stage early)."""
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
-
-
 def is_blank(c: Column) -> Column:
     """NULL or only Unicode whitespace."""
     return c.isNull() | (F.regexp_replace(c, f"{SPACE_U}+", "") == "")
@@ -112,9 +98,9 @@ def eligible_primary(papers: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
     """Merged papers from ``min_year`` on with a title or an abstract (an
     empty string counts as present), plus their serving-cleaned text."""
     t, a = F.col("title_english"), F.col("abstract_english")
-    return spread(papers.filter(
+    return papers.filter(
         (F.col("year") >= min_year) & (t.isNotNull() | a.isNotNull())
-    )).select(
+    ).select(
         "merged_id", "title_english", "abstract_english",
         clean_text_serve(compose_fallback(t, a)).alias("text"),
         F.col("year").cast("bigint").alias("year"),
@@ -151,7 +137,7 @@ def eligible_secondary_projected(
     t, a = F.col("title"), F.col("abstract")
     tl, al = F.col("title_lang"), F.col("abstract_lang")
     return (
-        spread(projected.filter(F.col("year") >= min_year))
+        projected.filter(F.col("year") >= min_year)
         .join(langs, "id", "left")
         .filter((t.isNotNull() & (tl == english)) | (a.isNotNull() & (al == english)))
         .select(
@@ -200,7 +186,7 @@ def prepare_corpus(preprints: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
     Text is cleaned in the scan stage, before the de-duplicating shuffle,
     so the expensive work runs with the input's full parallelism; the raw
     title is kept only as the tie-break of the de-duplication."""
-    usable = spread(preprints.filter(presence_ok(preprints)))
+    usable = preprints.filter(presence_ok(preprints))
     cleaned = usable.select(
         "id", "created", "updated", F.col("title").alias("raw_title"),
         clean_text_train("title").alias("title"),

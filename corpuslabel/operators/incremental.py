@@ -16,7 +16,6 @@ from corpuslabel.functions.labels import (
     FLAG_COLUMNS, FLAG_OF_MODEL, FLAGS, MODELS, logit_prediction, logit_probability,
 )
 from corpuslabel.functions.text import norm
-from corpuslabel.operators.corpus import spread
 
 ENGLISH = "en"
 
@@ -37,7 +36,7 @@ def with_keys(df: DataFrame, title: str, abstract: str) -> DataFrame:
 
 def state_keys(state: DataFrame, id_col: str, title: str, abstract: str, id_as: str = "id") -> DataFrame:
     """id and text keys of a state table (reusing stored keys if present)."""
-    keyed = with_keys(spread(state), title, abstract)
+    keyed = with_keys(state, title, abstract)
     return keyed.select(F.col(id_col).alias(id_as), "title_key", "abstract_key")
 
 
@@ -54,7 +53,7 @@ def carry_forward(eligible: DataFrame, state: DataFrame, pending: DataFrame) ->
     pending; the state's year, flags and legacy id are kept."""
     e = with_keys(eligible, "title_english", "abstract_english") \
         .select("merged_id", "title_key", "abstract_key")
-    s = with_keys(spread(state), "title_english", "abstract_english")
+    s = with_keys(state, "title_english", "abstract_english")
     kept = s.join(e, ["merged_id", "title_key", "abstract_key"], "inner")
     kept = kept.join(pending.select(F.col("id").alias("merged_id")), "merged_id", "left_anti")
     return kept.select("merged_id", "year", *FLAG_COLUMNS, "legacy_id")
@@ -199,7 +198,7 @@ def carried_secondary(eligible: DataFrame, state: DataFrame, pending: DataFrame,
     """The carried part of the secondary merge, for reporting."""
     cols = ["orig_id", "year", *FLAG_COLUMNS]
     e = with_keys(eligible, "title", "abstract").select("orig_id", "title_key", "abstract_key", "year")
-    s = with_keys(spread(state).drop("year"), "title", "abstract")
+    s = with_keys(state.drop("year"), "title", "abstract")
     return (
         s.join(e, ["orig_id", "title_key", "abstract_key"], "inner")
         .join(pending.select(F.col("id").alias("orig_id")), "orig_id", "left_anti")
