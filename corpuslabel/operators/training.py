@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import json
 
-import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
@@ -20,7 +19,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslabel.operators.sampling import bucketed_rank, descending_key
 
 # Class index to label name of the binary topic classifiers.
 BINARY_LABEL_NAMES = {0: "False", 1: "True"}
@@ -113,56 +111,3 @@ def batch_function_scorer(make_predict_fn, input_col: str = "text", batch_size:
         return logits.select(*cols)
 
     return score
-
-
-# ---------------------------------------------------------------------------
-# Subword tokenization
-# ---------------------------------------------------------------------------
-
-# Special tokens, in vocabulary order.
-SPECIAL_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]")
-
-
-def corpus_vocabulary(texts: DataFrame, text_col: str = "text", size: int = 30_000) -> DataFrame:
-    """A WordPiece vocabulary counted from the corpus: the special tokens,
-    every character seen (alone and as a ``##`` continuation) and the most
-    frequent lower-cased words up to ``size`` entries in all. The word
-    count is a distributed aggregation; only the top ``size`` words (a
-    bounded table) are kept."""
-    words = texts.select(F.explode(F.split(F.lower(F.col(text_col)), r"[\s\p{P}]+")).alias("w")) \
-        .filter(F.col("w") != "")
-    chars = words.select(F.explode(F.split("w", "")).alias("c")).distinct()
-    pieces = chars.select(F.col("c").alias("token")).unionByName(
-        chars.select(F.concat(F.lit("##"), "c").alias("token")))
-    counts = words.groupBy("w").agg(F.count(F.lit(1)).alias("n"))
-    # Most frequent words first (ties by word), ranked in buckets of equal
-    # count and word prefix rather than merged in one task.
-    key = F.concat(descending_key("n"), F.col("w"))
-    frequent = bucketed_rank(counts, key, "w", digits=22).filter(F.col("rank") <= size) \
-        .select(F.col("w").alias("token"))
-    special = texts.sparkSession.createDataFrame([(t,) for t in SPECIAL_TOKENS], "token string")
-    return special.unionByName(pieces.unionByName(frequent).distinct().orderBy("token"))
-
-
-def tokenize(texts: DataFrame, vocabulary: list, id_col: str = "id", text_col: str = "text",
-             max_length: int = 512) -> DataFrame:
-    """Lower-cased WordPiece ids with ``[CLS]`` and ``[SEP]``, cut to
-    ``max_length``; missing text is ''. The vocabulary (a bounded list)
-    is shipped to the executors and each Arrow batch is encoded there."""
-    from pyspark.sql.functions import pandas_udf
-
-    vocab = {tok: i for i, tok in enumerate(vocabulary)}
-
-    @pandas_udf("array<int>")
-    def encode(batch: pd.Series) -> pd.Series:
-        from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors
-        tok = Tokenizer(models.WordPiece(vocab, unk_token="[UNK]", max_input_chars_per_word=100))
-        tok.normalizer = normalizers.BertNormalizer(lowercase=True, strip_accents=False)
-        tok.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
-        tok.post_processor = processors.TemplateProcessing(
-            single="[CLS] $A [SEP]", special_tokens=[("[CLS]", vocab["[CLS]"]), ("[SEP]", vocab["[SEP]"])])
-        tok.enable_truncation(max_length)
-        encoded = tok.encode_batch(batch.fillna("").tolist())
-        return pd.Series([e.ids for e in encoded])
-
-    return texts.select(id_col, encode(F.col(text_col)).alias("input_ids"))

@@ -116,26 +116,18 @@ def _predict_holdout(spark: SparkSession, base: str):
 
 
 def train_classifier_embeddings(spark: SparkSession, base: str) -> DataFrame:
-    """Fit on four fifths of the embedding vectors and predict the held-out
-    fifth, chosen by a seeded draw on vec_id."""
+    """Fit on four fifths of the topic vectors and predict the held-out fifth,
+    chosen by a seeded draw on vec_id. A held-out row without a whole vector
+    gets the most common label of the rows fitted on."""
     from corpuslabel.operators import sampling, training
-    rows = read_table(spark, base, "embeddings")
+    rows = read_table(spark, base, "topic_vectors")
     ranked = sampling.seeded_rank(rows, "vec_id", sampling.DEFAULT_SEED, "holdout")
     fifth = F.floor(rows.agg(F.count(F.lit(1))).scalar() / 5)
     held = ranked.filter(F.col("rank") <= fifth)
-    usable = F.col("embedding").isNotNull() & F.col("label").isNotNull()
-    model = training.fit_embedding_classifier(ranked.filter((F.col("rank") > fifth) & usable))
-    # Held-out rows without a vector get no prediction rather than a guess.
-    scored = training.predict_embeddings(model, held.filter(F.col("embedding").isNotNull()), "vec_id")
-    return held.select("vec_id").join(scored, "vec_id", "left")
-
-
-def tokenize_corpus(spark: SparkSession, base: str) -> DataFrame:
-    """Pending primary texts as lower-cased WordPiece ids with start and
-    end markers, cut to 512; the vocabulary is counted from the eligible
-    corpus."""
-    from corpuslabel.operators import incremental, training
-    eligible = corpus.eligible_primary(read_table(spark, base, "merged_papers"))
-    pending = incremental.pending_inputs(eligible, read_table(spark, base, "paper_state"))
-    vocab = [r.token for r in training.corpus_vocabulary(eligible).collect()]
-    return training.tokenize(pending, vocab)
+    whole = F.coalesce((F.size("embedding") == 64) & ~F.exists("embedding", lambda x: x.isNull()), F.lit(False))
+    fitted = ranked.filter((F.col("rank") > fifth) & whole & F.col("label").isNotNull())
+    common = fitted.groupBy("label").count().orderBy(F.desc("count"), "label").first()
+    scored = training.predict_embeddings(training.fit_embedding_classifier(fitted), held.filter(whole), "vec_id")
+    guess = F.lit(common["label"] if common else None).cast("int")
+    return held.select("vec_id").join(scored, "vec_id", "left").select(
+        "vec_id", F.coalesce("prediction", guess).cast("int").alias("prediction"))

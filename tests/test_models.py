@@ -64,13 +64,3 @@ def test_text_classifier_learns_separable_topics(spark):
                                  "id string, text string")
     preds = {r.id: r.prediction for r in training.predict(model, held).collect()}
     assert preds == {"x": 1, "y": 0}
-
-
-def test_tokenize_adds_markers_and_truncates(spark):
-    texts = spark.createDataFrame([("a", "Hello world hello"), ("b", None), ("c", "word " * 900)], "id string, text string")
-    vocab = [r.token for r in training.corpus_vocabulary(texts.fillna("")).collect()]
-    ids = {r.id: r.input_ids for r in training.tokenize(texts, vocab).collect()}
-    cls, sep = vocab.index("[CLS]"), vocab.index("[SEP]")
-    assert ids["a"][0] == cls and ids["a"][-1] == sep and ids["a"][1] == ids["a"][3]
-    assert ids["b"] == [cls, sep]
-    assert len(ids["c"]) == 512
