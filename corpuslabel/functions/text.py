@@ -32,10 +32,13 @@ from corpuslabel.functions.columns import as_column
 # Character classes, written as Java regular expression fragments.
 # ---------------------------------------------------------------------------
 
-# Unicode word characters: letters, numbers and underscore.
-_WORD_BODY = r"\p{L}\p{N}_"
+# Unicode word characters: letters, numbers and underscore. U+10FFFF is no
+# character, but where it stands literally in a lookbehind, the engine reads
+# whole code points there instead of halves of surrogate pairs.
+_WHOLE = "\U0010FFFF"
+_WORD_BODY = r"\p{L}\p{N}_" + _WHOLE
 WORD_U = f"[{_WORD_BODY}]"
-NOT_WORD_U = r"[^\p{L}\p{N}_]"
+NOT_WORD_U = f"[^{_WORD_BODY}]"
 DIGIT_U = r"\p{Nd}"
 # Unicode whitespace: tab, LF, VT, FF, CR, U+001C..U+001F, space, U+0085,
 # no-break space, U+1680, U+2000..U+200A, U+2028, U+2029, U+202F, U+205F
@@ -243,26 +246,24 @@ def mask_currency(col, replace_with: str = "_CUR_") -> Column:
     return F.regexp_replace(as_column(col), _CURRENCY_FAST, _token(replace_with))
 
 
+def _not_after(chars: str) -> str:
+    """The text's start, or a place behind none of ``chars``."""
+    return f"(?<![{chars}])"
+
+
 def number_pattern(profile: str = "train") -> str:
-    """Signed numbers: comma-grouped thousands, space- or dot-grouped
-    thousands, decimals, then plain digit runs, tried in that order."""
-    if profile == "train":
-        word, digit, end = WORD_U, DIGIT_U, END_U
-        not_before = r"[^\p{L}\p{N}_,.]"
-    else:
-        word, digit, end = WORD_A, DIGIT_A, END_A
-        not_before = r"[^A-Za-z0-9_,.]"
-    d = digit
-    body = (
-        f"(?:[1-9]{d}{{0,2}}(?:,{d}{{3}})+(?:\\.{d}*)?"
-        f"|[1-9]{d}{{0,2}}(?:[ .]{d}{{3}})+(?:,{d}*)?"
-        f"|{d}*?[.,]{d}+"
-        f"|{d}+)"
-    )
-    # The leading lookahead is implied by the body (a number starts with a
-    # sign, a digit or a separator) and rejects most positions cheaply.
-    first = f"(?=[+\\x{{2013}}\\-.,]|{digit})"
-    return f"{first}(?:^|(?<={not_before}))[+\\x{{2013}}-]?{body}(?:{end}|{_boundary(word)})"
+    """Numbers with an optional sign: thousands in groups, then decimals, then
+    plain digits, whichever fits first."""
+    wide = profile == "train"
+    digit, word = (DIGIT_U, _WORD_BODY) if wide else (DIGIT_A, "A-Za-z0-9_" + _WHOLE)
+    # Separator of the groups, and the mark before the decimals that may follow.
+    thousands = [f"[1-9]{digit}{{0,2}}(?:{group}{digit}{{3}})+(?:{mark}{digit}*)?"
+                 for group, mark in ((",", "[.]"), ("[ .]", ","))]
+    forms = "|".join([*thousands, f"{digit}*[,.]{digit}+", f"{digit}+"])
+    sign = r"[+\-\x{2013}]"
+    end = f"{END_U if wide else END_A}|{_boundary(f'[{word}]')}"
+    # What a number can start with, tested first because it rejects most places.
+    return f"(?={sign}|[,.]|{digit}){_not_after(word + ',.')}{sign}?(?:{forms})(?:{end})"
 
 
 def mask_numbers(col, replace_with: str = "_NUMBER_", profile: str = "train") -> Column:
@@ -279,7 +280,7 @@ def squeeze_whitespace(col, profile: str = "train") -> Column:
 def join_hyphenated(col) -> Column:
     """Rejoin a word broken by a hyphen and whitespace (``repre- sentation``)."""
     pattern = (
-        f"({WORD_U}{{2,}}(?<!{DIGIT_U}))-{SPACE_U}+((?!{DIGIT_U}){WORD_U}{{2,}})"
+        f"({WORD_U}{{2,}}(?<![{DIGIT_U}{_WHOLE}]))-{SPACE_U}+((?!{DIGIT_U}){WORD_U}{{2,}})"
     )
     return F.regexp_replace(as_column(col), pattern, "$1$2")
 
@@ -292,43 +293,45 @@ def ascii_quotes(col) -> Column:
 # Label characters of host names: ASCII letters and digits plus U+00A1..U+FFFF.
 _HOST_BODY = r"a-z0-9\x{A1}-\x{FFFF}"
 _TLD_CHAR = r"[a-z\x{A1}-\x{FFFF}]"
-_URL_AFTER = r"[\p{L}\p{N}_?!+&/]"
+_URL_AFTER = f"[{_WORD_BODY}?!+&/]"
+
+
+def _octet(numbers) -> str:
+    """One of the decimal numbers, longer ones first."""
+    return "(?:" + "|".join(str(n) for n in sorted(numbers, reverse=True)) + ")"
+
+
+def _public_ipv4() -> str:
+    """IPv4 addresses outside the loopback, link-local and private networks."""
+    # First octets that are wholly or, by their second octet, partly reserved.
+    reserved = {10: range(256), 127: range(256), 169: [254], 172: range(16, 32), 192: [168]}
+    starts = [_octet(set(range(1, 224)) - set(reserved)) + "[.]" + _octet(range(256))]
+    starts += [f"{first}[.]{_octet(set(range(256)) - set(second))}"
+               for first, second in reserved.items() if len(second) < 256]
+    return f"(?:{'|'.join(starts)})[.]{_octet(range(256))}[.]{_octet(range(1, 255))}"
 
 
 def url_pattern() -> str:
     """Full web addresses: scheme or ``www``, optional user info, a public
     IPv4 address or a dotted host name, optional port and path."""
-    octet_any = r"(?:1?\d{1,2}|2[0-4]\d|25[0-5])"
-    ipv4 = (
-        r"(?!(?:10|127)(?:\.\d{1,3}){3})"
-        r"(?!(?:169\.254|192\.168)(?:\.\d{1,3}){2})"
-        r"(?!172\.(?:1[6-9]|2\d|3[0-1])(?:\.\d{1,3}){2})"
-        r"(?:[1-9]\d?|1\d\d|2[01]\d|22[0-3])"
-        f"(?:\\.{octet_any}){{2}}"
-        r"(?:\.(?:[1-9]\d?|1\d\d|2[0-4]\d|25[0-4]))"
-    ).replace(r"\d", DIGIT_U)
-    label = _separated(_HOST_BODY, r"\-")
-    # A DNS name has at most 127 labels; bounding the repeat there keeps the
-    # regex stack shallow on long junk tokens without changing any match on
-    # a valid host name.
-    host = f"{label}(?:\\.{label}){{0,125}}(?:\\.{_TLD_CHAR}{{2,}})"
-    non_space = NON_SPACE_U
-    return (
-        r"(?iu)(?:^|(?<![\p{L}\p{N}_/.]))"
-        f"(?:https?://|ftp://|www{DIGIT_U}{{0,3}}\\.)"
-        f"(?:{non_space}+(?::{non_space}*)?@)?"
-        f"(?:{ipv4}|{host})"
-        f"(?::{DIGIT_U}{{2,5}})?"
-        f"(?:/{non_space}*)?"
-        f"(?:{END_U}|(?!{_URL_AFTER}))"
-    )
+    # Labels of any number: one run in which no two separators touch.
+    host = _separated(_HOST_BODY, r"\-.") + f"[.]{_TLD_CHAR}{{2,}}"
+    parts = [
+        f"(?:(?:http|https|ftp)://|www{DIGIT_U}{{0,3}}[.])",
+        f"(?:{NON_SPACE_U}+@)?",
+        f"(?:{_public_ipv4()}|{host})",
+        f"(?::{DIGIT_U}{{2,5}})?",
+        f"(?:/{NON_SPACE_U}*)?",
+        f"(?:{END_U}|(?!{_URL_AFTER}))",
+    ]
+    return "(?iu)" + _not_after(_WORD_BODY + "/.") + "".join(parts)
 
 
 def short_url_pattern() -> str:
     """Short links: optional ``http(s)://``, host, one to three dotted
     labels of 2-12 letters, ``/`` and a 2-12 character slug."""
     return (
-        r"(?iu)(?:^|(?<![\p{L}\p{N}_/.]))"
+        f"(?iu){_not_after(_WORD_BODY + '/.')}"
         r"(?:https?://)?"
         f"{_separated(_WORD_BODY, chr(92) + '-')}(?:\\.[a-z]{{2,12}}){{1,3}}"
         f"/[^{_SPACE_U_INNER}.,?!'\"|+]{{2,12}}"
@@ -346,9 +349,9 @@ def mask_urls(col, replace_with: str = "_URL_") -> Column:
 def email_pattern() -> str:
     """Optional ``mailto:``, a local part with single inner dots, ``@``, a
     host and one to three labels of two or more letters."""
-    local = r"\p{L}\p{N}_+\-"
+    local = _WORD_BODY + r"+\-"
     return (
-        r"(?iu)(?:mailto:)?(?:^|(?<=[^\p{L}\p{N}_@.)]))"
+        f"(?iu)(?:mailto:)?{_not_after(_WORD_BODY + '@.)')}"
         f"{_separated(local, chr(92) + '.')}@"
         f"{_separated(_WORD_BODY, chr(92) + '-')}(?:\\.[a-z]{{2,}}){{1,3}}"
         f"(?:{END_U}|{_boundary(WORD_U)})"
@@ -363,15 +366,14 @@ def mask_emails(col, replace_with: str = "_EMAIL_") -> Column:
 def phone_pattern() -> str:
     """North-American phone numbers with optional country code, area code
     and extension."""
-    d = DIGIT_U
-    return (
-        r"(?iu)(?:^|(?<=[^\p{L}\p{N}_)]))"
-        f"(?:\\+?1[ .-]?)?"
-        f"(?:\\(?{d}{{3}}\\)?[ .-]?)?"
-        f"(?:{d}{{3}}[ .-]?{d}{{4}})"
-        f"(?:{SPACE_U}?(?:ext\\.?|[#x-]){SPACE_U}?{d}{{2,6}})?"
-        f"(?:{END_U}|(?={NOT_WORD_U}))"
-    )
+    gap, space = "[ .-]?", f"{SPACE_U}?"
+    digits = lambda least, most: f"{DIGIT_U}{{{least},{most}}}"
+    country = f"[+]?1{gap}"
+    area = f"[(]?{digits(3, 3)}[)]?{gap}"
+    extension = f"{space}(?:ext[.]|ext|[-#x]){space}{digits(2, 6)}"
+    line = digits(3, 3) + gap + digits(4, 4)
+    return (f"(?iu){_not_after(_WORD_BODY + ')')}(?:{country})?(?:{area})?{line}(?:{extension})?"
+            f"(?:{END_U}|(?={NOT_WORD_U}))")
 
 
 def mask_phones(col, replace_with: str = "_PHONE_") -> Column:
@@ -382,7 +384,7 @@ def mask_phones(col, replace_with: str = "_PHONE_") -> Column:
 def mask_handles(col, replace_with: str = "_USER_") -> Column:
     """``@word`` becomes ``replace_with`` unless it follows a word
     character, an at-sign or a period."""
-    pattern = f"(?:^|(?<![\\p{{L}}\\p{{N}}_@.]))@{WORD_U}+"
+    pattern = f"{_not_after(_WORD_BODY + '@.')}@{WORD_U}+"
     return F.regexp_replace(as_column(col), pattern, _token(replace_with))
 
 
@@ -391,7 +393,7 @@ def mask_hashtags(col, replace_with: str = "_TAG_") -> Column:
     becomes ``replace_with`` unless it follows a word character, a sign or
     a period."""
     pattern = (
-        f"(?:^|(?<![\\p{{L}}\\p{{N}}_#\\x{{FF03}}.]))[#\\x{{FF03}}](?!{DIGIT_U}){WORD_U}+"
+        _not_after(_WORD_BODY + r"#\x{FF03}.") + f"[#\\x{{FF03}}](?!{DIGIT_U}){WORD_U}+"
     )
     return F.regexp_replace(as_column(col), pattern, _token(replace_with))
 

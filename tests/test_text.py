@@ -102,3 +102,37 @@ def test_long_tokens_do_not_overflow(spark):
     for fn in (T.mask_urls, T.mask_emails, T.mask_numbers, T.clean_text_train, T.clean_text_serve):
         out = _apply(spark, junk, fn)
         assert len(out) == len(junk)
+
+
+# Mathematical italic x, a letter above U+FFFF, and a double-struck five.
+WIDE_LETTER, WIDE_DIGIT = "\U0001D465", "\U0001D7DD"
+
+
+@pytest.mark.parametrize("fn, cases", [
+    (T.mask_numbers, [(WIDE_LETTER + "5", WIDE_LETTER + "5"), ("\U0001F600 5", "\U0001F600 _NUMBER_"),
+                      ("\U0001F6005", "\U0001F600_NUMBER_"), ("-1.234.567,8 x", "_NUMBER_ x"), (",5", "_NUMBER_"),
+                      ("1,00", "_NUMBER_"), ("5th", "5th")]),
+    (T.mask_phones, [("call 555-0142 ext. 7", "call _PHONE_ ext. 7"), ("(555) 014-2042 x12", "_PHONE_"),
+                     ("+1 555 014 2042.", "_PHONE_."), (WIDE_LETTER + "555-0142", WIDE_LETTER + "555-0142"),
+                     ("5550142a", "5550142a")]),
+    (T.mask_emails, [("mailto:g@uni.example.test", "_EMAIL_"), ("a.b+c@x-y.example.test,", "_EMAIL_,"),
+                     ("a..b@example.test", "a..b@example.test"), ("no@host", "no@host"),
+                     (WIDE_LETTER + "\U0001F600", WIDE_LETTER + "\U0001F600")]),
+    (T.mask_handles, [("by @some_one!", "by _USER_!"), (WIDE_LETTER + "@me", WIDE_LETTER + "@me"), ("a@b", "a@b")]),
+    (T.mask_hashtags, [("see #tag1.", "see _TAG_."), ("#1st", "#1st"), (WIDE_LETTER + "#tag", WIDE_LETTER + "#tag")]),
+    (T.join_hyphenated, [("repre- sentation", "representation"), ("ab5- cd", "ab5- cd"), ("ab- 5d", "ab- 5d"),
+                         ("ab" + WIDE_DIGIT + "- cd", "ab" + WIDE_DIGIT + "- cd")]),
+    (T.mask_urls, [("see https://example.test/a?b=1 now", "see _URL_ now"), ("ftp://8.8.8.8:21/x", "_URL_"),
+                   ("http://10.1.2.3", "http://10.1.2.3"), ("http://172.20.1.1", "http://172.20.1.1"),
+                   ("http://172.32.1.1", "_URL_"), ("http://192.168.1.1", "http://192.168.1.1"),
+                   ("http://169.254.1.1", "http://169.254.1.1"), ("http://9.9.9.0", "http://9.9.9.0"),
+                   ("www2.example.test", "_URL_"), ("go.example.test/abc", "_URL_"),
+                   ("http://" + "a." * 200 + "test", "_URL_"), (WIDE_LETTER + "http://example.test", WIDE_LETTER + "http://example.test")]),
+])
+def test_masks_at_their_edges(spark, fn, cases):
+    assert _apply(spark, [c[0] for c in cases], fn) == [c[1] for c in cases]
+
+
+def test_long_host_does_not_exhaust_the_stack(spark):
+    text = "http://" + "ab." * 15_000 + "test"
+    assert _apply(spark, [text], T.mask_urls) == ["_URL_"]
