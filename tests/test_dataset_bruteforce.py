@@ -9,7 +9,7 @@ import pytest
 from corpuslabel.plans import dataset_reports as dr
 from corpuslabel.plans import model_reports as mr
 
-import text_oracle as O
+import cleaned_texts as O
 
 AI = {"cs.AI", "cs.CL", "cs.CV", "cs.LG", "cs.MA", "cs.RO", "stat.ML"}
 TASKS = {"ai": AI, "cv": {"cs.CV"}, "nlp": {"cs.CL"}, "ro": {"cs.RO"}, "cyber": {"cs.CR"}}

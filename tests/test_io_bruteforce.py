@@ -14,7 +14,7 @@ from corpuslabel.plans import io_reports as io
 from corpuslabel.plans import model_reports as mr
 from corpuslabel.plans import text_reports as tr
 
-import text_oracle as O
+import cleaned_texts as O
 
 
 def _none(v):

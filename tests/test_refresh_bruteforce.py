@@ -9,7 +9,7 @@ import pytest
 from corpuslabel.functions.labels import FLAG_COLUMNS
 from corpuslabel.plans import refresh_reports as rr
 
-import text_oracle as O
+import cleaned_texts as O
 
 
 def _load(base, name):
