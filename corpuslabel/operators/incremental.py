@@ -214,3 +214,14 @@ def build_secondary_state(predictions: DataFrame, eligible: DataFrame) -> DataFr
         eligible.select("orig_id", "title", "abstract", "year"), "orig_id", "inner"
     ).select("orig_id", *FLAG_COLUMNS, "title", "abstract", "year")
 
+
+def table_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Rows of ``new`` that ``old`` lacks (added) or holds with other values
+    (changed), and keys that only ``old`` has (removed, other columns NULL).
+    Both tables have one row per key and the same columns."""
+    values = [c for c in new.columns if c != key]
+    sides = old.select(key, F.struct(*values).alias("before")).join(
+        new.select(key, F.struct(*values).alias("after")), key, "full")
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
+    return sides.filter(~F.col("before").eqNullSafe(F.col("after"))).select(
+        key, change.alias("change"), *[F.col(f"after.{c}").alias(c) for c in values])

@@ -7,7 +7,7 @@ shuffle, so the result size is independent of the number of rows scored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuslabel.functions.labels import (
@@ -55,17 +55,24 @@ def labelled_logits(checkpoint_logits: DataFrame, preprints: DataFrame) -> DataF
     return checkpoint_logits.join(labels, ["id", "model"], "inner")
 
 
+def _cells(pred: Column, label: Column) -> list[Column]:
+    """Row count and confusion counts of a binary prediction."""
+    return [F.count(F.lit(1)).alias("n")] + [
+        F.count_if((pred == p) & (label == t)).alias(name)
+        for name, p, t in (("tp", 1, 1), ("fp", 1, 0), ("fn", 0, 1), ("tn", 0, 0))]
+
+
 def _confusion(df: DataFrame, keys) -> DataFrame:
-    pred = logit_prediction("logits")
     label = F.col("label")
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.count_if((pred == 1) & (label == 1)).cast("bigint").alias("tp"),
-        F.count_if((pred == 1) & (label == 0)).cast("bigint").alias("fp"),
-        F.count_if((pred == 0) & (label == 1)).cast("bigint").alias("fn"),
-        F.count_if((pred == 0) & (label == 0)).cast("bigint").alias("tn"),
-        F.avg(logit_log_loss("logits", label)).alias("loss"),
-    )
+    return df.groupBy(*keys).agg(*_cells(logit_prediction("logits"), label),
+                                 F.avg(logit_log_loss("logits", label)).alias("loss"))
+
+
+def prediction_metrics(scored: DataFrame, keys) -> DataFrame:
+    """Metrics of (label, prediction) rows per group, with the number of
+    positive rows to judge them by."""
+    counts = scored.groupBy(*keys).agg(*_cells(F.col("prediction"), F.col("label")))
+    return with_rates(counts).withColumn("positives", F.col("tp") + F.col("fn"))
 
 
 def _ratio(num, den):

@@ -1,16 +1,16 @@
 """Seeded, exact sampling that does not depend on partitioning.
 
 Every draw orders rows by ``h = md5(seed:purpose:id)`` with the id as a
-tie-break. The rank of a row in that order within a group (a split, a
-stratum, a label) is computed without a per-group window over the whole
-group: rows are bucketed by the first hex digits of ``h``, bucket sizes are
-counted (a small table), turned into running offsets, and each row's rank
-is its bucket offset plus its row number inside the bucket. A group holding
-most of the rows is therefore still spread over thousands of tasks, and the
-result equals a plain ``row_number()`` over the group.
-
-Quotas (how many rows each group keeps) are computed on the small table of
-group sizes and joined back; no row is collected to the driver.
+tie-break and keeps the first rows of each group (a split, a stratum, a
+label). Only the key of the last row kept is looked for: rows are counted by
+the first hex digits of ``h``, the running totals show in which of these
+buckets a quota ends, and only that bucket's keys are sorted. Choosing rows is
+then a comparison with that key, so whole texts are neither shuffled nor
+sorted. The search reads its input several times; give it a stored table.
+
+Positions (:func:`seeded_shuffle`) need the rank of every row. They come from
+the same buckets, so a group holding most of the rows is still spread over
+many tasks.
 """
 
 from __future__ import annotations
@@ -20,8 +20,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpuslabel.session import sized
+
 DEFAULT_SEED = 20230216
-BUCKET_HEX_DIGITS = 3  # 4096 buckets per group
+BUCKET_HEX_DIGITS = 3  # 4096 buckets per group when every row is ranked
+CUT_HEX_DIGITS = 4  # 65536 buckets per group when only a cut is looked for
 
 
 def seeded_hash(id_col, seed: int, purpose: str) -> Column:
@@ -58,14 +61,74 @@ def seeded_rank(df: DataFrame, id_col: str, seed: int, purpose: str, by=(),
     return bucketed_rank(df, seeded_hash(id_col, seed, purpose), id_col, by, rank_col, digits)
 
 
-def ascending_key(col, width: int = 20) -> Column:
-    """A string whose order is the ascending order of a non-negative integer."""
-    return F.lpad(F.col(col).cast("string"), width, "0")
-
-
-def descending_key(col, width: int = 20) -> Column:
-    """A string whose order is the descending order of a non-negative integer."""
-    return F.lpad((F.lit(10 ** 18) - F.col(col)).cast("string"), width, "0")
+def cut_points(rows: DataFrame, quotas: DataFrame, by, key: Column, bucket: Column,
+               id_col: str = "id") -> DataFrame:
+    """Where each quota ends: the columns of ``quotas`` but ``quota``, and
+    ``cut``, the (key, id) of the last row that it keeps in ``key`` order.
+
+    ``quotas`` holds the ``by`` columns, ``quota`` and, if a group has several
+    quotas, columns that tell them apart. ``bucket`` never falls as ``key``
+    rises. A quota above the group's size ends at its last row; a quota of 0 or
+    an absent group gives no row."""
+    by, names = list(by), [c for c in quotas.columns if c != "quota"]
+    keyed = rows.select(*by, key.alias("key"), F.col(id_col).alias("id"), bucket.alias("bucket"))
+    group = Window.partitionBy(*by)
+    upto = F.sum("n").over(group.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0))
+    running = keyed.groupBy(*by, "bucket").agg(F.count(F.lit(1)).alias("n")).select(
+        "*", (upto - F.col("n")).alias("before"), F.sum("n").over(group).alias("size"))
+    rest = F.least("quota", "size") - F.col("before")
+    ends = sized(running.join(quotas, by).withColumn("rest", rest)
+                 .filter(F.col("rest").between(1, F.col("n"))).select(*names, "bucket", "rest"))
+    order = Window.partitionBy(*names).orderBy("key", "id")
+    return sized(keyed.join(ends, [*by, "bucket"]).withColumn("rank", F.row_number().over(order))
+                 .filter(F.col("rank") == F.col("rest")).select(*names, F.struct("key", "id").alias("cut")))
+
+
+def up_to(cut, key: Column, id_col: str = "id") -> Column:
+    """Is the row at or before ``cut``, a column or a collected row? Nothing
+    is before a missing cut."""
+    here = F.struct(key.alias("key"), F.col(id_col).alias("id"))
+    if not isinstance(cut, Column):
+        if cut is None:
+            return F.lit(False)
+        cut = F.struct(F.lit(cut["key"]).alias("key"), F.lit(cut["id"]).alias("id"))
+    return F.coalesce(here <= cut, F.lit(False))
+
+
+def hash_bucket(h: Column) -> Column:
+    return F.substring(h, 1, CUT_HEX_DIGITS)
+
+
+def first_rows(df: DataFrame, group: Column, quotas: dict, id_col: str, key: Column,
+               bucket: Column) -> Column:
+    """Condition that holds for the first ``quotas[g]`` rows of each group
+    ``g`` in ``key`` order. One key per entry of ``quotas`` is collected."""
+    if not quotas:
+        return F.lit(False)
+    wanted = df.sparkSession.createDataFrame(
+        [(str(g), n) for g, n in quotas.items()], "sample_group string, quota bigint")
+    rows = df.withColumn("sample_group", group.cast("string"))
+    cuts = cut_points(rows, wanted, ["sample_group"], key, bucket, id_col).collect()
+    kept = F.lit(False)
+    for row in cuts:
+        kept = kept | ((group.cast("string") == row["sample_group"]) & up_to(row["cut"], key, id_col))
+    return F.coalesce(kept, F.lit(False))
+
+
+def first_hashed(df: DataFrame, group: Column, quotas: dict, id_col: str, seed: int, purpose: str) -> Column:
+    """:func:`first_rows` in seeded order."""
+    h = seeded_hash(id_col, seed, purpose)
+    return first_rows(df, group, quotas, id_col, h, hash_bucket(h))
+
+
+def half_even(n: int, pct) -> int:
+    """``pct`` percent of ``n``, rounded to the nearest integer, halves to even."""
+    return round(n * _fraction(pct) / 100)
+
+
+def group_sizes(df: DataFrame, column: str) -> dict:
+    """Rows per value of a column with few values, such as a split or label."""
+    return {r[0]: r[1] for r in df.groupBy(column).agg(F.count(F.lit(1))).collect()}
 
 
 def _fraction(share) -> Fraction:
@@ -108,56 +171,50 @@ def stratified_split(corpus: DataFrame, id_col: str = "id", stratum_col: str = "
     sizes = corpus.groupBy(stratum_col).agg(F.count(F.lit(1)).alias("n"))
     hold = largest_remainder(sizes, stratum_col, "n", holdout_share, "n_holdout")
     test = largest_remainder(hold, stratum_col, "n_holdout", test_share, "n_test")
-    ranked = seeded_rank(corpus, id_col, seed, "split", by=[stratum_col])
+    quotas = test.unpivot(stratum_col, ["n_holdout", "n_test"], "part", "quota")
+    h = seeded_hash(id_col, seed, "split")
+    cuts = cut_points(corpus, quotas, [stratum_col], h, hash_bucket(h), id_col)
+    ends = sized(cuts.groupBy(stratum_col).agg(
+        F.max(F.when(F.col("part") == "n_test", F.col("cut"))).alias("test_end"),
+        F.max(F.when(F.col("part") == "n_holdout", F.col("cut"))).alias("holdout_end")))
     return (
-        ranked.join(test.select(stratum_col, "n_holdout", "n_test"), stratum_col, "inner")
+        corpus.join(ends, stratum_col, "left")
         .withColumn(
             "split",
-            F.when(F.col("rank") <= F.col("n_test"), "test")
-            .when(F.col("rank") <= F.col("n_holdout"), "validation")
+            F.when(up_to(F.col("test_end"), h, id_col), "test")
+            .when(up_to(F.col("holdout_end"), h, id_col), "validation")
             .otherwise("train"),
         )
-        .drop("rank", "n_holdout", "n_test")
+        .drop("test_end", "holdout_end")
     )
 
 
-def keep_quota(df: DataFrame, id_col: str, by, quotas: DataFrame, quota_col: str,
-               seed: int, purpose: str) -> DataFrame:
-    """Keep the first ``quota_col`` rows of each group in seeded order."""
-    ranked = seeded_rank(df, id_col, seed, purpose, by=by)
-    return ranked.join(quotas.select(*by, quota_col), list(by), "inner") \
-        .filter(F.col("rank") <= F.col(quota_col)).drop("rank", quota_col)
-
-
 def subsample_fraction(df: DataFrame, pct, id_col: str = "id", split_col: str = "split",
                        seed: int = DEFAULT_SEED) -> DataFrame:
     """Keep exactly round-half-even(n * pct / 100) rows of every split."""
-    sizes = df.groupBy(split_col).agg(F.count(F.lit(1)).alias("_n"))
-    quotas = sizes.select(
-        split_col,
-        F.bround(F.col("_n").cast("decimal(38,6)") * F.lit(pct) / F.lit(100), 0)
-        .cast("bigint").alias("_quota"))
-    return keep_quota(df, id_col, [split_col], quotas, "_quota", seed, "subsample")
+    quotas = {split: half_even(n, pct) for split, n in group_sizes(df, split_col).items()}
+    return df.filter(first_hashed(df, F.col(split_col), quotas, id_col, seed, "subsample"))
+
+
+def balance(n_positive: int, n_negative: int, ratio: int) -> tuple[int, int]:
+    """The label with fewer rows (a tie: 1), and how many rows of the other
+    make it ``ratio`` to 1. Raises if there are too few."""
+    minority = 1 if n_positive <= n_negative else 0
+    few, many = sorted((n_positive, n_negative))
+    if ratio * few > many:
+        raise ValueError(f"majority label has {many} rows, fewer than {ratio} x {few}")
+    return minority, ratio * few
 
 
 def undersample_majority(df: DataFrame, ratio: int = 4, id_col: str = "id",
-                         label_col: str = "label", seed: int = DEFAULT_SEED,
-                         clamp: bool = False) -> DataFrame:
+                         label_col: str = "label", seed: int = DEFAULT_SEED) -> DataFrame:
     """Keep every row of the minority label and ``ratio`` times as many
-    rows of the majority label. The minority is the label with fewer rows
-    (a tie makes label 1 the minority). Raises if the majority is too small,
-    unless ``clamp`` keeps all of it."""
-    counts = {r[label_col]: r["n"] for r in
-              df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).collect()}
-    n1, n0 = counts.get(1, 0), counts.get(0, 0)
-    minority, majority = (1, 0) if n1 <= n0 else (0, 1)
-    n_min, n_maj = counts.get(minority, 0), counts.get(majority, 0)
-    want = ratio * n_min
-    if want > n_maj and not clamp:
-        raise ValueError(f"majority label has {n_maj} rows, fewer than {ratio} x {n_min}")
-    quotas = df.sparkSession.createDataFrame(
-        [(minority, n_min), (majority, min(want, n_maj))], f"{label_col} int, _quota bigint")
-    return keep_quota(df, id_col, [label_col], quotas, "_quota", seed, "undersample")
+    rows of the majority label; see :func:`balance`."""
+    sizes = group_sizes(df, label_col)
+    minority, wanted = balance(sizes.get(1, 0), sizes.get(0, 0), ratio)
+    label = F.col(label_col)
+    chosen = first_hashed(df, label, {1 - minority: wanted}, id_col, seed, "undersample")
+    return df.filter((label == minority) | chosen)
 
 
 def seeded_shuffle(df: DataFrame, id_col: str = "id", seed: int = DEFAULT_SEED,
@@ -169,32 +226,26 @@ def seeded_shuffle(df: DataFrame, id_col: str = "id", seed: int = DEFAULT_SEED,
 def cap_rows(df: DataFrame, caps: dict, split_col: str = "split",
              position_col: str = "position", id_col: str = "id") -> DataFrame:
     """Per split, keep the ``min(n, cap)`` rows of smallest position; a split
-    without a cap (or a cap of None) keeps every row. Ranks within a split
-    come from position buckets of a thousand, so no split is gathered into
-    one task."""
+    without a cap (or a cap of None) keeps every row."""
     capped = {s: c for s, c in caps.items() if c is not None}
-    if not capped:
+    last = df.agg(F.max(position_col)).first()[0]
+    if not capped or last is None:
         return df
-    cap_of = F.create_map(*[F.lit(x) for s, c in capped.items() for x in (s, c)])
-    limited = bucketed_rank(df.filter(F.col(split_col).isin(list(capped))),
-                            ascending_key(position_col), id_col, by=[split_col],
-                            rank_col="_cap_rank", digits=17)
-    limited = limited.filter(F.col("_cap_rank") <= F.element_at(cap_of, F.col(split_col))) \
-        .drop("_cap_rank")
-    return limited.unionByName(df.filter(~F.col(split_col).isin(list(capped))))
+    split, position = F.col(split_col), F.col(position_col)
+    width = last // 16 ** CUT_HEX_DIGITS + 1
+    kept = first_rows(df, split, capped, id_col, position, F.floor(position / width))
+    return df.filter(~split.isin(list(capped)) | kept)
 
 
 def sample_n(ids: DataFrame, n: int, id_col: str = "id", seed: int = 20230315,
              purpose: str = "sample") -> DataFrame:
-    """Exactly ``n`` distinct ids in seeded order. Uses the bucketed seeded
-    rank rather than a top-k, so a large ``n`` (a pool of 100,000) is never
-    merged in one task. Fewer than ``n`` distinct ids is an error."""
-    distinct = ids.select(id_col).distinct()
-    got = distinct.agg(F.count(F.lit(1))).first()[0]
+    """Exactly ``n`` distinct ids in seeded order. Fewer than ``n`` distinct
+    ids is an error."""
+    distinct = sized(ids.select(id_col).distinct())
+    got = distinct.count()
     if got < n:
         raise ValueError(f"asked for {n} rows but only {got} distinct ids exist")
-    ranked = seeded_rank(distinct, id_col, seed, purpose)
-    return ranked.filter(F.col("rank") <= n).drop("rank")
+    return distinct.filter(first_hashed(distinct, F.lit("all"), {"all": n}, id_col, seed, purpose))
 
 
 def uniform_draw(id_col, seed: int, purpose: str) -> Column:
@@ -215,11 +266,9 @@ def add_weak_negatives(examples: DataFrame, pool: DataFrame, pct, id_col: str =
     """Append round-half-even(pct / 100 * n) pool rows (at most the pool)
     with label 0; a pool id equal to an example id keeps the example.
     Returned in a seeded order."""
-    n = examples.agg(F.count(F.lit(1))).scalar()
-    quota = F.least(F.bround(n.cast("decimal(38,6)") * F.lit(pct) / F.lit(100), 0).cast("bigint"),
-                    pool.agg(F.count(F.lit(1))).scalar())
-    ranked = seeded_rank(pool.select(id_col, "text"), id_col, seed, "weak_negatives")
-    chosen = ranked.filter(F.col("rank") <= quota).select(id_col, "text", F.lit(0).alias("label"))
+    quota = half_even(examples.count(), pct)
+    chosen = pool.filter(first_hashed(pool, F.lit("all"), {"all": quota}, id_col, seed, "weak_negatives")) \
+        .select(id_col, "text", F.lit(0).alias("label"))
     chosen = chosen.join(examples.select(id_col), id_col, "left_anti")
     out = examples.select(id_col, "text", F.col("label").cast("int")).unionByName(chosen)
     return out.withColumn("_h", seeded_hash(id_col, seed, "order")).orderBy("_h", id_col).drop("_h")

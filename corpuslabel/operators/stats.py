@@ -36,3 +36,12 @@ def length_quantiles(df: DataFrame, column: str, limit: int = 512,
         F.col("q")[2].cast("bigint").alias("q99"),
         F.coalesce(F.col("share_over_512"), F.lit(0.0)).alias("share_over_512"),
     )
+
+
+def yearly_shares(rows: DataFrame, flags) -> DataFrame:
+    """Rows per year, and for each flag how many have it: (year, topic,
+    publications, labelled, share)."""
+    counts = rows.groupBy("year").agg(F.count(F.lit(1)).alias("publications"),
+                                      *[F.count_if(F.col(f)).alias(f) for f in flags])
+    return counts.unpivot(["year", "publications"], list(flags), "topic", "labelled").select(
+        "year", "topic", "publications", "labelled", (F.col("labelled") / F.col("publications")).alias("share"))

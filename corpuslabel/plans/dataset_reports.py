@@ -16,13 +16,14 @@ from corpuslabel.functions.labels import (
 )
 from corpuslabel.operators import checks, corpus, sampling
 from corpuslabel.operators.models import topic_labels as topic_label_table
-from corpuslabel.plans import datasets
-from corpuslabel.session import fresh_dir
+from corpuslabel.plans import datasets, variants
+from corpuslabel.session import fresh_dir, materialize
 from corpuslabel.sources.tables import read_table
 
 # Parameters of the reported variant: the AI task, a 10% subsample and
 # 4:1 undersampling of the train split.
-VARIANT_TASK, VARIANT_PCT, VARIANT_RATIO = "ai", 10, 4
+VARIANT_PCT, VARIANT_RATIO = 10, 4
+VARIANT = variants.VariantSpec("AI Undersample 4-to-1 with 10-pct Subsample", "ai", VARIANT_PCT, VARIANT_RATIO)
 WEAK_NEG_PCT, POOL_SIZE, MINE_SAMPLE_PCT = 10, 20, 50
 SAMPLE_N, APPROX_PCT = 100, 10
 CAPS = {"train": 1000, "validation": 200, "test": None}
@@ -111,8 +112,9 @@ def prepare_corpus(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, base: str) -> DataFrame:
-    prepared = corpus.prepare_corpus(_preprints(spark, base))
-    return sampling.stratified_split(prepared.withColumn("stratum", primary_category("categories")))
+    prepared = corpus.prepare_corpus(_preprints(spark, base)).select(
+        "id", "categories", primary_category("categories").alias("stratum"))
+    return materialize(sampling.stratified_split(materialize(prepared)))
 
 
 def stratified_split(spark: SparkSession, base: str) -> DataFrame:
@@ -141,22 +143,44 @@ def seeded_shuffle(spark: SparkSession, base: str) -> DataFrame:
 def cap_rows(spark: SparkSession, base: str) -> DataFrame:
     """Each split capped at its own maximum number of rows."""
     split = _split(spark, base).select("id", "split")
-    positioned = sampling.seeded_shuffle(split)
+    positioned = materialize(sampling.seeded_shuffle(split))
     return sampling.cap_rows(positioned, CAPS).select("split", "id")
 
 
-def _training_set(spark: SparkSession, base: str) -> datasets.TrainingSet:
+def training_set(spark: SparkSession, base: str) -> datasets.TrainingSet:
+    """The stored training set with its quality report and quarantine."""
     return datasets.build_training_set(spark, _preprints(spark, base), fresh_dir(spark, "training-set"))
 
 
 def build_training_set(spark: SparkSession, base: str) -> DataFrame:
     """Validated, cleaned, stratified splits written partitioned by split."""
-    return _training_set(spark, base).splits
+    return training_set(spark, base).splits
 
 
 def _variant(spark: SparkSession, base: str, splits: DataFrame | None = None) -> DataFrame:
-    splits = _training_set(spark, base).splits if splits is None else splits
-    return datasets.build_variant(splits, VARIANT_TASK, VARIANT_PCT, VARIANT_RATIO)
+    splits = training_set(spark, base).splits if splits is None else splits
+    built = variants.build_variants(spark, splits, [VARIANT], fresh_dir(spark, "variant"),
+                                    need_both_labels=False)
+    if built.failed:
+        raise checks.CheckFailed(f"variant not built: {built.failed}")
+    return built.examples.drop("variant")
+
+
+def _catalogue(spark: SparkSession, base: str) -> variants.Variants:
+    return variants.build_variants(
+        spark, training_set(spark, base).splits, variants.catalogue(), fresh_dir(spark, "variants"),
+        _works(spark, base), negative_frame(spark, base))
+
+
+def build_variant_catalogue(spark: SparkSession, base: str) -> DataFrame:
+    """All 55 binary variants of the training set, written by variant and split."""
+    return _catalogue(spark, base).examples
+
+
+def check_dataset(spark: SparkSession, base: str) -> DataFrame:
+    """Size, positives and positive share of every variant's splits beside the
+    splits they come from; a wrong size or class share fails the job."""
+    return _catalogue(spark, base).report
 
 
 def build_dataset_variant(spark: SparkSession, base: str) -> DataFrame:
@@ -166,12 +190,12 @@ def build_dataset_variant(spark: SparkSession, base: str) -> DataFrame:
 
 def build_multilabel_variant(spark: SparkSession, base: str) -> DataFrame:
     """Every example with all its topic label names."""
-    return datasets.multilabel_variant(_training_set(spark, base).splits)
+    return datasets.multilabel_variant(training_set(spark, base).splits)
 
 
 def attach_metadata(spark: SparkSession, base: str) -> DataFrame:
     """The variant's examples with the year of their source row."""
-    ts = _training_set(spark, base)
+    ts = training_set(spark, base)
     variant = _variant(spark, base, ts.splits)
     return variant.join(ts.prepared.select("id", "year"), "id", "left").select(
         "split", "id", "label", "year")

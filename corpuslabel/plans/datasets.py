@@ -3,8 +3,7 @@ balanced examples, and from off-topic works to a pool of weak negatives.
 
 ``build_training_set`` validates the source, quarantines unusable rows,
 prepares the corpus, splits it by primary category and writes the splits
-partitioned by ``split``. ``build_variant`` derives a named dataset variant
-(task labels, subsampling, undersampling, weak negatives) from those splits.
+partitioned by ``split``.
 ``mine_weak_negatives`` builds the weak-negative pool from works.
 """
 
@@ -16,12 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslabel.functions.labels import (
-    MULTI_LABEL_MAP, TOPIC_CATEGORIES, binary_label, mapped_labels, parse_categories,
-    primary_category,
+    MULTI_LABEL_MAP, mapped_labels, parse_categories, primary_category,
 )
 from corpuslabel.functions.text import clean_text_train
 from corpuslabel.operators import checks, sampling
-from corpuslabel.session import materialize
+from corpuslabel.session import sized
 from corpuslabel.operators.corpus import (
     MIN_YEAR, compose_fill, dedupe_by_id, prepare_corpus, presence_ok, value_counts,
 )
@@ -81,52 +79,6 @@ def build_training_set(spark: SparkSession, preprints: DataFrame, out: str,
                        quality, spark.read.parquet(f"{out}/quarantine"), prepared)
 
 
-def label_examples(splits: DataFrame, task: str = "ai", codes=None) -> DataFrame:
-    """Binary task label on every example: (split, id, text, label)."""
-    codes = TOPIC_CATEGORIES[task] if codes is None else codes
-    return splits.select("split", "id", "text", binary_label("categories", codes).alias("label"))
-
-
-def check_variant(variant: DataFrame, base: DataFrame, sample_pct, ratio) -> None:
-    """Splits, label values and class share of a variant are as built."""
-    got = variant.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("pos"),
-        F.count_if(~F.col("label").isin(0, 1)).alias("bad"))
-    rows = {r["split"]: r for r in got.collect()}
-    if any(r["bad"] for r in rows.values()):
-        raise checks.CheckFailed("labels outside 0 and 1")
-    if ratio and "train" in rows:
-        r = rows["train"]
-        minority = min(r["pos"], r["n"] - r["pos"])
-        if r["n"] != minority * (ratio + 1):
-            raise checks.CheckFailed(f"train split is not {ratio}:1 balanced: {r.asDict()}")
-
-
-def build_variant(splits: DataFrame, task: str = "ai", sample_pct=None, undersample_ratio=None,
-                  weak_negatives: DataFrame | None = None, weak_neg_pct=None,
-                  seed: int = sampling.DEFAULT_SEED, check: bool = True) -> DataFrame:
-    """A named dataset variant: optional subsample of every split, the
-    task's binary label, optional undersampling and weak negatives on the
-    train split. Output: split, id, text, label."""
-    rows = splits
-    if sample_pct is not None:
-        rows = sampling.subsample_fraction(rows, sample_pct, seed=seed)
-    labelled = label_examples(rows, task)
-    train = labelled.filter(F.col("split") == "train").drop("split")
-    other = labelled.filter(F.col("split") != "train")
-    if undersample_ratio:
-        train = sampling.undersample_majority(train, undersample_ratio, seed=seed)
-    if weak_negatives is not None and weak_neg_pct:
-        train = sampling.add_weak_negatives(train, weak_negatives, weak_neg_pct, seed=seed)
-    out = train.select(F.lit("train").alias("split"), "id", "text", "label").unionByName(
-        other.select("split", "id", "text", "label"))
-    if check:
-        # Stored first, so the check and the caller read the same rows.
-        out = materialize(out)
-        check_variant(out, splits, sample_pct, undersample_ratio)
-    return out
-
-
 def multilabel_variant(splits: DataFrame, mapping=None) -> DataFrame:
     """Every example with all its topic label names (ordered, repeats kept)."""
     mapping = MULTI_LABEL_MAP if mapping is None else mapping
@@ -143,11 +95,10 @@ def negative_frame(works: DataFrame, concepts: DataFrame, names=OFF_TOPIC_CONCEP
     """Distinct ids of recent, non-paratext works of an allowed type tagged
     with an off-topic level-0 concept.
 
-    The qualifying concepts are at most one per listed name and level, so
-    they are broadcast; the concept tags are matched without shuffling on
-    the concept id, which is heavily skewed."""
-    off_topic = concepts.filter((F.col("level") == 0) & F.col("display_name").isin(list(names))) \
-        .select(F.col("id").alias("concept_id"))
+    Few concepts qualify. Spark broadcasts them if they are small enough, and
+    then matches the heavily skewed concept tags without a shuffle."""
+    off_topic = sized(concepts.filter((F.col("level") == 0) & F.col("display_name").isin(list(names))) \
+        .select(F.col("id").alias("concept_id")))
     recent = works.filter(
         (F.col("publication_year") >= min_year)
         & (F.col("is_paratext").isNull() | (F.col("is_paratext") == "false"))
@@ -155,7 +106,7 @@ def negative_frame(works: DataFrame, concepts: DataFrame, names=OFF_TOPIC_CONCEP
     )
     tags = recent.select("id", F.explode("concepts").alias("c")).select(
         "id", F.col("c.id").alias("concept_id"))
-    return tags.join(F.broadcast(off_topic), "concept_id", "left_semi").select("id").distinct()
+    return tags.join(off_topic, "concept_id", "left_semi").select("id").distinct()
 
 
 def one_row_per_work(works: DataFrame, ids: DataFrame) -> DataFrame:
@@ -208,62 +159,3 @@ def preprint_categories(preprints: DataFrame) -> DataFrame:
     """id, parsed categories and primary category of every row."""
     cats = parse_categories("categories")
     return preprints.select("id", cats.alias("categories"), primary_category(cats).alias("primary"))
-
-
-# ---------------------------------------------------------------------------
-# Named variants
-# ---------------------------------------------------------------------------
-
-
-@dataclass(frozen=True)
-class VariantSpec:
-    name: str
-    task: str
-    sample_pct: int | None = None
-    undersample_ratio: int | None = None
-    weak_neg_pct: int | None = None
-    multilabel: bool = False
-
-
-# Display name of each task, in catalogue order.
-TASK_NAMES = (("AI", "ai"), ("CV", "cv"), ("NLP", "nlp"), ("RO", "ro"), ("Cyber", "cyber"))
-
-
-def variant_specs() -> dict:
-    """The catalogue of named variants: every task with each recipe (full,
-    10% and 1% subsamples, 4:1 and 2:1 undersampling alone and after each
-    subsample, 10% weak negatives alone and after a 10% subsample), plus
-    the multilabel variant on a 1% subsample."""
-    recipes = [("", {}), (" 10-pct Subsample", {"sample_pct": 10}),
-               (" 1-pct Subsample", {"sample_pct": 1})]
-    recipes += [(f" Undersample {r}-to-1", {"undersample_ratio": r}) for r in (4, 2)]
-    recipes += [(f" Undersample {r}-to-1 with {p}-pct Subsample", {"undersample_ratio": r, "sample_pct": p})
-                for p in (10, 1) for r in (4, 2)]
-    recipes += [(" with 10-pct Weak Negatives", {"weak_neg_pct": 10}),
-                (" 10-pct Subsample with 10-pct Weak Negatives", {"sample_pct": 10, "weak_neg_pct": 10})]
-    specs = {}
-    for suffix, params in recipes:
-        for display, task in TASK_NAMES:
-            spec = VariantSpec(f"{display}{suffix}", task, **params)
-            specs[spec.name] = spec
-    ml = VariantSpec("Multilabel with 1-pct Subsample", "ai", sample_pct=1, multilabel=True)
-    specs[ml.name] = ml
-    return specs
-
-
-def build_named_variant(splits: DataFrame, name: str, weak_negatives: DataFrame | None = None,
-                        seed: int = sampling.DEFAULT_SEED) -> DataFrame:
-    """Build a catalogued variant by name; weak-negative recipes need the
-    pool. The multilabel variant carries label lists instead of 0/1."""
-    specs = variant_specs()
-    if name not in specs:
-        raise KeyError(f"unknown variant {name!r}")
-    spec = specs[name]
-    if spec.multilabel:
-        rows = splits if spec.sample_pct is None else sampling.subsample_fraction(
-            splits, spec.sample_pct, seed=seed)
-        return multilabel_variant(rows)
-    if spec.weak_neg_pct and weak_negatives is None:
-        raise ValueError(f"variant {name!r} needs a weak-negative pool")
-    return build_variant(splits, spec.task, spec.sample_pct, spec.undersample_ratio,
-                         weak_negatives, spec.weak_neg_pct, seed=seed)

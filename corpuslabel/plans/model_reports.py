@@ -7,11 +7,17 @@ and aggregates confusion counts and losses per model and checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslabel.operators import corpus, models, stats
+from corpuslabel.functions.labels import FLAG_COLUMNS, TOPIC_CATEGORIES, binary_label
+from corpuslabel.operators import checks, corpus, models, sampling, stats, training
+from corpuslabel.plans import dataset_reports, refresh, variants
 from corpuslabel.session import fresh_dir
+from corpuslabel.sources import delimited, jsonl
+from corpuslabel.sources.store import TableStore
 from corpuslabel.sources.tables import read_table
 
 
@@ -64,26 +70,75 @@ def text_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _variant_and_model(spark: SparkSession, base: str):
-    from corpuslabel.operators import training
-    from corpuslabel.plans import dataset_reports
+def _ai_model(spark: SparkSession, base: str):
+    """The labelled training set, and the AI classifier fitted on its whole
+    train split and saved with its label map and metrics."""
+    rows = dataset_reports.training_set(spark, base).splits.select(
+        "split", "id", "text", binary_label("categories", TOPIC_CATEGORIES["ai"]).alias("label"))
     model_dir = fresh_dir(spark, "ai-classifier")
-    # The variant is stored before fitting so that training passes read it
-    # instead of recomputing the sampling plan.
-    dataset_reports.build_dataset_variant(spark, base).write.parquet(f"{model_dir}/variant")
-    variant = spark.read.parquet(f"{model_dir}/variant")
-    train = variant.filter(F.col("split") == "train")
-    model = training.fit_text_classifier(train, model_dir)
-    return variant, model, model_dir
+    model = training.fit_text_classifier(rows.filter(F.col("split") == "train"), model_dir)
+    scored = training.predict(model, rows.filter(F.col("split") != "train"), keep=("split", "label"))
+    models.prediction_metrics(scored, ["split"]).write.parquet(f"{model_dir}/metrics")
+    return rows, model, model_dir
 
 
 def train_classifier(spark: SparkSession, base: str) -> DataFrame:
-    """Fit the AI classifier on the variant's train split (saved with its
-    label map) and predict its validation split."""
-    from corpuslabel.operators import training
-    variant, model, _ = _variant_and_model(spark, base)
-    validation = variant.filter(F.col("split") == "validation")
-    return training.predict(model, validation)
+    """Fit the AI classifier on the whole train split (saved with its label map
+    and metrics) and predict the validation split."""
+    rows, model, _ = _ai_model(spark, base)
+    return training.predict(model, rows.filter(F.col("split") == "validation"))
+
+
+# Words that a supplied scoring model counts, standing for any model that takes
+# a text and returns two logits.
+SCORED_WORDS = ("learning", "network", "robot", "language", "image", "attack")
+
+
+def batch_score(spark: SparkSession, base: str) -> DataFrame:
+    """Score the primary corpus with a supplied model, from JSON-lines inputs to
+    JSON-lines predictions, which must cover exactly the input ids."""
+    inputs, outputs = fresh_dir(spark, "score-inputs"), fresh_dir(spark, "scores")
+    eligible = corpus.eligible_primary(read_table(spark, base, "merged_papers"))
+    jsonl.write_jsonl(eligible.select(F.col("merged_id").alias("id"), "text"), inputs)
+    records = jsonl.read_jsonl(spark, inputs, "id string, text string")
+    score = training.batch_function_scorer(training.keyword_logits(SCORED_WORDS), models=("words",))
+    jsonl.write_jsonl(score(records).select(
+        "id", F.col("words_prediction").alias("prediction"), F.col("words_probability").alias("probability")), outputs)
+    scores = jsonl.read_jsonl(spark, outputs, jsonl.SCORE_SCHEMA)
+    checks.require(checks.check_ids_match(scores, "id", records, "id"), "scored ids match the inputs")
+    return scores
+
+
+# The variant that each topic's model is trained on.
+TOPIC_VARIANTS = {
+    "ai": "AI with 10-pct Weak Negatives", "cyber": "Cyber with 10-pct Weak Negatives",
+    "nlp": "NLP with 10-pct Weak Negatives", "cv": "CV with 10-pct Weak Negatives", "ro": "RO",
+}
+
+
+def relabel_corpus(spark: SparkSession, base: str) -> DataFrame:
+    """Train the five topic models and publish new predictions for the whole
+    primary corpus. Models, their label maps and their metrics on validation and
+    test are stored first; publishing follows the checks of a full refresh."""
+    out = fresh_dir(spark, "topic-models")
+    splits = dataset_reports.training_set(spark, base).splits
+    specs = [s for s in variants.catalogue() if s.name in TOPIC_VARIANTS.values()]
+    built = variants.build_variants(spark, splits, specs, out, read_table(spark, base, "works"),
+                                    dataset_reports.negative_frame(spark, base))
+    fitted = {topic: training.fit_text_classifier(built.load(name, "train"), f"{out}/{topic}")
+              for topic, name in TOPIC_VARIANTS.items()}
+    score = training.topic_scorer(fitted)
+    held_out = splits.filter(F.col("split") != "train")
+    labels = held_out.select("id", "split", *[
+        binary_label("categories", TOPIC_CATEGORIES[topic]).alias(topic) for topic in fitted])
+    long = score(held_out).join(labels, "id").select("split", F.explode(F.array(*[
+        F.struct(F.lit(t).alias("model"), F.col(t).alias("label"), F.col(f"{t}_prediction").alias("prediction"))
+        for t in fitted])).alias("m")).select("split", "m.*")
+    models.prediction_metrics(long, ["model", "split"]).write.parquet(f"{out}/metrics")
+    published = refresh.refresh_primary(
+        spark, read_table(spark, base, "merged_papers"), score, TableStore(spark, f"{out}/refresh"),
+        dt.date.today(), full_refresh=True).published
+    return published.select("merged_id", "year", *FLAG_COLUMNS, "legacy_id")
 
 
 def predict_holdout(spark: SparkSession, base: str) -> DataFrame:
@@ -94,17 +149,14 @@ def predict_holdout(spark: SparkSession, base: str) -> DataFrame:
 
 def predict_holdout_tsv(spark: SparkSession, base: str) -> DataFrame:
     """The TSV file written by the holdout prediction, read back."""
-    from corpuslabel.sources import delimited
     _, tsv = _predict_holdout(spark, base)
     return delimited.read_delimited(spark, tsv, "index bigint, prediction string", sep="\t")
 
 
 def _predict_holdout(spark: SparkSession, base: str):
-    from corpuslabel.operators import sampling, training
-    from corpuslabel.sources import delimited
-    variant, _, model_dir = _variant_and_model(spark, base)
+    _, _, model_dir = _ai_model(spark, base)
     model, names = training.load_with_labels(spark, model_dir)
-    test = variant.filter(F.col("split") == "test").drop("label")
+    test = dataset_reports.build_dataset_variant(spark, base).filter(F.col("split") == "test").drop("label")
     indexed = sampling.seeded_shuffle(test, position_col="position") \
         .withColumn("index", F.col("position") - 1)
     scored = training.predict(model, indexed, keep=("index", "id"))
@@ -119,7 +171,6 @@ def train_classifier_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """Fit on four fifths of the topic vectors and predict the held-out fifth,
     chosen by a seeded draw on vec_id. A held-out row without a whole vector
     gets the most common label of the rows fitted on."""
-    from corpuslabel.operators import sampling, training
     rows = read_table(spark, base, "topic_vectors")
     ranked = sampling.seeded_rank(rows, "vec_id", sampling.DEFAULT_SEED, "holdout")
     fifth = F.floor(rows.agg(F.count(F.lit(1))).scalar() / 5)

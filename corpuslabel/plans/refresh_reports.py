@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslabel.functions.labels import FLAG_COLUMNS
-from corpuslabel.operators import checks, corpus, incremental
+from corpuslabel.functions.labels import FLAG_COLUMNS, FLAGS
+from corpuslabel.operators import checks, corpus, incremental, stats
 from corpuslabel.plans import refresh
 from corpuslabel.session import fresh_dir, materialize
 from corpuslabel.sources.descriptions import list_column_descriptions
@@ -223,6 +223,28 @@ def _counts(parts) -> DataFrame:
     return out
 
 
+def prediction_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Change feed of a primary refresh: rows added, changed or removed since
+    the last run. Deleting its ids from the old table and inserting its added and
+    changed rows gives the new one."""
+    return incremental.table_changes(
+        Inputs(spark, base).paper_state.select(*PRIMARY_COLUMNS), merge_primary(spark, base), "merged_id")
+
+
+def topic_trends(spark: SparkSession, base: str) -> DataFrame:
+    """Publications per year and topic over both corpora. A source record linked
+    to a published paper counts as that paper."""
+    t = Inputs(spark, base)
+    primary = _run_primary(spark, base, state=t.paper_state)
+    secondary = _run_secondary(spark, base, primary.published, t.work_state, bootstrap=False,
+                               primary_eligible=primary.eligible).published
+    same = t.source_links.filter(F.col("dataset") == "openalex").join(
+        primary.published.select("merged_id"), "merged_id", "left_semi").select("orig_id")
+    rest = secondary.join(same, "orig_id", "left_anti")
+    return stats.yearly_shares(
+        primary.published.select("year", *FLAGS).unionByName(rest.select("year", *FLAGS)), FLAGS)
+
+
 def document_prediction_columns(spark: SparkSession, base: str) -> DataFrame:
     """Column descriptions of the published primary predictions, read back
     from the stored table's schema."""

@@ -46,3 +46,11 @@ def materialize(df: DataFrame) -> DataFrame:
     (cleaned text): the text is cleaned once and lineage is cut there."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def sized(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back. Spark
+    then knows its size and broadcasts it in joins only below its own limit."""
+    path = fresh_dir(df.sparkSession, "sized")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

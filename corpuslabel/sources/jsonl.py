@@ -25,10 +25,15 @@ PENDING_SCHEMA = "id STRING, year BIGINT, text STRING"
 
 def read_jsonl(spark: SparkSession, path: str, schema, fail_fast: bool = True) -> DataFrame:
     """Read a folder or glob of JSON lines with a declared schema. Blank
-    lines are skipped; a malformed line fails the job unless ``fail_fast``
-    is off (then it yields NULL fields)."""
-    mode = "FAILFAST" if fail_fast else "PERMISSIVE"
-    return spark.read.schema(schema).option("mode", mode).json(path)
+    lines are skipped; a malformed line, such as one with two objects, fails
+    the job unless ``fail_fast`` is off (then it yields NULL fields)."""
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    rows = parse_lines(spark.read.text(path).select(F.col("value").alias("_line")), "_line", schema)
+    if fail_fast:
+        wrong = F.raise_error(F.concat(F.lit("malformed JSON line: "), F.substring("_line", 1, 200)))
+        rows = rows.filter(F.when(F.col("malformed"), wrong.cast("boolean")).otherwise(True))
+    return rows.select(*[F.when(~F.col("malformed"), F.col(f.name)).alias(f.name) for f in schema.fields])
 
 
 def write_jsonl(df: DataFrame, path: str) -> None:

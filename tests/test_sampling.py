@@ -83,7 +83,7 @@ def test_cap_rows(spark):
 def test_bucketed_rank_orders_by_key(spark):
     rows = [(f"w{i:03d}", (i * 7) % 13) for i in range(200)]
     df = spark.createDataFrame(rows, "w string, n long")
-    key = F.concat(sampling.descending_key("n"), F.col("w"))
+    key = F.concat(F.lpad((100 - F.col("n")).cast("string"), 20, "0"), F.col("w"))
     ranked = sampling.bucketed_rank(df, key, "w", digits=21)
     got = [r.w for r in ranked.orderBy("rank").collect()]
     assert got == [w for w, _ in sorted(rows, key=lambda r: (-r[1], r[0]))]
