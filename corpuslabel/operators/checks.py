@@ -3,7 +3,7 @@ column; jobs call :func:`require` to stop when a check fails."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslabel.functions.labels import parse_categories
@@ -46,11 +46,13 @@ def check_ids_match(a: DataFrame, a_col: str, b: DataFrame, b_col: str | None =
         F.coalesce(F.sum(F.when(F.col("b_id").isNotNull(), nb)), F.lit(0)).cast("bigint").alias("n_b"),
         F.count("a_id").cast("bigint").alias("n_distinct_a"),
     )
-    return out.withColumn(
-        "passed",
-        (F.col("n_joined") == F.col("n_a")) & (F.col("n_a") == F.col("n_b"))
-        & (F.col("n_b") == F.col("n_distinct_a")),
-    )
+    return out.withColumn("passed", same_ids())
+
+
+def same_ids() -> Column:
+    """Do the counts of an id comparison show equal ids without NULLs or repeats?"""
+    return ((F.col("n_joined") == F.col("n_a")) & (F.col("n_a") == F.col("n_b"))
+            & (F.col("n_b") == F.col("n_distinct_a")))
 
 
 def check_delta_size(pending: DataFrame, state: DataFrame) -> DataFrame:

@@ -132,7 +132,8 @@ def eligible_secondary_projected(
     projected: DataFrame, languages: DataFrame, min_year: int = MIN_YEAR, english: str = ENGLISH,
 ) -> DataFrame:
     """:func:`eligible_secondary` over works already projected to
-    (id, title, abstract, year)."""
+    (id, title, abstract, year). Stored text keys are passed on."""
+    keys = [c for c in ("title_key", "abstract_key") if c in projected.columns]
     langs = languages.select("id", "title_lang", "abstract_lang")
     t, a = F.col("title"), F.col("abstract")
     tl, al = F.col("title_lang"), F.col("abstract_lang")
@@ -143,7 +144,7 @@ def eligible_secondary_projected(
         .select(
             F.col("id").alias("orig_id"), "title", "abstract",
             clean_text_serve(compose_by_language(t, a, tl, al, english)).alias("text"),
-            "year",
+            "year", *keys,
         )
         .distinct()
     )

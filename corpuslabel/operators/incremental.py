@@ -138,21 +138,21 @@ def transfer_predictions(
         F.col("title_key").alias("p_title_key"), F.col("abstract_key").alias("p_abstract_key"),
     )
     link = links.filter(F.col("dataset") == dataset).select("merged_id", "orig_id")
-    works = projected_works.select(F.col("id").alias("orig_id"), "title", "abstract", "year")
+    stored = [c for c in ("title_key", "abstract_key") if c in projected_works.columns]
+    works = projected_works.select(F.col("id").alias("orig_id"), "title", "abstract", "year", *stored)
     langs = languages.select(F.col("id").alias("orig_id"), "title_lang", "abstract_lang")
     tl, al = F.col("title_lang"), F.col("abstract_lang")
-    # Work-side keys are computed after the joins, only for linked works.
-    candidates = (
+    # Without stored keys, those of the works are computed after the joins,
+    # only for linked works.
+    candidates = with_keys(
         preds.join(prim, "merged_id", "inner")
         .join(link, "merged_id", "inner")
         .join(works, "orig_id", "inner")
-        .join(langs, "orig_id", "left")
-        .withColumn("w_title_key", text_key("title"))
-        .withColumn("w_abstract_key", text_key("abstract"))
+        .join(langs, "orig_id", "left"), "title", "abstract"
     )
-    title_ok = (F.col("w_title_key") == F.col("p_title_key")) | (
+    title_ok = (F.col("title_key") == F.col("p_title_key")) | (
         F.col("p_title_null") & tl.isNotNull() & (tl != ENGLISH))
-    abstract_ok = (F.col("w_abstract_key") == F.col("p_abstract_key")) | (
+    abstract_ok = (F.col("abstract_key") == F.col("p_abstract_key")) | (
         F.col("p_abstract_null") & al.isNotNull() & (al != ENGLISH))
     return (
         candidates.filter(title_ok & abstract_ok)

@@ -46,14 +46,21 @@ def logits_scorer(logits: DataFrame):
 def check_model_outputs(scored: DataFrame, pending: DataFrame, models=MODELS) -> DataFrame:
     """Per model, do its scores cover exactly the pending ids, with no NULL
     or repeat? One row per model with the id-match counts."""
-    per_model = scored.select(
-        "id",
-        F.explode(F.array(*[
-            F.when(F.col(f"{m}_prediction").isNotNull(), F.lit(m)) for m in models
-        ])).alias("model"),
-    ).filter(F.col("model").isNotNull())
-    expected = pending.select("id", F.explode(F.array(*[F.lit(m) for m in models])).alias("model"))
-    return checks.check_ids_match(per_model, "id", expected, "id", by=["model"])
+    counts = scored.groupBy("id").agg(*[F.count(f"{m}_prediction").alias(m) for m in models])
+    expected = pending.groupBy("id").agg(F.count(F.lit(1)).alias("n_b")).withColumnRenamed("id", "b_id")
+    known = F.coalesce("id", "b_id").isNotNull()
+    n_b = F.coalesce("n_b", F.lit(0))
+
+    def totals(model):
+        n_a = F.coalesce(F.col(model), F.lit(0))
+        joined = F.when((n_a > 0) & (n_b > 0), n_a * n_b).otherwise(n_a + n_b)
+        return F.struct(F.lit(model).alias("model"), F.sum(joined).alias("n_joined"),
+                        F.sum(F.when(known, n_a)).alias("n_a"), F.sum(F.when(known, n_b)).alias("n_b"),
+                        F.count_if(known & (n_a > 0)).alias("n_distinct_a"))
+
+    joined = counts.join(expected, F.col("id") == F.col("b_id"), "full")
+    per_model = joined.agg(F.array(*[totals(m) for m in models]).alias("m")).select(F.inline("m")).fillna(0)
+    return per_model.withColumn("passed", checks.same_ids())
 
 
 @dataclass
@@ -165,9 +172,9 @@ def refresh_secondary(
     projected = corpus.project_works(works)
     if pre_clean is not None:
         projected = pre_clean(projected)
-    projected = store.write("projected_works", projected)
-    eligible = store.write("eligible_inputs", incremental.with_keys(
-        corpus.eligible_secondary_projected(projected, languages, min_year), "title", "abstract"))
+    # Each field is cleaned once; eligible rows and transfers reuse its key.
+    projected = store.write("projected_works", incremental.with_keys(projected, "title", "abstract"))
+    eligible = store.write("eligible_inputs", corpus.eligible_secondary_projected(projected, languages, min_year))
     state = store.write("state_keys", incremental.with_keys(state, "title", "abstract"))
     if primary_eligible is None:
         primary_eligible = corpus.eligible_primary(primary_papers, min_year)

@@ -5,8 +5,7 @@ replaces. So every write goes to a new version folder (``v-<ns>-<id>``)
 that is renamed into place once complete; readers take the newest complete
 version. Older versions are left for the operator to expire.
 
-Dated snapshots (``<name>_YYYYMMDD``) are plain folders, replaced by a
-rerun on the same day.
+Dated snapshots (``<name>_YYYYMMDD``) are tables of the same kind.
 """
 
 from __future__ import annotations
@@ -95,7 +94,8 @@ class TableStore:
         return self.spark.read.parquet(final)
 
     def snapshot(self, name: str, df: DataFrame, run_date: dt.date) -> str:
-        """Write a dated copy ``<name>_YYYYMMDD``; a same-day rerun replaces it."""
-        path = f"{self.root}/{name}_{run_date:%Y%m%d}"
-        df.write.mode("overwrite").parquet(path)
-        return path
+        """Write a dated copy, the table ``<name>_YYYYMMDD``, and return its
+        path. A same-day rerun adds a version, so a stop midway keeps the old one."""
+        dated = f"{name}_{run_date:%Y%m%d}"
+        self.write(dated, df)
+        return self.current_path(dated)
