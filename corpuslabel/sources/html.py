@@ -2,35 +2,67 @@
 
 Each page repeats a block ``<div class="columns divided">`` holding a
 heading ``<h4>CODE <span>(Name)</span></h4>`` and a second column of
-description paragraphs. Pages are split into blocks with ``posexplode`` and
-each field is cut out with native regular expressions.
+description paragraphs. Spark splits the pages into blocks; the standard HTML
+parser reads each block, so every character reference is decoded and a column
+ends at its own closing tag.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from html.parser import HTMLParser
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BLOCK_START = '<div class="columns divided">'
+FIELDS = T.StructType([T.StructField(name, T.StringType()) for name in ("code", "name", "description")])
+
 
-# Named character references decoded in text, with their characters;
-# ``&amp;`` is decoded last so that an escaped reference stays literal.
-ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
-            ("&apos;", "'"), ("&nbsp;", " "), ("&amp;", "&"))
+class CategoryBlock(HTMLParser):
+    """The heading's own text, its span's text and the second column's text."""
 
+    def __init__(self, block: str):
+        super().__init__(convert_charrefs=True)
+        self.code = self.name = self.description = ""
+        self.heading = None  # the field that heading text belongs to
+        self.depth = 0  # open div elements, counted from the second column
+        self.column_read = False
+        self.feed(block)
+        self.close()
 
-def decode_entities(col: Column) -> Column:
-    for ref, ch in ENTITIES:
-        col = F.replace(col, F.lit(ref), F.lit(ch))
-    return col
+    def handle_starttag(self, tag, attrs):
+        if tag == "h4" and not self.code:
+            self.heading = "code"
+        elif tag == "span" and self.heading:
+            self.heading = "name"
+        elif tag == "div" and self.depth:
+            self.depth += 1
+        elif tag == "div" and not self.column_read and dict(attrs).get("class") == "column":
+            self.depth, self.column_read = 1, True
 
+    def handle_endtag(self, tag):
+        if tag == "h4" or (tag == "span" and self.heading == "name"):
+            self.heading = None
+        elif tag == "div" and self.depth:
+            self.depth -= 1
 
-def strip_tags(col: Column) -> Column:
-    return F.regexp_replace(col, r"<[^>]*>", "")
+    def handle_data(self, data):
+        if self.heading:
+            setattr(self, self.heading, getattr(self, self.heading) + data)
+        if self.depth:
+            self.description += data
 
 
-def _strip_parens(col: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(col, r"^\(", ""), r"\)$", "")
+@F.pandas_udf(FIELDS)
+def block_fields(blocks: pd.Series) -> pd.DataFrame:
+    parsed = [CategoryBlock(block) for block in blocks]
+    return pd.DataFrame({
+        "code": [p.code.strip() for p in parsed],
+        "name": [p.name.strip().removeprefix("(").removesuffix(")") for p in parsed],
+        "description": [p.description for p in parsed],
+    })
 
 
 def extract_category_records(pages: DataFrame, page_col: str = "page_id",
@@ -40,14 +72,5 @@ def extract_category_records(pages: DataFrame, page_col: str = "page_id",
     blocks = pages.select(
         page_col, F.posexplode(F.split(F.col(html_col), BLOCK_START)).alias("pos", "block")
     ).filter(F.col("pos") > 0)
-    block = F.col("block")
-    heading = F.regexp_extract(block, r"(?s)<h4>(.*?)</h4>", 1)
-    code = F.trim(decode_entities(strip_tags(F.regexp_extract(heading, r"(?s)^(.*?)(?:<span|$)", 1))))
-    name = _strip_parens(F.trim(decode_entities(strip_tags(
-        F.regexp_extract(heading, r"(?s)<span[^>]*>(.*?)</span>", 1)))))
-    second = F.regexp_extract(block, r'(?s)<div class="column">(.*?)</div>', 1)
-    return blocks.select(
-        page_col, (F.col("pos") - 1).cast("int").alias("position"),
-        code.alias("code"), name.alias("name"),
-        decode_entities(strip_tags(second)).alias("description"),
-    )
+    return blocks.select(page_col, (F.col("pos") - 1).cast("int").alias("position"),
+                         block_fields("block").alias("fields")).select(page_col, "position", "fields.*")

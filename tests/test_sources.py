@@ -57,3 +57,12 @@ def test_extract_category_records_and_csv(spark):
     delimited.write_delimited(df, out)
     back = delimited.read_delimited(spark, out, "code string, name string, description string")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_category_text_with_nested_elements_and_any_reference(spark):
+    block = ('<div class="columns divided"><div class="column is-one-fifth"><h4>x.Y <span>(A &eacute; (B))</span></h4></div>'
+             '<div class="column"><p>1 &lt; 2 &#233;&#x3b1;</p><div>in<div>ner</div></div> &amp;lt; end</div></div><p>after</p>')
+    pages = spark.createDataFrame([(1, "<p>no block</p>"), (2, "head" + block + block), (3, None)], "page_id long, html string")
+    rows = html.extract_category_records(pages).collect()
+    assert [(r.page_id, r.position) for r in rows] == [(2, 0), (2, 1)]
+    assert {(r.code, r["name"], r.description) for r in rows} == {("x.Y", "A é (B)", "1 < 2 éαinner &lt; end")}
