@@ -79,8 +79,11 @@ def build_training_set(spark: SparkSession, preprints: DataFrame, out: str,
                        quality, spark.read.parquet(f"{out}/quarantine"), prepared)
 
 
-def multilabel_variant(splits: DataFrame, mapping=None) -> DataFrame:
-    """Every example with all its topic label names (ordered, repeats kept)."""
+def multilabel_variant(splits: DataFrame, mapping=None, sample_pct=None) -> DataFrame:
+    """Every example, or a percentage of each split, with all its topic label
+    names (ordered, repeats kept)."""
+    if sample_pct is not None:
+        splits = sampling.subsample_fraction(splits, sample_pct)
     mapping = MULTI_LABEL_MAP if mapping is None else mapping
     return splits.select("split", "id", "text", mapped_labels("categories", mapping).alias("labels"))
 

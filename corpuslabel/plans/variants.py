@@ -77,6 +77,8 @@ def build_variants(spark: SparkSession, splits: DataFrame, specs: list[VariantSp
     A variant that cannot be balanced fails alone and has no rows. So does one
     to balance whose train split lacks a label; without ``need_both_labels`` its
     train split is empty and the others stay. One that breaks its sizes or class share raises :class:`CheckFailed`."""
+    if any(s.negatives_pct for s in specs) and (works is None or frame is None):
+        raise ValueError("variants with weak negatives need works and their sampling frame")
     base = sampling.group_sizes(splits, "split")
     split, hashed = F.col("split"), sampling.seeded_hash("id", seed, "undersample")
     in_train = split == "train"

@@ -6,29 +6,33 @@ from pyspark.sql import functions as F
 
 from corpuslabel.operators import corpus
 from corpuslabel.operators.training import batch_function_scorer
-from corpuslabel.plans import datasets, refresh
+from corpuslabel.plans import datasets, refresh, variants
 from corpuslabel.session import fresh_dir
 from corpuslabel.sources import jsonl
 
 
 def test_variant_catalogue():
-    specs = datasets.variant_specs()
-    assert len(specs) == 56
+    specs = {s.name: s for s in variants.catalogue()}
+    assert len(specs) == 55
     spec = specs["AI Undersample 4-to-1 with 10-pct Subsample"]
-    assert (spec.task, spec.sample_pct, spec.undersample_ratio) == ("ai", 10, 4)
-    assert specs["Cyber with 10-pct Weak Negatives"].weak_neg_pct == 10
-    assert specs["Multilabel with 1-pct Subsample"].multilabel
+    assert (spec.topic, spec.sample_pct, spec.ratio) == ("ai", 10, 4)
+    assert specs["Cyber with 10-pct Weak Negatives"].negatives_pct == 10
 
 
 def test_named_variant_builds(spark):
     rows = [(f"p{i:04d}", "text", ["cs.LG"] if i % 5 == 0 else ["math.AG"], "train") for i in range(500)]
     rows += [(f"v{i:04d}", "text", ["cs.CV"], "validation") for i in range(50)]
     splits = spark.createDataFrame(rows, "id string, text string, categories array<string>, split string")
-    out = datasets.build_named_variant(splits, "AI Undersample 2-to-1")
+    specs = {s.name: s for s in variants.catalogue()}
+    built = variants.build_variants(spark, splits, [specs["AI Undersample 2-to-1"]], fresh_dir(spark, "test-named"))
+    out = built.load("AI Undersample 2-to-1")
     counts = {(r.split, r.label): r["count"] for r in out.groupBy("split", "label").count().collect()}
     assert counts == {("train", 1): 100, ("train", 0): 200, ("validation", 1): 50}
     with pytest.raises(ValueError):
-        datasets.build_named_variant(splits, "AI with 10-pct Weak Negatives")
+        variants.build_variants(spark, splits, [specs["AI with 10-pct Weak Negatives"]], fresh_dir(spark, "test-named"))
+    few = datasets.multilabel_variant(splits, sample_pct=1)
+    assert {(r.split, tuple(r.labels)) for r in few.filter("split = 'validation'").collect()} <= {("validation", ("CV",))}
+    assert few.count() == 5  # 1% of 500, and 0.5 rounded to even
 
 
 def test_encode_labels_keeps_unlabelled(spark):
