@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from corpuslabel.functions.columns import as_column
 from corpuslabel.functions.labels import parse_categories
 from corpuslabel.functions.text import SPACE_U, clean_text_serve, clean_text_train
+from corpuslabel.session import sized
 
 MIN_YEAR = 2010
 ENGLISH = "en"
@@ -155,20 +156,36 @@ def eligible_secondary_projected(
 # ---------------------------------------------------------------------------
 
 
-def dedupe_by_id(df: DataFrame, id_col: str = "id") -> DataFrame:
-    """Keep one row per id, choosing the most recently updated.
+def repeated_ids(df: DataFrame, id_col: str = "id") -> DataFrame:
+    """Ids that more than one row has, NULL included, stored as ``repeated``."""
+    return sized(df.groupBy(F.col(id_col).alias("repeated")).count().filter("count > 1").select("repeated"))
 
-    Implemented as a max over a struct, which Spark aggregates partially
-    before the shuffle, so an id repeated many times does not end up whole
-    in one task."""
-    order_cols = ["updated", "title"] + [c for c in df.columns if c not in (id_col, "updated", "title")]
-    packed = F.struct(*[F.col(c) for c in order_cols])
-    return (
-        df.groupBy(id_col)
-        .agg(F.max(packed).alias("_best"))
-        .select(id_col, *[F.col(f"_best.{c}").alias(c) for c in order_cols])
-        .select(*df.columns)
-    )
+
+def with_ids(df: DataFrame, ids: DataFrame, how: str, id_col: str = "id") -> DataFrame:
+    """Rows whose id is (``left_semi``) or is not (``left_anti``) among the repeated ``ids``."""
+    return df.join(ids, F.col(id_col).eqNullSafe(F.col("repeated")), how)
+
+
+def latest_rows(df: DataFrame, id_col: str = "id") -> DataFrame:
+    """One row per id: the latest updated, then the greatest title, then the
+    greatest of the other columns; NULL is lowest.
+
+    A max over a struct is aggregated partially before the shuffle, so an id
+    repeated many times does not end up whole in one task."""
+    order = ["updated", "title"] + [c for c in df.columns if c not in (id_col, "updated", "title")]
+    best = df.groupBy(id_col).agg(F.max(F.struct(*order)).alias("_best"))
+    return best.select(*[F.col(c if c == id_col else f"_best.{c}").alias(c) for c in df.columns])
+
+
+def dedupe_by_id(df: DataFrame, id_col: str = "id", repeated: DataFrame | None = None) -> DataFrame:
+    """Keep one row per id, as :func:`latest_rows` chooses it.
+
+    Only rows of repeated ids are compared and shuffled; the others pass as
+    they are. ``repeated`` may hold the repeated ids, or more than those."""
+    if repeated is None:
+        repeated = repeated_ids(df, id_col)
+    return with_ids(df, repeated, "left_anti", id_col).unionByName(
+        latest_rows(with_ids(df, repeated, "left_semi", id_col), id_col))
 
 
 def presence_ok(df: DataFrame) -> Column:
@@ -184,25 +201,15 @@ def prepare_corpus(preprints: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
     and categories, the latest row per id, from ``min_year`` on, with
     training-cleaned title, abstract and joined text; empty text dropped.
 
-    Text is cleaned in the scan stage, before the de-duplicating shuffle,
-    so the expensive work runs with the input's full parallelism; the raw
-    title is kept only as the tie-break of the de-duplication."""
+    Only the rows that stay are cleaned, most of them where they are scanned."""
     usable = preprints.filter(presence_ok(preprints))
-    cleaned = usable.select(
-        "id", "created", "updated", F.col("title").alias("raw_title"),
-        clean_text_train("title").alias("title"),
-        clean_text_train("abstract").alias("abstract"),
-        parse_categories("categories").alias("categories"),
-        clean_text_train(F.concat(F.col("title"), F.lit(SEPARATOR), F.col("abstract"))).alias("text"),
-        F.col("abstract").alias("raw_abstract"), F.col("categories").alias("raw_categories"),
-    )
-    order = ["updated", "raw_title", "created", "raw_abstract", "raw_categories"]
-    payload = ["title", "abstract", "categories", "text"]
-    latest = cleaned.groupBy("id").agg(F.max(F.struct(*order, *payload)).alias("_best")).select(
-        "id", *[F.col(f"_best.{c}").alias(c) for c in order + payload])
     year = F.year("created").cast("bigint")
-    return latest.filter((year >= min_year) & (F.col("text") != "")).select(
-        "id", "created", "updated", "title", "abstract", "categories", "text", year.alias("year"))
+    latest = dedupe_by_id(usable, repeated=repeated_ids(preprints)).filter(year >= min_year)
+    return latest.select(
+        "id", "created", "updated", clean_text_train("title").alias("title"),
+        clean_text_train("abstract").alias("abstract"), parse_categories("categories").alias("categories"),
+        clean_text_train(F.concat("title", F.lit(SEPARATOR), "abstract")).alias("text"),
+        year.alias("year")).filter(F.col("text") != "")
 
 
 def value_counts(df: DataFrame, column: str, count_col: str = "n", share_col: str = "share") -> DataFrame:

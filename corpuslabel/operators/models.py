@@ -15,6 +15,7 @@ from corpuslabel.functions.labels import (
     parse_categories,
 )
 from corpuslabel.operators.corpus import dedupe_by_id
+from corpuslabel.session import sized
 
 # Label names as saved with the trained models: class index to name.
 SAVED_LABEL_NAMES = {0: "0", 1: "1"}
@@ -49,8 +50,9 @@ def topic_labels(preprints: DataFrame) -> DataFrame:
 
 def labelled_logits(checkpoint_logits: DataFrame, preprints: DataFrame) -> DataFrame:
     """Checkpoint logits with the true label of the model's task, taken from
-    one preprint row per id."""
-    labels = topic_labels(dedupe_by_id(preprints)).unpivot(
+    one preprint row per id. Only preprints that have logits are compared."""
+    sample = sized(checkpoint_logits.select("id").distinct())
+    labels = topic_labels(dedupe_by_id(preprints.join(sample, "id", "left_semi"))).unpivot(
         "id", list(TOPIC_CATEGORIES), "model", "label")
     return checkpoint_logits.join(labels, ["id", "model"], "inner")
 

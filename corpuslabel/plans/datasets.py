@@ -21,7 +21,8 @@ from corpuslabel.functions.text import clean_text_train
 from corpuslabel.operators import checks, sampling
 from corpuslabel.session import sized
 from corpuslabel.operators.corpus import (
-    MIN_YEAR, compose_fill, dedupe_by_id, prepare_corpus, presence_ok, value_counts,
+    MIN_YEAR, compose_fill, latest_rows, prepare_corpus, presence_ok, repeated_ids, value_counts,
+    with_ids,
 )
 
 SPLITS = ("train", "validation", "test")
@@ -49,9 +50,8 @@ def quarantined_rows(preprints: DataFrame) -> DataFrame:
     the presence rules, and older repeats of an id."""
     ok = presence_ok(preprints)
     failing = preprints.filter(~ok).withColumn("reason", F.lit("presence"))
-    usable = preprints.filter(ok)
-    latest = dedupe_by_id(usable)
-    older = usable.exceptAll(latest).withColumn("reason", F.lit("older_repeat"))
+    rivals = with_ids(preprints.filter(ok), repeated_ids(preprints), "left_semi")
+    older = rivals.exceptAll(latest_rows(rivals)).withColumn("reason", F.lit("older_repeat"))
     return failing.unionByName(older)
 
 

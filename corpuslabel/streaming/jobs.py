@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from corpuslabel.functions.labels import FLAG_COLUMNS
 from corpuslabel.operators import checks, corpus, incremental
 from corpuslabel.sources import jsonl
-from corpuslabel.session import materialize
+from corpuslabel.session import materialize, sized
 from corpuslabel.sources.store import is_folder, path_exists, subfolders
 
 
@@ -69,9 +69,11 @@ def stream_eligible_primary(papers: DataFrame, out: str, checkpoint: str) -> Non
 
 def stream_pending_inputs(papers: DataFrame, state: DataFrame, out: str, checkpoint: str) -> None:
     """Arriving eligible papers with no unchanged state row (a stream-static
-    anti join against the stored state's text keys)."""
-    eligible = corpus.eligible_primary(papers)
-    write_files(incremental.pending_inputs(eligible, state), out, checkpoint)
+    anti join). The state is cleaned once, before the stream starts; batches
+    read its stored text keys."""
+    keys = sized(incremental.with_keys(state, "title_english", "abstract_english")
+                 .select("merged_id", "title_key", "abstract_key"))
+    write_files(incremental.pending_inputs(corpus.eligible_primary(papers), keys), out, checkpoint)
 
 
 def stream_load_scorer_output(lines: DataFrame, out: str, checkpoint: str) -> None:
@@ -164,16 +166,18 @@ def stream_refresh_primary(spark: SparkSession, papers: DataFrame, initial_state
         batch.persist()
         try:
             arrived = batch.select("merged_id").distinct()
-            # The current state of the arrived ids is stored once; both the
-            # change detection and the carry-forward read it.
-            state = materialize(current_rows(
-                spark, initial_state, out, "merged_id", STATE_COLUMNS, keys=arrived))
-            eligible = corpus.eligible_primary(batch)
+            # The arrived papers and the current state of their ids are cleaned
+            # and stored once, with text keys; all later steps read them.
+            state = materialize(incremental.with_keys(current_rows(
+                spark, initial_state, out, "merged_id", STATE_COLUMNS, keys=arrived),
+                "title_english", "abstract_english"))
+            eligible = materialize(incremental.with_keys(
+                corpus.eligible_primary(batch), "title_english", "abstract_english"))
             pending = incremental.pending_inputs(eligible, state)
             scored = incremental.score_pending(pending, logits)
             new = incremental.assemble_predictions(pending, scored)
             carried = incremental.carry_forward(eligible, state, pending)
-            merged = incremental.merge_primary(new, carried)
+            merged = materialize(incremental.merge_primary(new, carried))
             checks.require(checks.check_ids_match(merged, "merged_id", eligible, "merged_id"),
                            f"micro-batch {batch_id} id check")
             next_state = incremental.build_state(merged, eligible).select(
