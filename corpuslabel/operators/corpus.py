@@ -133,22 +133,27 @@ def eligible_secondary_projected(
     projected: DataFrame, languages: DataFrame, min_year: int = MIN_YEAR, english: str = ENGLISH,
 ) -> DataFrame:
     """:func:`eligible_secondary` over works already projected to
-    (id, title, abstract, year). Stored text keys are passed on."""
+    (id, title, abstract, year). Stored text keys are passed on.
+
+    Only an id with several works or language rows can give repeats, so only
+    the rows of such ids are compared and shuffled with their texts."""
     keys = [c for c in ("title_key", "abstract_key") if c in projected.columns]
     langs = languages.select("id", "title_lang", "abstract_lang")
     t, a = F.col("title"), F.col("abstract")
     tl, al = F.col("title_lang"), F.col("abstract_lang")
-    return (
+    rows = (
         projected.filter(F.col("year") >= min_year)
         .join(langs, "id", "left")
         .filter((t.isNotNull() & (tl == english)) | (a.isNotNull() & (al == english)))
-        .select(
-            F.col("id").alias("orig_id"), "title", "abstract",
-            clean_text_serve(compose_by_language(t, a, tl, al, english)).alias("text"),
-            "year", *keys,
-        )
-        .distinct()
     )
+    repeated = repeated_ids(projected).union(repeated_ids(langs))
+
+    def cleaned(how: str) -> DataFrame:
+        return with_ids(rows, repeated, how).select(
+            F.col("id").alias("orig_id"), "title", "abstract",
+            clean_text_serve(compose_by_language(t, a, tl, al, english)).alias("text"), "year", *keys)
+
+    return cleaned("left_anti").union(cleaned("left_semi").distinct())
 
 
 # ---------------------------------------------------------------------------

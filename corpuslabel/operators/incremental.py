@@ -71,7 +71,8 @@ def decode_wide(scores: DataFrame, id_col: str = "id") -> DataFrame:
 
 def decode_long(logits: DataFrame, models=MODELS) -> DataFrame:
     """One row per id and model: (id, model, prediction, probability)."""
-    long = logits.unpivot("id", list(models), "model", "logits")
+    pairs = F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("logits")) for m in models])
+    long = logits.select("id", F.inline(pairs))
     return long.select(
         "id", "model", logit_prediction("logits").alias("prediction"),
         logit_probability("logits").alias("probability"),
