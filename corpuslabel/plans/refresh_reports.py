@@ -294,14 +294,15 @@ def transfer_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _secondary_parts(t: Inputs, reused: bool = True):
-    """Eligible, transferred and pending secondary rows, stored once when
-    several branches read them."""
+    """Eligible, transferred and pending secondary rows and the previous state
+    with its text keys, stored once when several branches read them."""
     keep = materialize if reused else (lambda df: df)
     eligible = keep(incremental.with_keys(
         corpus.eligible_secondary(t.works, t.work_languages), "title", "abstract"))
     transferred = keep(_transferred(t))
-    pending = keep(incremental.pending_inputs_linked(eligible, t.work_state, transferred))
-    return eligible, transferred, pending
+    state = keep(incremental.with_keys(t.work_state, "title", "abstract"))
+    pending = keep(incremental.pending_inputs_linked(eligible, state, transferred))
+    return eligible, transferred, pending, state
 
 
 def pending_inputs_linked(spark: SparkSession, base: str) -> DataFrame:
@@ -312,21 +313,21 @@ def pending_inputs_linked(spark: SparkSession, base: str) -> DataFrame:
 def merge_secondary(spark: SparkSession, base: str) -> DataFrame:
     """New, transferred and carried secondary predictions united."""
     t = Inputs(spark, base)
-    eligible, transferred, pending = _secondary_parts(t)
+    eligible, transferred, pending, state = _secondary_parts(t)
     scored = incremental.score_pending(pending.select("id").distinct(), t.model_logits)
     return incremental.merge_secondary(
-        scored, pending, corpus.project_works(t.works), transferred, eligible, t.work_state)
+        scored, pending, corpus.project_works(t.works), transferred, eligible, state)
 
 
 def refresh_secondary_counts(spark: SparkSession, base: str) -> DataFrame:
     """What a secondary refresh did, one row per measure."""
     t = Inputs(spark, base)
-    eligible, transferred, pending = _secondary_parts(t)
+    eligible, transferred, pending, state = _secondary_parts(t)
     scored = incremental.score_pending(pending.select("id").distinct(), t.model_logits)
     published = incremental.merge_secondary(
-        scored, pending, corpus.project_works(t.works), transferred, eligible, t.work_state)
+        scored, pending, corpus.project_works(t.works), transferred, eligible, state)
     moved = transferred.join(eligible.select("orig_id").distinct(), "orig_id", "left_semi")
-    carried = incremental.carried_secondary(eligible, t.work_state, pending, transferred).distinct()
+    carried = incremental.carried_secondary(eligible, state, pending, transferred).distinct()
     dropped = t.work_state.select("orig_id").join(published.select("orig_id"), "orig_id", "left_anti")
     return _counts([
         ("eligible", eligible), ("pending", pending), ("transferred", moved),
@@ -372,10 +373,10 @@ def check_ids_match(spark: SparkSession, base: str) -> DataFrame:
     carried = incremental.carry_forward(eligible, t.paper_state, pending)
     merged = incremental.merge_primary(_new_primary(t, pending), carried)
     primary = checks.check_ids_match(merged, "merged_id", eligible, "merged_id")
-    s_eligible, transferred, s_pending = _secondary_parts(t)
+    s_eligible, transferred, s_pending, s_state = _secondary_parts(t)
     scored = incremental.score_pending(s_pending.select("id").distinct(), t.model_logits)
     s_merged = incremental.merge_secondary(
-        scored, s_pending, corpus.project_works(t.works), transferred, s_eligible, t.work_state)
+        scored, s_pending, corpus.project_works(t.works), transferred, s_eligible, s_state)
     secondary = checks.check_ids_match(s_merged, "orig_id", s_eligible, "orig_id")
     cols = ["pair", "n_joined", "n_a", "n_b", "n_distinct_a", "passed"]
     return primary.withColumn("pair", F.lit("primary")).select(*cols).unionByName(
