@@ -75,6 +75,23 @@ def best_fit_decreasing(sizes: list[int], capacity: int) -> list[int]:
 
 
 def pack_into(sizes: list[int], shards: int) -> list[int]:
+    """Pack into at most ``shards`` shards of near-equal size.
+
+    An item larger than the mean of the shards still free has a shard of its own, so its
+    size does not set the capacity of the others. These get the smallest capacity found."""
+    order = sorted(range(len(sizes)), key=lambda i: -sizes[i])
+    alone, rest = 0, sum(sizes)
+    while alone < len(order) and sizes[order[alone]] * (shards - alone) > rest:
+        rest -= sizes[order[alone]]
+        alone += 1
+    others = sorted(order[alone:])
+    shard_of = dict(zip(order[:alone], range(alone)))
+    packed = _pack_evenly([sizes[i] for i in others], shards - alone)
+    shard_of |= {i: alone + shard for i, shard in zip(others, packed)}
+    return [shard_of[i] for i in range(len(sizes))]
+
+
+def _pack_evenly(sizes: list[int], shards: int) -> list[int]:
     """The packing into at most ``shards`` shards with the smallest capacity found."""
     low = max([ceil(sum(sizes) / shards), *sizes, 1])
     step, best = max(1, low // 4096), None

@@ -110,6 +110,17 @@ def test_shards_are_even_whole_and_gapless(docs):
     assert max(Counter(r.shard for r in sharding.shard_documents(docs, capacity=10**9).collect())) == 0
 
 
+def test_a_large_group_leaves_the_other_shards_even(spark):
+    texts = ["copy" * 25] * 1000 + [f"{i:0100d}" for i in range(2000)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sizes = Counter()
+    for r in sharding.shard_documents(table, shards=8).collect():
+        sizes[r.shard] += r.size
+    *others, copies = sorted(sizes.values())
+    assert len(others) == 7 and copies == 1000 * 108
+    assert others[-1] - others[0] < 0.05 * others[-1]
+
+
 def test_best_fit_takes_the_tightest_shard():
     assert sharding.best_fit_decreasing([6, 5, 4, 3, 2], 10) == [0, 1, 0, 1, 1]
     draw = np.random.default_rng(2)
