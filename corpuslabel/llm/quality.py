@@ -2,8 +2,9 @@
 
 Each rule compares one measure of a text with a cutoff. A cutoff may be used in a stratum
 (a language, say) only if labelled clean documents prove, by an exact binomial bound, that
-it rejects few of them. The error allowed is shared by all rules and strata, so all
-guarantees hold at once. Without enough labels a rule stays off.
+it rejects few of them, alone or together with the other rules. The error allowed is shared
+by all these tests and strata, so all guarantees hold at once. Without enough labels a rule
+stays off.
 """
 
 from __future__ import annotations
@@ -80,38 +81,65 @@ def _value(rule: str, measured: str) -> Column:
     return F.col(f"{measured}.{top}") / F.nullif(F.col(f"{measured}.{below}"), F.lit(0))
 
 
+def choose_cuts(counts: Counter, false_rejection: float, error: float) -> list[int]:
+    """How many cutoffs of each rule, from the loosest on, one stratum may use; 0 is off.
+
+    ``counts`` has the documents by ``(clean, first)``, where ``first`` holds for each rule
+    the number of looser cutoffs that a document passes. One sequence of tests tightens all
+    rules in turn and bounds what they reject together. It skips cutoffs that catch no more
+    unclean documents, which leaves the test exact, as clean ones have no say in it. One
+    sequence for each rule bounds its own part, in case another rule ends the first sequence
+    early. Each sequence stops at its first failure and has an equal part of ``error``."""
+    sizes = [len(cuts) for _, cuts in RULES.values()]
+    rules = range(len(sizes))
+    n, part = sum(c for (clean, _), c in counts.items() if clean), error / (len(sizes) + 1)
+
+    def rejected(clean: bool, used: list[int]) -> int:
+        return sum(c for (good, first), c in counts.items() if good == clean and any(map(int.__lt__, first, used)))
+
+    def gain(used: list[int]) -> int:
+        return rejected(False, used) - rejected(True, used)
+
+    def only(rule: int, cuts: int) -> list[int]:
+        return [cuts * (r == rule) for r in rules]
+
+    together, apart = [0 for _ in rules], [0 for _ in rules]
+    for _, rule, cuts in sorted((k / sizes[r], r, k) for r in rules for k in range(1, sizes[r] + 1)):
+        if rejected(False, only(rule, cuts)) > rejected(False, only(rule, cuts - 1)):
+            tighter = [cuts if r == rule else together[r] for r in rules]
+            if chance_of_at_most(rejected(True, tighter), n, false_rejection) > part:
+                break
+            together = tighter
+    for rule in rules:
+        while apart[rule] < sizes[rule] and chance_of_at_most(
+                rejected(True, only(rule, apart[rule] + 1)), n, false_rejection / len(sizes)) <= part:
+            apart[rule] += 1
+    # Looser cutoffs than those that passed reject no more, so each rule may take its best.
+    return max(([max(range(most + 1), key=lambda k: gain(only(r, k))) for r, most in enumerate(passed)]
+                for passed in (together, apart)), key=gain)
+
+
 def choose_thresholds(labelled: DataFrame, measured: str, stratum: str, clean: str, false_rejection: float = 0.05,
                       error: float = 0.05) -> dict[str, dict[str, float]]:
     """Cutoffs by stratum and rule.
 
     In each stratum, at most ``false_rejection`` of clean documents are rejected by all
-    rules together; the chance that this fails in any stratum is at most ``error``. A rule
-    tests its cutoffs from the loosest on and stops at the first that fails, which needs no
-    further correction. Of the cutoffs that pass, the one that rejects the most unclean
-    documents beyond the clean ones is taken; a rule that gains nothing stays off.
+    rules together; the chance that this fails in any stratum is at most ``error``. Of the
+    cutoffs that pass, a rule takes the one that rejects the most unclean documents beyond
+    the clean ones; a rule that gains nothing stays off.
 
     ``labelled`` has the struct ``measured``, the string ``stratum`` and the boolean
-    ``clean``. What reaches the driver are counts by stratum, rule and cutoff."""
-    passed = F.array(*(F.struct(F.lit(rule).alias("rule"), F.aggregate(
+    ``clean``. What reaches the driver are counts by stratum and combination of cutoffs."""
+    first = F.array(*(F.aggregate(
         F.array(*(F.coalesce(_value(rule, measured) > cut, F.lit(False)).cast("int") for cut in cuts)),
-        F.lit(0), lambda a, b: a + b).alias("level")) for rule, (_, cuts) in RULES.items()))
-    counts = (labelled.select(F.col(stratum).alias("stratum"), F.col(clean).alias("clean"), F.explode(passed).alias("x"))
-              .groupBy("stratum", "clean", "x.rule", "x.level").count().collect())
+        F.lit(len(cuts)), lambda a, b: a - b) for rule, (_, cuts) in RULES.items()))
     found: dict = defaultdict(Counter)
-    for row in counts:
-        found[row["stratum"], row["rule"]][row["clean"], row["level"]] = row["count"]
-    chosen: dict = defaultdict(dict)
-    for (stratum_, rule), levels in sorted(found.items()):
-        n = sum(c for (good, _), c in levels.items() if good)
-        best = 0
-        for at, cut in enumerate(RULES[rule][1], 1):
-            lost, caught = (sum(c for (good, level), c in levels.items() if good == which and level > len(RULES[rule][1]) - at)
-                            for which in (True, False))
-            if chance_of_at_most(lost, n, false_rejection / len(RULES)) > error / len(found):
-                break
-            if caught - lost > best:
-                best, chosen[stratum_][rule] = caught - lost, float(cut)
-    return dict(chosen)
+    for row in (labelled.select(F.col(stratum).alias("stratum"), F.col(clean).alias("clean"), first.alias("first"))
+                .groupBy("stratum", "clean", "first").count().collect()):
+        found[row["stratum"]][row["clean"], tuple(row["first"])] = row["count"]
+    chosen = {name: choose_cuts(counts, false_rejection, error / len(found)) for name, counts in sorted(found.items())}
+    return {name: {rule: float(RULES[rule][1][k - 1]) for rule, k in zip(RULES, used) if k}
+            for name, used in chosen.items()}
 
 
 def judge(docs: DataFrame, thresholds: dict[str, dict[str, float]], measured: str, stratum: str) -> Column:

@@ -169,6 +169,15 @@ def test_quality_measures_and_certified_cutoffs(spark, docs):
     assert odd.columns == [*docs.columns, "_verdict"] and odd.count() == docs.count()
 
 
+def test_quality_rules_turn_on_with_few_labels_in_each_language():
+    clean, symbols, lines = (12, 8, 6, 7), (2, 8, 6, 7), (12, 8, 0, 7)
+    choose = lambda counts: quality.choose_cuts(Counter(counts), 0.05, 0.05 / 4)
+    assert choose({(True, clean): 130, (False, symbols): 20}) == [3, 0, 0, 0]
+    assert choose({(True, clean): 80, (False, symbols): 20}) == [0, 0, 0, 0]
+    # A rule that rejects too many clean documents does not keep the others off.
+    assert choose({(True, clean): 900, (True, lines): 100, (False, (9, 8, 0, 7)): 20}) == [10, 0, 0, 0]
+
+
 def test_languages_of_held_out_and_mixed_texts(spark, docs):
     words = {"aa": "tha the ing tion and of".split(), "bb": "ça que les eau une oui".split()}
     draw = np.random.default_rng(4)
