@@ -8,6 +8,7 @@ so a failed run can be taken up from the last complete one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpuslabel.llm.common import spare_name, stored
 from corpuslabel.llm.jobs import tokenizer_file
@@ -28,9 +29,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a recognisable language, learned from those that state one."""
+    """Documents with a recognisable language, learned from those that state one. If none
+    does, no language can be told from another, and all documents with a letter stay."""
+    model = learn_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = spare_name(docs, "found")
-    labelled = docs.withColumn(found, language_column("text", learn_languages(docs)))
+    labelled = docs.withColumn(found, language_column("text", model))
     clear = (labelled[found]["language"] != "und") & (labelled[found]["score"] >= LEAST_LANGUAGE_SCORE)
     return labelled.where(clear).select(*docs.columns)
 
