@@ -26,6 +26,9 @@ from corpuslabel.llm.pieces import warm
 HASHED = 1 << 16
 #: Words in a chain. A longer text is a row of chains, and each of its words is labelled.
 CHAIN = 64
+#: Features of a word besides its trigrams, and trigrams that count in full. In scripts without
+#: spaces a word can be a whole sentence; its trigrams share the weight of this many.
+OTHERS, TRIGRAMS = 6, 62
 #: Words whose scores a worker remembers; letters of text labelled at once.
 REMEMBERED, LETTERS = 500_000, 1 << 20
 find_words = re.compile(r"[^\W\d_]+").findall
@@ -37,14 +40,22 @@ def features(word: str, lexicon: dict[str, int]) -> list[int]:
     whole = b"<%b>" % data
     return [crc32(data[:2], 1) % HASHED, crc32(data[:4], 2) % HASHED, crc32(data[-1:], 3) % HASHED,
             crc32(data[-2:], 4) % HASHED, crc32(data[-4:], 5) % HASHED, (lexicon.get(word, -1) + 7919) % HASHED,
-            *[crc32(whole[i:i + 3]) % HASHED for i in range(min(len(whole), CHAIN) - 2)]]
+            *[crc32(whole[i:i + 3]) % HASHED for i in range(len(whole) - 2)]]
+
+
+def feature_shares(sizes: np.ndarray) -> np.ndarray:
+    """How much each feature counts, for words with ``sizes`` features one after the other."""
+    shares = np.repeat(np.minimum(1, TRIGRAMS / (sizes - OTHERS)).astype(np.float32), sizes)
+    shares[(np.cumsum(sizes) - sizes)[:, None] + np.arange(OTHERS)] = 1
+    return shares
 
 
 def summed(words: list[str], weights: np.ndarray, lexicon: dict[str, int]) -> np.ndarray:
     """The weights of each word's features added up."""
     names = [features(w, lexicon) for w in words]
-    starts = np.r_[0, np.cumsum([len(x) for x in names])[:-1]].astype(int)
-    return np.add.reduceat(weights[np.fromiter(chain.from_iterable(names), int)], starts)
+    sizes = np.array([len(x) for x in names])
+    own = weights[np.fromiter(chain.from_iterable(names), int)] * feature_shares(sizes)[:, None]
+    return np.add.reduceat(own, np.cumsum(sizes) - sizes)
 
 
 def positive(scores: np.ndarray) -> np.ndarray:
@@ -163,7 +174,7 @@ def fit(windows: list[tuple[str, list[str]]], rounds: int = 40, rate: float = 0.
     words, own = np.unique([w for _, w in flat], return_inverse=True)
     names = [features(w, lexicon) for w in words.tolist()]
     sizes = np.array([len(x) for x in names])
-    ids, starts = np.concatenate(names), np.r_[0, np.cumsum(sizes)[:-1]]
+    ids, starts, counted = np.concatenate(names), np.r_[0, np.cumsum(sizes)[:-1]], feature_shares(sizes)
     truth = np.eye(len(languages))[[label for label, _ in flat]]
     at, real = chains(np.array([len(t) for t in texts]))
     follows = real[1:]
@@ -171,14 +182,14 @@ def fit(windows: list[tuple[str, list[str]]], rounds: int = 40, rate: float = 0.
     values = [np.zeros((HASHED, len(languages))), np.zeros((len(languages),) * 2)]
     means, squares = ([np.zeros_like(v) for v in values] for _ in range(2))
     for step in range(1, rounds + 1):
-        raw = np.add.reduceat(values[0][ids], starts)[own]
+        raw = np.add.reduceat(values[0][ids] * counted[:, None], starts)[own]
         moved = np.zeros_like(values[1])
         shares = forward_backward(positive(raw)[at], real, np.exp(values[1]), moved)
         wrong = np.zeros_like(truth)
         wrong[at[real]] = shares[real]
         wrong -= truth
         by_word = [np.bincount(own, x, len(words)) for x in wrong.T]
-        slopes = [np.stack([np.bincount(ids, np.repeat(x, sizes), HASHED) for x in by_word], 1), moved - seen_moves]
+        slopes = [np.stack([np.bincount(ids, np.repeat(x, sizes) * counted, HASHED) for x in by_word], 1), moved - seen_moves]
         for value, slope, mean, square in zip(values, slopes, means, squares):
             slope = slope / len(flat) + decay * value
             mean += 0.1 * (slope - mean)

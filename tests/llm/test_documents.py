@@ -193,6 +193,13 @@ def test_languages_of_held_out_and_mixed_texts(spark, docs):
     assert docs.withColumn("x", language.language_column("text", model)).where("x.score between 0 and 1").count() == docs.count()
 
 
+def test_the_whole_of_a_long_word_speaks_for_its_language():
+    draw = np.random.default_rng(6)
+    write = lambda letters: "same" * 20 + "".join(draw.choice(list(letters), 200)) + "same"
+    model = language.fit([(lang, [write(lang)]) for _ in range(50) for lang in ("abc", "def")])
+    assert all(model.label([write(lang)])[0][0] == lang for _ in range(20) for lang in ("abc", "def"))
+
+
 def test_forward_backward_matches_all_paths():
     draw = np.random.default_rng(5)
     scores, moves = draw.random((4, 1, 3)) + 0.1, draw.random((3, 3)) + 0.1
