@@ -52,8 +52,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", id_c
     # The null beside the expressions keeps the row of a URL that no rule fits.
     spread = (urls.withColumn("expression", F.explode(F.concat(F.array(F.lit(None).cast("binary")), expressions)))
               .withColumn("start", F.substring("expression", 1, 4)))
-    hits = spread.join(full, (F.col("start") == F.col("short")) & (F.col("expression") == F.col("digest")), "left")
-    order = F.when(F.col("digest").isNotNull(), F.struct(
+    hits = spread.join(full, F.col("start") == F.col("short"), "left")
+    # Compared here and not in a filter, which Spark would turn into a key of the join.
+    order = F.when(F.col("expression") == F.col("digest"), F.struct(
         (F.length("rule_host") + F.length("rule_path")).alias("length"), F.length("rule_host").alias("host_length"),
         (F.col("rule_verdict") == "block").alias("blocks"),
         F.concat("rule_host", "rule_path").alias("rule"), F.col("rule_verdict").alias("verdict")))

@@ -23,6 +23,14 @@ def test_longest_rule_decides(spark):
     assert url_filters.judge_urls(pages, rules.limit(0)).where("verdict = 'allow' and rule is null").count() == len(urls)
 
 
+def test_urls_meet_rules_on_the_short_prefix_alone(spark, capsys):
+    pages = spark.createDataFrame([(1, "http://a.org/")], "page_id long, url string")
+    rules = spark.createDataFrame([("org", "/", "block")], "host string, path string, verdict string")
+    url_filters.judge_urls(pages, rules).explain(mode="formatted")
+    keys = [x for x in capsys.readouterr().out.splitlines() if x.startswith(("Left keys", "Right keys"))]
+    assert len(keys) == 2 and all(x.split()[2] == "[1]:" for x in keys)
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     rows = [(1, "http://www.a.test/x/?b=2&a=1", day(1), "response", 200, {"ETag": "v1", "Type": "html", "Date": "1"}, "d1"),
