@@ -7,13 +7,17 @@ looked up in the folder that the environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslabel.llm.bpe import decode_column, encode_column
 from corpuslabel.llm.language import language_column, learn_languages
+from corpuslabel.llm.manifest import fold, leaf_digest, siblings_digest, witnesses
+from corpuslabel.llm.negatives import hard_negatives
 from corpuslabel.llm.packing import pack_by_length, token_lengths
+from corpuslabel.llm.personal_data import personal_data
 from corpuslabel.llm.quality import quality_verdicts
 from corpuslabel.llm.sharding import shard_documents
 from corpuslabel.llm.simhash import near_duplicates
@@ -93,3 +97,32 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(spark, path).select(
         F.col("id").alias("doc_id"), "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("token_ids").alias("ids_crc32"))
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of other labels that score closely below the best ones of an anchor's own label.
+
+    Every hundredth row is an anchor. Every seventh has the next label, as a mislabelled row would."""
+    number, label = F.col("vec_id"), F.col("label")
+    rows = read_table(spark, folder, "embeddings", ["vec_id", "embedding", "label"])
+    return hard_negatives(rows.withColumn("label", F.when(number % 7 == 0, (label + 1) % 10).otherwise(label)), number % 100 == 0)
+
+
+def document_witnesses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's leaf and witness in the manifest of the table, and whether a copy of it
+    still leads to the root. One copy in three has its capitals lower-cased."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "source", "lang", "n_chars", "text"])
+    fields = [F.col(c) for c in docs.columns]
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    changed = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 0
+    copy = F.when(changed, leaf_digest(*fields[:-1], lower)).otherwise(leaf_digest(*fields))
+    proven = witnesses(docs, "doc_id", "lang", leaf_digest(*fields), copy.alias("copy")).withColumn("folded_root", fold("copy", "steps"))
+    return proven.select("doc_id", "leaf", "subroot", "root", siblings_digest("steps").alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts, a checksum of the spans of the basic kinds, and all spans."""
+    found = read_table(spark, folder, "documents", ["doc_id", "text"]).select("doc_id", personal_data("text").alias("found"))
+    return found.select("doc_id", "found.n_email", "found.n_ip", "found.n_card", "found.n_phone",
+                        F.sha2("found.base", 256).alias("base_sha256"), "found.spans", "found.n_url", "found.n_account")
