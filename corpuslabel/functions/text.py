@@ -1,8 +1,8 @@
 """Text cleaning as Spark column expressions.
 
 Every function takes a Column (or column name) and returns a Column, so the
-work runs inside the JVM as native regular expressions and stays in
-whole-stage code generation. NULL input gives NULL output.
+work runs inside the JVM as native regular expressions. NULL input gives NULL
+output.
 
 Two cleaning profiles exist and they differ on purpose:
 
@@ -13,8 +13,9 @@ Two cleaning profiles exist and they differ on purpose:
   backslashes. It is the cleaner used when scoring and for change detection.
 
 Unicode normalization (NFC/NFD/NFKC/NFKD) is done by the ICU normalizer that
-ships with Spark, called on the executors through ``reflect``; a vectorised
-pandas fallback exists for sessions without ICU on the class path.
+ships with Spark, called on the executors through ``try_reflect``. Spark
+evaluates such a call, and the projection that holds it, outside whole-stage
+code generation. :func:`unicode_form_python` is the form for join conditions.
 """
 
 from __future__ import annotations
@@ -278,11 +279,13 @@ def squeeze_whitespace(col, profile: str = "train") -> Column:
 
 
 def join_hyphenated(col) -> Column:
-    """Rejoin a word broken by a hyphen and whitespace (``repre- sentation``)."""
-    pattern = (
-        f"({WORD_U}{{2,}}(?<![{DIGIT_U}{_WHOLE}]))-{SPACE_U}+((?!{DIGIT_U}){WORD_U}{{2,}})"
-    )
-    return F.regexp_replace(as_column(col), pattern, "$1$2")
+    """Rejoin a word broken by a hyphen and whitespace (``repre- sentation``).
+
+    Only the two characters before the hyphen matter, so long words are not
+    read from each of their characters."""
+    letter = f"[{_WORD_BODY}&&[^{DIGIT_U}]]"
+    before, after = WORD_U + letter, f"{letter}{WORD_U}+"
+    return F.regexp_replace(as_column(col), f"({before})-{SPACE_U}+({after})", "$1$2")
 
 
 def ascii_quotes(col) -> Column:
@@ -293,7 +296,12 @@ def ascii_quotes(col) -> Column:
 # Label characters of host names: ASCII letters and digits plus U+00A1..U+FFFF.
 _HOST_BODY = r"a-z0-9\x{A1}-\x{FFFF}"
 _TLD_CHAR = r"[a-z\x{A1}-\x{FFFF}]"
-_URL_AFTER = f"[{_WORD_BODY}?!+&/]"
+
+
+def _web_address(*parts: str) -> str:
+    """Parts of an address, in any case, that stands apart from the text around it."""
+    apart = _not_after(_WORD_BODY + "/."), f"(?![{_WORD_BODY}?!+&/])"
+    return "(?iu)" + "".join(parts).join(apart)
 
 
 def _octet(numbers) -> str:
@@ -316,27 +324,24 @@ def url_pattern() -> str:
     IPv4 address or a dotted host name, optional port and path."""
     # Labels of any number: one run in which no two separators touch.
     host = _separated(_HOST_BODY, r"\-.") + f"[.]{_TLD_CHAR}{{2,}}"
-    parts = [
+    return _web_address(
         f"(?:(?:http|https|ftp)://|www{DIGIT_U}{{0,3}}[.])",
         f"(?:{NON_SPACE_U}+@)?",
         f"(?:{_public_ipv4()}|{host})",
         f"(?::{DIGIT_U}{{2,5}})?",
         f"(?:/{NON_SPACE_U}*)?",
-        f"(?:{END_U}|(?!{_URL_AFTER}))",
-    ]
-    return "(?iu)" + _not_after(_WORD_BODY + "/.") + "".join(parts)
+    )
+
+
+#: Characters that end the last part of a short link.
+_AFTER_SLUG = _SPACE_U_INNER + ".,?!'\"|+"
 
 
 def short_url_pattern() -> str:
-    """Short links: optional ``http(s)://``, host, one to three dotted
-    labels of 2-12 letters, ``/`` and a 2-12 character slug."""
-    return (
-        f"(?iu){_not_after(_WORD_BODY + '/.')}"
-        r"(?:https?://)?"
-        f"{_separated(_WORD_BODY, chr(92) + '-')}(?:\\.[a-z]{{2,12}}){{1,3}}"
-        f"/[^{_SPACE_U_INNER}.,?!'\"|+]{{2,12}}"
-        f"(?:{END_U}|(?!{_URL_AFTER}))"
-    )
+    """Short links: an optional ``http(s)://``, a host that ends in one to
+    three labels of 2-12 letters, a slash and a slug of 2-12 characters."""
+    name = _separated(_WORD_BODY, r"\-")
+    return _web_address("(?:http://|https://)?", name, "(?:[.][a-z]{2,12}){1,3}", "/", f"[^{_AFTER_SLUG}]{{2,12}}")
 
 
 def mask_urls(col, replace_with: str = "_URL_") -> Column:
