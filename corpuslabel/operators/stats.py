@@ -1,12 +1,14 @@
-"""Corpus statistics computed in one aggregation pass with bounded memory:
-HyperLogLog++ for distinct counts and Greenwald-Khanna sketches for
-quantiles, both merged across partitions by Spark."""
+"""Corpus statistics with bounded memory: HyperLogLog++ for distinct counts and
+Greenwald-Khanna sketches for quantiles, both merged across partitions by
+Spark, and running totals over ranges."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpuslabel.session import sized
+
 
 def token_count(text) -> Column:
     """Number of space-separated tokens of a cleaned text (0 when empty)."""
@@ -45,3 +47,22 @@ def yearly_shares(rows: DataFrame, flags) -> DataFrame:
                                       *[F.count_if(F.col(f)).alias(f) for f in flags])
     return counts.unpivot(["year", "publications"], list(flags), "topic", "labelled").select(
         "year", "topic", "publications", "labelled", (F.col("labelled") / F.col("publications")).alias("share"))
+
+
+def running_totals(rows: DataFrame, group: list[str], order: str, columns: list[str]) -> DataFrame:
+    """Add ``<column>_so_far``, the total over the group's rows up to this one, and
+    ``<column>_total``, that over all of them. ``order`` is distinct within a group.
+
+    Rows are dealt into ranges, which are summed up in parallel and then shifted by the
+    totals of the ranges before them, so a large group never meets in one task."""
+    ranges = sized(rows.repartitionByRange(*group, order).withColumn("_range", F.spark_partition_id()))
+    whole = Window.partitionBy(*group)
+    before = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    own = ranges.groupBy(*group, "_range").agg(*[F.sum(c).alias(c) for c in columns])
+    shifts = own.select(*group, "_range", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}") for c in columns],
+                        *[F.sum(c).over(whole).alias(f"{c}_total") for c in columns])
+    within = Window.partitionBy(*group, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranges.select("*", *[F.sum(c).over(within).alias(f"{c}_so_far") for c in columns]).join(shifts, [*group, "_range"])
+    for c in columns:
+        summed = summed.withColumn(f"{c}_so_far", F.col(f"{c}_so_far") + F.col(f"_{c}"))
+    return summed.drop("_range", *[f"_{c}" for c in columns])

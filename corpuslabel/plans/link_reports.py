@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslabel.functions.text import norm
+from corpuslabel.operators import tagging
 from corpuslabel.operators.similarity import best_matches, word_set
 from corpuslabel.session import sized
 from corpuslabel.sources.tables import read_table
@@ -44,3 +45,8 @@ def link_quality(spark: SparkSession, base: str) -> DataFrame:
     # Both sides are one row.
     return found.join(listed, F.lit(True)).select(
         "found", "listed", "both", F.try_divide("both", "found").alias("found_listed"), F.try_divide("both", "listed").alias("listed_found"))
+
+
+def tag_works(spark: SparkSession, base: str) -> DataFrame:
+    """Every concept that a work's title or abstract names, and whether the work's own list has it."""
+    return tagging.tag_works(read_table(spark, base, "works", ["id", "title", "abstract", "concepts"]), read_table(spark, base, "concepts"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslabel.functions.labels import FLAG_COLUMNS, TOPIC_CATEGORIES, binary_label
-from corpuslabel.operators import checks, corpus, models, sampling, stats, training
+from corpuslabel.operators import checks, corpus, models, sampling, selection, stats, training
 from corpuslabel.plans import dataset_reports, refresh, variants
 from corpuslabel.session import fresh_dir
 from corpuslabel.sources import delimited, jsonl
@@ -44,6 +44,20 @@ def evaluate_models(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def _labelled_by_any_row(spark: SparkSession, base: str) -> DataFrame:
+    return selection.with_any_label(read_table(spark, base, "checkpoint_logits"), read_table(spark, base, "preprints"))
+
+
+def tune_thresholds(spark: SparkSession, base: str) -> DataFrame:
+    """The cut-off with the best F1 for each model checkpoint, and its average precision."""
+    return selection.best_cutoffs(_labelled_by_any_row(spark, base))
+
+
+def checkpoint_confidence(spark: SparkSession, base: str) -> DataFrame:
+    """How sure the choice of each model's best checkpoint is."""
+    return selection.checkpoint_confidence(_labelled_by_any_row(spark, base))
+
+
 def _eligible_texts(spark: SparkSession, base: str):
     prim = corpus.eligible_primary(read_table(spark, base, "merged_papers"))
     sec = corpus.eligible_secondary(read_table(spark, base, "works"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslabel.functions.labels import FLAG_COLUMNS, FLAGS
-from corpuslabel.operators import checks, corpus, incremental, stats
+from corpuslabel.operators import checks, corpus, history, incremental, stats
 from corpuslabel.plans import refresh
 from corpuslabel.session import fresh_dir, materialize
 from corpuslabel.sources.descriptions import list_column_descriptions
@@ -231,6 +231,17 @@ def prediction_changes(spark: SparkSession, base: str) -> DataFrame:
         Inputs(spark, base).paper_state.select(*PRIMARY_COLUMNS), merge_primary(spark, base), "merged_id")
 
 
+def prediction_history(spark: SparkSession, base: str) -> DataFrame:
+    """Periods of validity of the published predictions over three snapshots: the previous
+    run, this run, and a rescore of all papers a month later."""
+    store = TableStore(spark, fresh_dir(spark, "prediction-history"))
+    for date, published in ((dt.date(2024, 1, 1), Inputs(spark, base).paper_state.select(*PRIMARY_COLUMNS)),
+                            (dt.date(2024, 2, 1), merge_primary(spark, base)),
+                            (dt.date(2024, 3, 1), refresh_primary_full_rescore(spark, base))):
+        store.snapshot("predictions", published, date)
+    return history.validity_periods(store.snapshots("predictions"), "merged_id")
+
+
 def topic_trends(spark: SparkSession, base: str) -> DataFrame:
     """Publications per year and topic over both corpora. A source record linked
     to a published paper counts as that paper."""

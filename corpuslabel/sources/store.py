@@ -11,6 +11,7 @@ Dated snapshots (``<name>_YYYYMMDD``) are tables of the same kind.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import time
 import uuid
 
@@ -99,3 +100,8 @@ class TableStore:
         dated = f"{name}_{run_date:%Y%m%d}"
         self.write(dated, df)
         return self.current_path(dated)
+
+    def snapshots(self, name: str) -> dict[dt.date, DataFrame]:
+        """All dated copies of a table by their dates."""
+        dated = [folder for folder in subfolders(self.spark, self.root) if re.fullmatch(re.escape(name) + r"_\d{8}", folder)]
+        return {dt.datetime.strptime(folder[-8:], "%Y%m%d").date(): self.read(folder) for folder in dated if self.exists(folder)}
