@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from corpuslabel.functions.labels import FLAG_COLUMNS, TOPIC_CATEGORIES, binary_label
 from corpuslabel.operators import checks, corpus, models, sampling, selection, stats, training
-from corpuslabel.plans import dataset_reports, refresh, variants
-from corpuslabel.session import fresh_dir
+from corpuslabel.plans import dataset_reports, datasets, refresh, variants
+from corpuslabel.session import fresh_dir, sized
 from corpuslabel.sources import delimited, jsonl
 from corpuslabel.sources.store import TableStore
 from corpuslabel.sources.tables import read_table
@@ -155,6 +155,40 @@ def relabel_corpus(spark: SparkSession, base: str) -> DataFrame:
     return published.select("merged_id", "year", *FLAG_COLUMNS, "legacy_id")
 
 
+def compare_weak_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Every topic's classifier fitted with and without weak negatives, judged on the validation
+    split and by its false alarms among off-topic works that no train split has.
+
+    Models are stored with their label maps. All of them score each text in one pass."""
+    out = fresh_dir(spark, "weak-negatives")
+    splits = dataset_reports.training_set(spark, base).splits
+    works, frame = read_table(spark, base, "works"), sized(dataset_reports.negative_frame(spark, base))
+    specs = [s for s in variants.catalogue() if s.sample_pct == 100 and not s.ratio]
+    built = variants.build_variants(spark, splits, specs, out, works, frame)
+    fitted = {f"model_{i}": training.fit_text_classifier(built.load(s.name, "train"), f"{out}/model_{i}", num_features=1 << 16)
+              for i, s in enumerate(specs)}
+    score = training.topic_scorer(fitted)
+
+    unseen = frame.join(built.examples.filter("split = 'train'").select("id"), "id", "left_anti")
+    validation = splits.filter("split = 'validation'").select("id", "text", "categories")
+    rows = validation.withColumn("off_topic", F.lit(False)).unionByName(
+        datasets.clean_pool_text(datasets.one_row_per_work(works, sized(unseen))).withColumn("off_topic", F.lit(True)), allowMissingColumns=True)
+    # An id may stand for a paper and a work, so each gets one of its own.
+    rows = sized(rows.withColumn("id", F.concat(F.when(F.col("off_topic"), "w ").otherwise("p "), F.col("id"))))
+    judged = score(rows).join(rows.drop("text"), "id").select("off_topic", F.explode(F.array(*[F.struct(
+        F.lit(s.name).alias("variant"), F.col(f"{model}_prediction").alias("prediction"),
+        binary_label("categories", TOPIC_CATEGORIES[s.topic]).alias("label")) for model, s in zip(fitted, specs)])).alias("m"))
+    counts = judged.select("off_topic", "m.*").groupBy("variant").agg(
+        *[F.count_if(~F.col("off_topic") & (F.col("prediction") == p) & (F.col("label") == y)).alias(name)
+          for name, p, y in (("tp", 1, 1), ("fp", 1, 0), ("fn", 0, 1), ("tn", 0, 0))],
+        F.count_if("off_topic").alias("off_topic"), F.count_if(F.col("off_topic") & (F.col("prediction") == 1)).alias("false_alarms"))
+    train = built.report.filter("split = 'train'").select("variant", F.col("rows").alias("train_rows"))
+    names = train.join(counts, "variant", "left").fillna(0)
+    return names.select("variant", "train_rows", "tp", "fp", "fn", "tn",
+                        F.coalesce(F.try_divide(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn")), F.lit(0.0)).alias("f1"),
+                        "off_topic", "false_alarms")
+
+
 def predict_holdout(spark: SparkSession, base: str) -> DataFrame:
     """Predict the variant's test split (label dropped); label names are
     written as TSV with header ``index, prediction``."""
