@@ -16,6 +16,8 @@ from corpuslabel.functions.labels import (
     FLAG_COLUMNS, FLAG_OF_MODEL, FLAGS, MODELS, logit_prediction, logit_probability,
 )
 from corpuslabel.functions.text import norm
+from corpuslabel.operators.corpus import repeated_ids, with_ids
+from corpuslabel.session import sized
 
 ENGLISH = "en"
 
@@ -132,34 +134,45 @@ def transfer_predictions(
     matches the merged paper's: per field, the change-detection forms are
     equal, or the primary field is NULL and the record's field is known to
     be foreign. Output: orig_id, flags, the record's title, abstract, year."""
-    preds = primary_predictions.select("merged_id", *FLAG_COLUMNS)
     prim = with_keys(eligible_primary, "title_english", "abstract_english").select(
         "merged_id", F.col("title_english").isNull().alias("p_title_null"),
         F.col("abstract_english").isNull().alias("p_abstract_null"),
         F.col("title_key").alias("p_title_key"), F.col("abstract_key").alias("p_abstract_key"),
     )
     link = links.filter(F.col("dataset") == dataset).select("merged_id", "orig_id")
-    stored = [c for c in ("title_key", "abstract_key") if c in projected_works.columns]
-    works = projected_works.select(F.col("id").alias("orig_id"), "title", "abstract", "year", *stored)
+    works = projected_works.withColumnRenamed("id", "orig_id")
+    if "title_key" not in works.columns:
+        # Only linked works are cleaned, and each of them once.
+        works = sized(with_keys(works.join(link, "orig_id", "left_semi"), "title", "abstract"))
+    keys = ["orig_id", "title_key", "abstract_key"]
     langs = languages.select(F.col("id").alias("orig_id"), "title_lang", "abstract_lang")
     tl, al = F.col("title_lang"), F.col("abstract_lang")
-    # Without stored keys, those of the works are computed after the joins,
-    # only for linked works.
-    candidates = with_keys(
-        preds.join(prim, "merged_id", "inner")
-        .join(link, "merged_id", "inner")
-        .join(works, "orig_id", "inner")
-        .join(langs, "orig_id", "left"), "title", "abstract"
-    )
     title_ok = (F.col("title_key") == F.col("p_title_key")) | (
         F.col("p_title_null") & tl.isNotNull() & (tl != ENGLISH))
     abstract_ok = (F.col("abstract_key") == F.col("p_abstract_key")) | (
         F.col("p_abstract_null") & al.isNotNull() & (al != ENGLISH))
-    return (
-        candidates.filter(title_ok & abstract_ok)
-        .select("orig_id", *FLAG_COLUMNS, "title", "abstract", "year")
-        .distinct()
+    # Ids, keys and flags find the matches; texts are attached to those alone.
+    matched = (
+        primary_predictions.select("merged_id", *FLAG_COLUMNS)
+        .join(prim, "merged_id").join(link, "merged_id").join(works.select(*keys), "orig_id")
+        .join(langs, "orig_id", "left").filter(title_ok & abstract_ok).select(*keys, *FLAG_COLUMNS).distinct()
     )
+    found = works.join(matched, keys).select("orig_id", *FLAG_COLUMNS, "title", "abstract", "year")
+    repeated = repeated_ids(works, "orig_id")
+    return with_ids(found, repeated, "left_anti", "orig_id").union(
+        with_ids(found, repeated, "left_semi", "orig_id").distinct())
+
+
+def rows_of_eligible(projected_works: DataFrame, eligible: DataFrame) -> DataFrame:
+    """All rows of the works that ``eligible`` has, with their text keys.
+
+    Eligible rows have theirs already. Only an id with several rows can have others, so
+    few are cleaned here; works that can't be published are not cleaned at all."""
+    ids = eligible.select(F.col("orig_id").alias("id"))
+    several = with_ids(projected_works, repeated_ids(projected_works), "left_semi").join(ids, "id", "left_semi")
+    own = with_keys(eligible, "title", "abstract").withColumnRenamed("orig_id", "id")
+    columns = ["id", "title", "abstract", "year", "title_key", "abstract_key"]
+    return own.select(*columns).union(with_keys(several, "title", "abstract").select(*columns))
 
 
 def pending_inputs_linked(eligible: DataFrame, state: DataFrame, transferred: DataFrame) -> DataFrame:

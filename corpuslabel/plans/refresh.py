@@ -172,9 +172,10 @@ def refresh_secondary(
     projected = corpus.project_works(works)
     if pre_clean is not None:
         projected = pre_clean(projected)
-    # Each field is cleaned once; eligible rows and transfers reuse its key.
-    projected = store.write("projected_works", incremental.with_keys(projected, "title", "abstract"))
-    eligible = store.write("eligible_inputs", corpus.eligible_secondary_projected(projected, languages, min_year))
+    # Only works that can be published are cleaned, and each field once.
+    eligible = store.write("eligible_inputs", incremental.with_keys(
+        corpus.eligible_secondary_projected(projected, languages, min_year), "title", "abstract"))
+    projected = store.write("linkable_works", incremental.rows_of_eligible(projected, eligible))
     state = store.write("state_keys", incremental.with_keys(state, "title", "abstract"))
     if primary_eligible is None:
         primary_eligible = corpus.eligible_primary(primary_papers, min_year)

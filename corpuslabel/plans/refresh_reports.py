@@ -292,25 +292,25 @@ def eligible_secondary(spark: SparkSession, base: str) -> DataFrame:
     return corpus.eligible_secondary(t.works, t.work_languages)
 
 
-def _transferred(t: Inputs, primary_predictions: DataFrame | None = None) -> DataFrame:
-    preds = t.paper_state if primary_predictions is None else primary_predictions
+def _transferred(t: Inputs, works: DataFrame) -> DataFrame:
     return incremental.transfer_predictions(
-        preds, corpus.eligible_primary(t.merged_papers), t.source_links,
-        corpus.project_works(t.works), t.work_languages)
+        t.paper_state, corpus.eligible_primary(t.merged_papers), t.source_links, works, t.work_languages)
 
 
 def transfer_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Primary predictions reused for linked works with matching text."""
-    return _transferred(Inputs(spark, base))
+    t = Inputs(spark, base)
+    return _transferred(t, corpus.project_works(t.works))
 
 
 def _secondary_parts(t: Inputs, reused: bool = True):
     """Eligible, transferred and pending secondary rows and the previous state
-    with its text keys, stored once when several branches read them."""
+    with its text keys. Eligible rows are stored, since transfers read them
+    too; the others only when several branches do."""
     keep = materialize if reused else (lambda df: df)
-    eligible = keep(incremental.with_keys(
+    eligible = materialize(incremental.with_keys(
         corpus.eligible_secondary(t.works, t.work_languages), "title", "abstract"))
-    transferred = keep(_transferred(t))
+    transferred = keep(_transferred(t, incremental.rows_of_eligible(corpus.project_works(t.works), eligible)))
     state = keep(incremental.with_keys(t.work_state, "title", "abstract"))
     pending = keep(incremental.pending_inputs_linked(eligible, state, transferred))
     return eligible, transferred, pending, state
