@@ -6,7 +6,6 @@ sink holds."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from corpuslabel.session import fresh_dir
 from corpuslabel.sources.tables import read_table, table_path
@@ -49,5 +48,4 @@ def stream_refresh_primary(spark: SparkSession, base: str) -> DataFrame:
     jobs.stream_refresh_primary(spark, _papers_stream(spark, base), state,
                                 read_table(spark, base, "model_logits"),
                                 f"{root}/out", f"{root}/checkpoint")
-    return jobs.refreshed_predictions(spark, state, f"{root}/out").select(
-        *[F.col(c) for c in jobs.PREDICTION_COLUMNS])
+    return jobs.refreshed_predictions(spark, state, f"{root}/checkpoint").select(*jobs.PREDICTION_COLUMNS)

@@ -6,26 +6,26 @@ the checkpoint neither loses nor repeats rows:
 
 * stateless transforms (eligible papers, change detection against a static
   state) use the file sink, whose commit log makes output exactly-once;
-* jobs with two outputs or with upserts use ``foreachBatch`` and write each
-  micro-batch to a folder named by its batch id with overwrite, so a batch
-  replayed after a failure replaces its own output instead of adding to it.
-
-Upserts keep a base table plus one delta folder per micro-batch; the
-current table is the newest row per key across them (a partial aggregate,
-no per-key group is materialised), with deletions as tombstones. The
-current table is periodically compacted so reads stay bounded.
+* jobs with two outputs use ``foreachBatch`` and write each micro-batch to a
+  folder named by its batch id with overwrite, so a batch replayed after a
+  failure replaces its own output instead of adding to it;
+* the refresh keeps each paper's predictions in Spark's keyed state, which is
+  committed with the micro-batch, and a batch reads the keys that arrive only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
 
 from corpuslabel.functions.labels import FLAG_COLUMNS
 from corpuslabel.operators import checks, corpus, incremental
 from corpuslabel.sources import jsonl
-from corpuslabel.session import materialize, sized
-from corpuslabel.sources.store import is_folder, path_exists, subfolders
+from corpuslabel.session import sized
+from corpuslabel.sources.store import is_folder, path_exists
 
 
 def stream_parquet(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -98,113 +98,84 @@ def stream_load_scorer_output(lines: DataFrame, out: str, checkpoint: str) -> No
 
 
 # ---------------------------------------------------------------------------
-# Upserted tables
+# Predictions kept by paper
 # ---------------------------------------------------------------------------
 
-
-def _latest_compaction(spark: SparkSession, out: str, before: int | None = None):
-    marks = [int(n.split("=", 1)[1]) for n in subfolders(spark, f"{out}/compacted")
-             if n.startswith("upto=")]
-    if before is not None:
-        marks = [m for m in marks if m < before]
-    return max(marks) if marks else None
-
-
-def current_rows(spark: SparkSession, base: DataFrame, out: str, key: str,
-                 columns: list, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-    """Newest row per key across the base table (or the latest compaction
-    of it, older than batch ``before`` if given) and the later per-batch
-    deltas (``deltas/batch=N`` with a ``deleted`` flag); deleted keys are
-    absent. With ``keys`` only those keys are resolved: rows are narrowed
-    by a semi join before the per-key aggregation, so a micro-batch
-    shuffles the state of its own keys only."""
-    upto = _latest_compaction(spark, out, before)
-    if upto is not None:
-        base = spark.read.parquet(f"{out}/compacted/upto={upto}")
-    rows = base.select(*columns, F.lit(-1).cast("bigint").alias("batch"),
-                       F.lit(False).alias("deleted"))
-    if path_exists(spark, f"{out}/deltas"):
-        deltas = spark.read.parquet(f"{out}/deltas").select(
-            *columns, F.col("batch").cast("bigint").alias("batch"), "deleted")
-        if upto is not None:
-            deltas = deltas.filter(F.col("batch") > upto)
-        rows = rows.unionByName(deltas)
-    if keys is not None:
-        rows = rows.join(keys.select(key), key, "left_semi")
-    payload = [c for c in columns if c != key]
-    newest = rows.groupBy(key).agg(F.max(F.struct("batch", "deleted", *payload)).alias("r"))
-    return newest.filter(~F.col("r.deleted")).select(key, *[F.col(f"r.{c}").alias(c) for c in payload])
-
-
-def compact(spark: SparkSession, base: DataFrame, out: str, key: str, columns: list,
-            batch_id: int) -> None:
-    """Store the current table as of ``batch_id``; later reads start there
-    and skip the deltas it covers. Rewritten whole on a replay."""
-    current = current_rows(spark, base, out, key, columns, before=batch_id)
-    current.write.mode("overwrite").parquet(f"{out}/compacted/upto={batch_id}")
-
-
 PREDICTION_COLUMNS = ["merged_id", "year", *FLAG_COLUMNS, "legacy_id"]
-STATE_COLUMNS = PREDICTION_COLUMNS + ["title_english", "abstract_english"]
+#: What is kept of a paper: its predictions and the keys of the text they were made for.
+KEPT = [*PREDICTION_COLUMNS[1:], "title_key", "abstract_key"]
+KEPT_SCHEMA = f"year long, {', '.join(f'{c} boolean' for c in FLAG_COLUMNS)}, legacy_id string, title_key binary, abstract_key binary"
 
 
-def stream_refresh_primary(spark: SparkSession, papers: DataFrame, initial_state: DataFrame,
-                           logits: DataFrame, out: str, checkpoint: str,
-                           compact_every: int = 20) -> None:
-    """Keep primary predictions and state current as papers arrive.
-
-    Each micro-batch: eligible papers of the batch are compared with the
-    current state, changed ones are scored, unchanged ones carried; ids
-    are checked; then predictions and state are upserted by merged_id in
-    the same batch (arrived papers that are no longer eligible are
-    deleted). The tables start from ``initial_state``; every
-    ``compact_every`` batches the current table is stored whole so reads
-    never scan more than that many deltas."""
-    state_deltas = f"{out}/deltas"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            arrived = batch.select("merged_id").distinct()
-            # The arrived papers and the current state of their ids are cleaned
-            # and stored once, with text keys; all later steps read them.
-            state = materialize(incremental.with_keys(current_rows(
-                spark, initial_state, out, "merged_id", STATE_COLUMNS, keys=arrived),
-                "title_english", "abstract_english"))
-            eligible = materialize(incremental.with_keys(
-                corpus.eligible_primary(batch), "title_english", "abstract_english"))
-            pending = incremental.pending_inputs(eligible, state)
-            scored = incremental.score_pending(pending, logits)
-            new = incremental.assemble_predictions(pending, scored)
-            carried = incremental.carry_forward(eligible, state, pending)
-            merged = materialize(incremental.merge_primary(new, carried))
-            checks.require(checks.check_ids_match(merged, "merged_id", eligible, "merged_id"),
-                           f"micro-batch {batch_id} id check")
-            next_state = incremental.build_state(merged, eligible).select(
-                *STATE_COLUMNS, F.lit(False).alias("deleted"))
-            gone = arrived.join(eligible.select("merged_id"), "merged_id", "left_anti")
-            tombstones = gone.select(
-                "merged_id", *[F.lit(None).cast(t).alias(c) for c, t in
-                               zip(STATE_COLUMNS[1:], _state_types(initial_state))],
-                F.lit(True).alias("deleted"))
-            (next_state.unionByName(tombstones)
-             .write.mode("overwrite").parquet(f"{state_deltas}/batch={batch_id}"))
-            if (batch_id + 1) % compact_every == 0:
-                compact(spark, initial_state, out, "merged_id", STATE_COLUMNS, batch_id)
-        finally:
-            batch.unpersist()
+class PaperPredictions(StatefulProcessor):
+    """Keeps the predictions of each paper and says what an arriving one did to them: they were
+    ``carried``, ``scored`` anew, or ``removed`` because the paper is no longer eligible."""
 
-    q = (papers.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    run_to_completion(q)
+    def init(self, handle) -> None:
+        self.kept = handle.getValueState("predictions", KEPT_SCHEMA)
+
+    def handleInitialState(self, key, row, timers) -> None:
+        self.kept.update(tuple(row[c] for c in KEPT))
 
+    def handleInputRows(self, key, rows, timers):
+        for paper in rows:
+            before = Row(*KEPT)(*self.kept.get()) if self.kept.exists() else None
+            if not paper.eligible:
+                self.kept.clear()
+                outcome = "removed"
+            elif before and (before.title_key, before.abstract_key) == (paper.title_key, paper.abstract_key):
+                outcome = "carried"
+            elif paper.scored:
+                self.kept.update(tuple(paper[c] for c in KEPT))
+                outcome = "scored"
+            else:
+                raise checks.CheckFailed(f"no model output for the new or changed paper {paper.merged_id}")
+            yield Row(merged_id=paper.merged_id, outcome=outcome)
 
-def _state_types(state: DataFrame) -> list:
-    types = dict((f.name, f.dataType.simpleString()) for f in state.schema.fields)
-    return [types[c] for c in STATE_COLUMNS[1:]]
+    def close(self) -> None:
+        pass
 
 
-def refreshed_predictions(spark: SparkSession, initial_state: DataFrame, out: str) -> DataFrame:
-    """The current predictions table of :func:`stream_refresh_primary`."""
-    rows = current_rows(spark, initial_state, out, "merged_id", STATE_COLUMNS)
-    return rows.select(*PREDICTION_COLUMNS)
+def stream_refresh_primary(spark: SparkSession, papers: DataFrame, initial_state: DataFrame,
+                           logits: DataFrame, out: str, checkpoint: str) -> None:
+    """Keep the primary predictions current as papers arrive, starting from ``initial_state``.
+
+    A new or changed paper takes the predictions of its model outputs, an unchanged one keeps
+    those it has. Predictions and text keys of a paper are one entry of the keyed state, which
+    Spark commits as a whole after each micro-batch. A changed paper without model outputs stops the batch
+    before anything is kept. What became of each arriving paper is written to ``out``."""
+    title, abstract = F.col("title_english"), F.col("abstract_english")
+    eligible = (F.col("year") >= corpus.MIN_YEAR) & (title.isNotNull() | abstract.isNotNull())
+    scores = incremental.decode_wide(logits, "id")
+    scores = scores.select(F.col("id").alias("merged_id"), *incremental.flags_from_scores(scores, "id"), F.lit(True).alias("scored"))
+    arriving = (incremental.with_keys(papers, "title_english", "abstract_english")
+                .select("merged_id", F.coalesce(eligible, F.lit(False)).alias("eligible"), F.col("year").cast("long"),
+                        F.col("merged_id").alias("legacy_id"), "title_key", "abstract_key")
+                .join(scores, "merged_id", "left"))
+    known = incremental.with_keys(initial_state, "title_english", "abstract_english").select("merged_id", *KEPT)
+    changes = arriving.groupBy("merged_id").transformWithState(
+        PaperPredictions(), "merged_id string, outcome string", "append", "none", known.groupBy("merged_id"))
+    with rocksdb_state(spark):
+        write_files(changes, out, checkpoint)
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Queries started inside keep their state in RocksDB, as keyed state needs."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def refreshed_predictions(spark: SparkSession, initial_state: DataFrame, checkpoint: str) -> DataFrame:
+    """The current predictions table of :func:`stream_refresh_primary`, with the text keys, so
+    that it can also be the state of a batch refresh. Before any paper arrived it is
+    the initial state."""
+    if not path_exists(spark, f"{checkpoint}/state"):
+        return incremental.with_keys(initial_state, "title_english", "abstract_english").select("merged_id", *KEPT)
+    rows = spark.read.format("statestore").option("stateVarName", "predictions").load(checkpoint)
+    return rows.select("key.merged_id", *[F.col(f"value.{c}").alias(c) for c in KEPT])

@@ -4,6 +4,7 @@ the batch refresh; malformed scorer lines are quarantined."""
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from corpuslabel.functions.labels import FLAG_COLUMNS
@@ -62,9 +63,8 @@ def test_streamed_refresh_matches_batch_refresh(spark):
     logits = spark.createDataFrame(
         [(i, [0.0, 1.0], [1.0, 0.0], [0.0, 1.0], [1.0, 0.0], [0.0, 1.0]) for i in "acdf"], LOGITS)
     stream = jobs.stream_parquet(spark, f"{root}/in", "*.parquet", files_per_batch=1)
-    jobs.stream_refresh_primary(spark, stream, state, logits, f"{root}/out", f"{root}/cp",
-                                compact_every=1)
-    got = jobs.refreshed_predictions(spark, state, f"{root}/out")
+    jobs.stream_refresh_primary(spark, stream, state, logits, f"{root}/out", f"{root}/cp")
+    got = jobs.refreshed_predictions(spark, state, f"{root}/cp").select(*jobs.PREDICTION_COLUMNS)
     papers = spark.createDataFrame([r for b in batches for r in b], PAPERS)
     store = TableStore(spark, fresh_dir(spark, "test-batch-refresh"))
     batch = refresh.refresh_primary(spark, papers, refresh.logits_scorer(logits), store,
@@ -73,6 +73,42 @@ def test_streamed_refresh_matches_batch_refresh(spark):
     expected = batch.select(*jobs.PREDICTION_COLUMNS).unionByName(untouched)
     assert sorted(got.collect()) == sorted(expected.collect())
     assert sorted(r.merged_id for r in got.collect()) == ["a", "c", "f", "z"]
+    outcomes = {r.merged_id: r.outcome for r in spark.read.parquet(f"{root}/out").collect()}
+    assert outcomes == {"a": "carried", "c": "scored", "d": "removed", "f": "scored"}
+
+
+def test_streamed_refresh_goes_on_after_a_restart(spark):
+    root = fresh_dir(spark, "test-stream-restart")
+    state = spark.createDataFrame([_state_row("a", "Alpha", None, 2015)], STATE)
+    pair = lambda x: [0.0, x]
+    logits = spark.createDataFrame([("a", *[pair(-1.0)] * 5), ("b", *[pair(1.0)] * 5)], LOGITS)
+    os.makedirs(f"{root}/in".removeprefix("file:"))
+
+    def run():
+        papers = spark.readStream.schema(PAPERS).parquet(f"{root}/in")
+        jobs.stream_refresh_primary(spark, papers, state, logits, f"{root}/out", f"{root}/cp")
+        return {r.merged_id: (r.year, r.ai) for r in jobs.refreshed_predictions(spark, state, f"{root}/cp").collect()}
+
+    assert run() == {"a": (2015, True)}
+    _drop(spark, f"{root}/in", "part1.parquet", [("b", "Beta", "x", 2012)], PAPERS)
+    assert run() == run() == {"a": (2015, True), "b": (2012, True)}
+    _drop(spark, f"{root}/in", "part2.parquet", [("a", "Alpha again", "", 2016), ("b", "beta", "", 2001)], PAPERS)
+    assert run() == {"a": (2016, False)}
+    # A changed paper that no model scored stops the batch; nothing of it is kept.
+    _drop(spark, f"{root}/in", "part3.parquet", [("a", "Alpha again", "", 2016), ("c", "New", "", 2016)], PAPERS)
+    with pytest.raises(Exception, match="no model output"):
+        run()
+    assert jobs.refreshed_predictions(spark, state, f"{root}/cp").count() == 1
+
+
+def test_streams_over_folders_and_pending_papers(spark):
+    root = fresh_dir(spark, "test-stream-pending")
+    papers = [("a", "Alpha", "", 2015), ("b", "Beta", "x", 2015), ("c", "Gamma", "", 1999)]
+    for i, row in enumerate(papers):
+        _drop(spark, f"{root}/papers.parquet", f"part{i}.parquet", [row], PAPERS)
+    state = spark.createDataFrame([_state_row("a", "Alpha", None, 2015), _state_row("b", "Other", None, 2015)], STATE)
+    jobs.stream_pending_inputs(jobs.stream_table(spark, f"{root}/papers.parquet"), state, f"{root}/out", f"{root}/cp")
+    assert [(r.id, r.text) for r in spark.read.parquet(f"{root}/out").collect()] == [("b", "Beta. x")]
 
 
 def test_scorer_stream_quarantines_malformed_lines(spark):
