@@ -3,7 +3,7 @@
 A tree splits its vectors at the median of their projections on a random direction, level
 by level, until a cell is small. Vectors near a split go to both sides, so few close pairs
 are parted, and fewer in every one of several trees. Vectors of a cell are compared with
-each other, and pairs that are close enough are linked.
+each other; only what they add to a vector's links and component leaves the cell.
 """
 
 from __future__ import annotations
@@ -72,26 +72,62 @@ def grow_forest(rows: DataFrame, levels: int, spill: float) -> DataFrame:
     return union_all([*settled, moving.select("tree", "cell", "node")])
 
 
-def close_vectors(leaves: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
-    """Distinct ``(a, b)``, a < b, of nodes that share a leaf and have a cosine of ``least`` or
-    more. A large leaf is cut into blocks, and each pair of blocks is a task."""
-    blocks = leaves.groupBy("tree", "cell").agg(F.ceil(F.count("*") / CELL).alias("blocks"))
-    tasks = (leaves.join(blocks, ["tree", "cell"])
-             .withColumn("own", F.pmod(F.xxhash64("node"), "blocks")).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-             .select("node", "own", F.xxhash64("tree", "cell", F.least("own", "other"), F.greatest("own", "other")).alias("task")))
+def linked_vectors(leaves: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
+    """Rows ``(node, others, root)`` for nodes linked with another one in a leaf, that is with a
+    cosine of ``least`` or more: how many rows they were linked with there for the first time, and the
+    smallest node reachable in that leaf. ``others`` of all leaves add up to a node's links.
 
-    def compared(table: pa.Table) -> pa.Table:
-        node, own = table["node"].to_numpy(), table["own"].to_numpy()
-        rows = unit_rows(table["vector"].combine_chunks(), len(node))
-        first = own == own.min()
-        second = first if first.all() else ~first
-        i, j = np.nonzero(rows[first] @ rows[second].T >= least)
-        a, b = node[first][i], node[second][j]
-        apart = a < b if first.all() else slice(None)
-        return pa.table({"a": np.minimum(a, b)[apart], "b": np.maximum(a, b)[apart]})
+    Every vector knows all of its leaves, so a pair counts only in the first one that both
+    share, and no pair is ever written. A large leaf is cut into blocks, and each pair of
+    blocks is a task."""
+    placed = leaves.groupBy("node").agg(F.array_sort(F.collect_set(F.xxhash64("tree", "cell"))).alias("leaves"))
+    rows = placed.join(vectors.select("node", "vector", "copies"), "node").withColumn("leaf", F.explode("leaves"))
+    blocks = leaves.groupBy(F.xxhash64("tree", "cell").alias("leaf")).agg(F.ceil(F.count("*") / CELL).alias("blocks"))
+    tasks = (rows.join(blocks, "leaf").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+             .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+             .withColumn("task", F.xxhash64("leaf", F.least("own", "other"), F.greatest("own", "other"))))
 
-    return (tasks.join(vectors.select("node", "vector"), "node").groupBy("task")
-            .applyInArrow(compared, "a long, b long").distinct())
+    def compared(table: pa.Table) -> pa.Table:
+        node, own, leaf = table["node"].to_numpy(), table["own"].to_numpy(), table["leaf"][0].as_py()
+        unit = unit_rows(table["vector"].combine_chunks(), len(node))
+        linked = unit @ unit.T >= least
+        np.fill_diagonal(linked, False)
+        if own.min() < own.max():  # two blocks: pairs inside one are another task's
+            linked &= own[:, None] != own
+        some = np.flatnonzero(linked.any(axis=1))
+        linked = linked[np.ix_(some, some)]
+        new = linked & ~share_earlier(table["leaves"].take(pa.array(some)).combine_chunks(), leaf)
+        return pa.table({"node": node[some], "others": (new @ table["copies"].to_numpy()[some]).astype(np.int64),
+                         "root": smallest_reachable(node[some], linked)})
+
+    return (tasks.select("task", "node", "own", "leaf", "leaves", "vector", "copies").groupBy("task")
+            .applyInArrow(compared, "node long, others long, root long"))
+
+
+def share_earlier(leaves: pa.ListArray, leaf: int) -> np.ndarray:
+    """Which rows share a leaf that comes before ``leaf``."""
+    values, row = leaves.flatten().to_numpy(), np.repeat(np.arange(len(leaves)), leaves.value_lengths().to_numpy())
+    earlier = values < leaf
+    names, column = np.unique(values[earlier], return_inverse=True)
+    member = np.zeros((len(leaves), len(names)), np.float32)
+    member[row[earlier], column] = 1
+    return member @ member.T > 0
+
+
+def smallest_reachable(node: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """For each node the smallest one that links lead to, itself included."""
+    i, j = np.nonzero(linked)
+    root = node
+    while len(root):
+        nearer = root.copy()
+        np.minimum.at(nearer, i, root[j])
+        # A node whose value is the name of another follows that one's value too.
+        order = np.argsort(node)
+        nearer = np.minimum(nearer, nearer[order[np.searchsorted(node, nearer, sorter=order)]])
+        if (nearer == root).all():
+            break
+        root = nearer
+    return root
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
@@ -122,15 +158,14 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
         same = distinct.where(F.size("vector") == size)
         levels = 6 + max(0, ceil(log2(max(1, same.count()) / CELL)) * 2)
         spill = sqrt(2 - 2 * least) / sqrt(size)
-        links.append(close_vectors(grow_forest(stored(project(same, size, trees, levels), "forest"), levels, spill), same, least))
+        links.append(linked_vectors(grow_forest(stored(project(same, size, trees, levels), "forest"), levels, spill), same, least))
     if not links:
         return rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
                            F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    pairs = stored(union_all(links), "pairs")
-    copies = distinct.select(F.col("node").alias("b"), "copies")
-    linked = (pairs.union(pairs.select("b", "a")).join(copies, "b").groupBy(F.col("a").alias("node"))
-              .agg(F.sum("copies").alias("others")))
-    known = (distinct.drop("vector", "cell").join(linked, "node", "left").join(connected_components(pairs), "node", "left")
+    found = stored(union_all(links), "links")
+    linked = found.groupBy("node").agg(F.sum("others").alias("others"))
+    edges = found.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    known = (distinct.drop("vector", "cell").join(linked, "node", "left").join(connected_components(edges), "node", "left")
              .withColumn("root", F.coalesce("component", "node")))
     smallest = known.groupBy("root").agg(F.min("least").alias("smallest"))
     found = known.join(smallest, "root").select(*keys, "smallest", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n"))
