@@ -79,11 +79,6 @@ def compose_by_language(title, abstract, title_lang, abstract_lang, english=ENGL
 # ---------------------------------------------------------------------------
 
 
-def filter_min_year(df: DataFrame, year_col: str = "year", min_year: int = MIN_YEAR) -> DataFrame:
-    """Rows from ``min_year`` on; a NULL year is dropped."""
-    return df.filter(F.col(year_col) >= min_year)
-
-
 def encode_labels(df: DataFrame, index: DataFrame, label_col: str = "label",
                   out_col: str = "label_id", unlabelled: int = -1) -> DataFrame:
     """Replace label names by their numbers from a label index (label,

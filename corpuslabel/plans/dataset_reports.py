@@ -157,8 +157,8 @@ def build_training_set(spark: SparkSession, base: str) -> DataFrame:
     return training_set(spark, base).splits
 
 
-def _variant(spark: SparkSession, base: str, splits: DataFrame | None = None) -> DataFrame:
-    splits = training_set(spark, base).splits if splits is None else splits
+def dataset_variant(spark: SparkSession, splits: DataFrame) -> DataFrame:
+    """The AI variant of stored splits: 10% subsample, then 4:1 undersampling of train."""
     built = variants.build_variants(spark, splits, [VARIANT], fresh_dir(spark, "variant"),
                                     need_both_labels=False)
     if built.failed:
@@ -185,7 +185,7 @@ def check_dataset(spark: SparkSession, base: str) -> DataFrame:
 
 def build_dataset_variant(spark: SparkSession, base: str) -> DataFrame:
     """The AI variant: 10% subsample, then 4:1 undersampling of train."""
-    return _variant(spark, base)
+    return dataset_variant(spark, build_training_set(spark, base))
 
 
 def build_multilabel_variant(spark: SparkSession, base: str) -> DataFrame:
@@ -196,7 +196,7 @@ def build_multilabel_variant(spark: SparkSession, base: str) -> DataFrame:
 def attach_metadata(spark: SparkSession, base: str) -> DataFrame:
     """The variant's examples with the year of their source row."""
     ts = training_set(spark, base)
-    variant = _variant(spark, base, ts.splits)
+    variant = dataset_variant(spark, ts.splits)
     return variant.join(ts.prepared.select("id", "year"), "id", "left").select(
         "split", "id", "label", "year")
 
@@ -243,7 +243,7 @@ def weak_negative_type_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def add_weak_negatives(spark: SparkSession, base: str) -> DataFrame:
     """The variant's train examples plus 10% weak negatives."""
-    variant = _variant(spark, base)
+    variant = build_dataset_variant(spark, base)
     train = variant.filter(F.col("split") == "train").select("id", "text", "label")
     pool = weak_negative_pool(spark, base)
     return sampling.add_weak_negatives(train, pool, WEAK_NEG_PCT)

@@ -85,22 +85,22 @@ def text_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _ai_model(spark: SparkSession, base: str):
-    """The labelled training set, and the AI classifier fitted on its whole
-    train split and saved with its label map and metrics."""
-    rows = dataset_reports.training_set(spark, base).splits.select(
-        "split", "id", "text", binary_label("categories", TOPIC_CATEGORIES["ai"]).alias("label"))
+    """The splits of the training set, and the AI classifier fitted on the whole train
+    split and saved with its label map and metrics."""
+    splits = dataset_reports.training_set(spark, base).splits
+    rows = splits.select("split", "id", "text", binary_label("categories", TOPIC_CATEGORIES["ai"]).alias("label"))
     model_dir = fresh_dir(spark, "ai-classifier")
     model = training.fit_text_classifier(rows.filter(F.col("split") == "train"), model_dir)
     scored = training.predict(model, rows.filter(F.col("split") != "train"), keep=("split", "label"))
     models.prediction_metrics(scored, ["split"]).write.parquet(f"{model_dir}/metrics")
-    return rows, model, model_dir
+    return splits, model, model_dir
 
 
 def train_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Fit the AI classifier on the whole train split (saved with its label map
     and metrics) and predict the validation split."""
-    rows, model, _ = _ai_model(spark, base)
-    return training.predict(model, rows.filter(F.col("split") == "validation"))
+    splits, model, _ = _ai_model(spark, base)
+    return training.predict(model, splits.filter(F.col("split") == "validation"))
 
 
 # Words that a supplied scoring model counts, standing for any model that takes
@@ -202,9 +202,9 @@ def predict_holdout_tsv(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _predict_holdout(spark: SparkSession, base: str):
-    _, _, model_dir = _ai_model(spark, base)
+    splits, _, model_dir = _ai_model(spark, base)
     model, names = training.load_with_labels(spark, model_dir)
-    test = dataset_reports.build_dataset_variant(spark, base).filter(F.col("split") == "test").drop("label")
+    test = dataset_reports.dataset_variant(spark, splits).filter(F.col("split") == "test").drop("label")
     indexed = sampling.seeded_shuffle(test, position_col="position") \
         .withColumn("index", F.col("position") - 1)
     scored = training.predict(model, indexed, keep=("index", "id"))

@@ -23,12 +23,3 @@ def scan_parquet(spark: SparkSession, path: str, columns=None) -> DataFrame:
 def read_table(spark: SparkSession, base: str, name: str, columns=None) -> DataFrame:
     """Read table ``name`` from the folder ``base``."""
     return scan_parquet(spark, table_path(base, name), columns)
-
-
-def export_parquet(df: DataFrame, path: str, partition_by=None) -> None:
-    """Write a table as Parquet, optionally one folder per value of
-    ``partition_by`` (for example ``split``); an existing path is refused."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
