@@ -89,8 +89,7 @@ def test_holdout_predictions_follow_the_shuffled_test_split(spark, sf001, traini
 
 
 def test_strict_text_needs_both_fields(spark):
-    rows = spark.createDataFrame([("A", "b"), ("A", " ")], "title string, abstract string")
-    text = rows.select(corpus.compose_strict("title", "abstract").alias("text"))
-    assert rows.limit(1).select(corpus.compose_strict("title", "abstract")).first()[0] == "A. b"
+    text = lambda title, abstract: spark.range(1).select(corpus.compose_strict(F.lit(title), F.lit(abstract))).collect()[0][0]
+    assert text("A", "b") == "A. b"
     with pytest.raises(Exception, match="blank abstract"):
-        text.collect()
+        text("A", " ")
