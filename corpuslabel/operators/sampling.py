@@ -15,7 +15,10 @@ many tasks.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from fractions import Fraction
+from heapq import heapify, heappop, heappush
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -171,7 +174,14 @@ def stratified_split(corpus: DataFrame, id_col: str = "id", stratum_col: str = "
     sizes = corpus.groupBy(stratum_col).agg(F.count(F.lit(1)).alias("n"))
     hold = largest_remainder(sizes, stratum_col, "n", holdout_share, "n_holdout")
     test = largest_remainder(hold, stratum_col, "n_holdout", test_share, "n_test")
-    quotas = test.unpivot(stratum_col, ["n_holdout", "n_test"], "part", "quota")
+    return split_by_quotas(corpus, test, id_col, stratum_col, seed)
+
+
+def split_by_quotas(corpus: DataFrame, quotas: DataFrame, id_col: str, stratum_col: str,
+                    seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``split``: of each stratum the first ``n_test`` rows in seeded order are test, those up
+    to ``n_holdout`` validation, and the rest train."""
+    quotas = quotas.unpivot(stratum_col, ["n_holdout", "n_test"], "part", "quota")
     h = seeded_hash(id_col, seed, "split")
     cuts = cut_points(corpus, quotas, [stratum_col], h, hash_bucket(h), id_col)
     ends = sized(cuts.groupBy(stratum_col).agg(
@@ -272,3 +282,84 @@ def add_weak_negatives(examples: DataFrame, pool: DataFrame, pct, id_col: str =
     chosen = chosen.join(examples.select(id_col), id_col, "left_anti")
     out = examples.select(id_col, "text", F.col("label").cast("int")).unionByName(chosen)
     return out.withColumn("_h", seeded_hash(id_col, seed, "order")).orderBy("_h", id_col).drop("_h")
+
+
+def label_quotas(sizes: dict[tuple, int], shares: dict[str, float]) -> dict[tuple, dict[str, int]]:
+    """How many rows of each combination of labels every split gets, so that each label is spread
+    by ``shares``, not only the combinations.
+
+    A combination's rows are dealt by share, rounded down. The few left over go one by one to the
+    split that lacks most rows of a label, the rarest label first; ties are settled by the
+    rows that the split lacks in all, then by the order of ``shares``."""
+    sizes = dict(sorted(sizes.items()))
+    quotas = {labels: {split: int(n * share + 1e-9) for split, share in shares.items()} for labels, n in sizes.items()}
+    left = {labels: n - sum(quotas[labels].values()) for labels, n in sizes.items()}
+    lacking, open_rows, having = defaultdict(lambda: dict.fromkeys(shares, 0.0)), defaultdict(int), defaultdict(list)
+    for labels, n in sizes.items():
+        for label in ("", *labels):  # the empty label stands for all rows
+            for split, share in shares.items():
+                lacking[label][split] += n * share - quotas[labels][split]
+            open_rows[label] += left[labels]
+            having[label].append(labels)
+    order = [(n, label) for label, n in open_rows.items() if label]
+    heapify(order)
+    while order:
+        n, label = heappop(order)
+        if n != open_rows[label]:
+            heappush(order, (open_rows[label], label))
+            continue
+        for labels in having[label]:
+            for _ in range(left.pop(labels, 0)):
+                split = max(shares, key=lambda s: (round(lacking[label][s], 6), round(lacking[""][s], 6)))
+                quotas[labels][split] += 1
+                for other in ("", *labels):
+                    lacking[other][split] -= 1
+                    open_rows[other] -= 1
+    for labels, n in left.items():  # rows without any label
+        for _ in range(n):
+            split = max(shares, key=lambda s: round(lacking[""][s], 6))
+            quotas[labels][split] += 1
+            lacking[""][split] -= 1
+    moved = True
+    while moved:
+        moved = False
+        for labels, n in sizes.items():
+            among = [lacking[label] for label in ("", *labels)]
+            for here, there in permutations(shares, 2):
+                # What the sum of squared lacks would change by, halved.
+                while quotas[labels][here] > int(n * shares[here] + 1e-9) and sum(x[here] - x[there] + 1 for x in among) < -1e-6:
+                    quotas[labels][here] -= 1
+                    quotas[labels][there] += 1
+                    for x in among:
+                        x[here] += 1
+                        x[there] -= 1
+                    moved = True
+    return quotas
+
+
+def multilabel_split(corpus: DataFrame, id_col: str = "id", labels_col: str = "categories",
+                     shares: tuple = (("train", 0.7), ("validation", 0.15), ("test", 0.15)), seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``split``, with all labels of a row spread by ``shares``; see :func:`label_quotas`.
+
+    Only the number of rows of each distinct combination of labels is collected. Order and repeats of labels
+    don't matter; NULL is no label."""
+    combined = corpus.withColumn("combination", F.array_join(F.array_sort(F.array_distinct(F.coalesce(labels_col, F.array().cast("array<string>")))), " "))
+    sizes = {tuple(filter(None, key.split(" "))): n for key, n in group_sizes(combined, "combination").items()}
+    quotas = label_quotas(sizes, dict(shares))
+    table = corpus.sparkSession.createDataFrame(
+        [(" ".join(labels), q["validation"] + q["test"], q["test"]) for labels, q in quotas.items()],
+        "combination string, n_holdout bigint, n_test bigint")
+    return split_by_quotas(combined, table, id_col, "combination", seed).drop("combination")
+
+
+def weighted_sample(rows: DataFrame, n: int, weight: str, id_col: str = "id", seed: int = DEFAULT_SEED,
+                    purpose: str = "weighted") -> DataFrame:
+    """``n`` rows drawn one after another without replacement, each draw in proportion to weight.
+
+    Each row waits for an exponential time, the shorter the greater its weight, and the first
+    ``n`` are kept. So one pass and one cut give the draw, reproducibly. Rows without a positive weight are
+    never drawn; if too few have one, all of those are."""
+    wait = -F.log(1 - uniform_draw(id_col, seed, purpose)) / F.col(weight)
+    drawable = rows.filter(F.col(weight) > 0)
+    bucket = F.floor(F.log2(wait + F.lit(1e-12)) * 64)
+    return drawable.filter(first_rows(drawable, F.lit("all"), {"all": n}, id_col, wait, bucket))

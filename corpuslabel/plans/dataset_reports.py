@@ -253,3 +253,28 @@ def quarantined_preprints(spark: SparkSession, base: str) -> DataFrame:
     """Rows kept out of the prepared corpus before cleaning, with the
     reason: failing the presence rules, or an older repeat of an id."""
     return datasets.quarantined_rows(_preprints(spark, base))
+
+
+def multilabel_split(spark: SparkSession, base: str) -> DataFrame:
+    """The prepared corpus split 70/15/15 with all categories of a paper balanced, not only its first."""
+    prepared = materialize(corpus.prepare_corpus(_preprints(spark, base)).select("id", "categories"))
+    return sampling.multilabel_split(prepared).select("id", "split")
+
+
+def split_balance(spark: SparkSession, base: str) -> DataFrame:
+    """How many papers of each category every split has, by the split that balances all
+    categories (``papers``) and by the one that balances first categories (``by_primary``)."""
+    prepared = materialize(corpus.prepare_corpus(_preprints(spark, base)).select("id", "categories"))
+    rows = [sampling.multilabel_split(prepared).select("categories", "split", F.lit(1).alias("all"), F.lit(0).alias("primary")),
+            sampling.stratified_split(prepared.withColumn("stratum", primary_category("categories")))
+            .select("categories", "split", F.lit(0), F.lit(1))]
+    return (rows[0].union(rows[1]).select(F.explode(F.array_distinct("categories")).alias("category"), "split", "all", "primary")
+            .groupBy("category", "split").agg(F.sum("all").alias("papers"), F.sum("primary").alias("by_primary")))
+
+
+def weighted_weak_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Weak negatives drawn in proportion to how strongly a work belongs to an off-topic field."""
+    works = _works(spark, base)
+    scores = datasets.off_topic_scores(works, read_table(spark, base, "concepts"))
+    frame = materialize(negative_frame(spark, base).join(scores, "id"))
+    return sampling.weighted_sample(frame, POOL_SIZE, "score")

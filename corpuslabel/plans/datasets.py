@@ -93,6 +93,19 @@ def multilabel_variant(splits: DataFrame, mapping=None, sample_pct=None) -> Data
 # ---------------------------------------------------------------------------
 
 
+def off_topic_concepts(concepts: DataFrame, names=OFF_TOPIC_CONCEPTS) -> DataFrame:
+    """Ids of the broad concepts with the given names: concept_id."""
+    return sized(concepts.filter((F.col("level") == 0) & F.col("display_name").isin(list(names)))
+                 .select(F.col("id").alias("concept_id")))
+
+
+def off_topic_scores(works: DataFrame, concepts: DataFrame, names=OFF_TOPIC_CONCEPTS) -> DataFrame:
+    """``(id, score)``: a work's highest score for an off-topic concept. Tags without a score don't count."""
+    tags = works.select("id", F.inline("concepts").alias("concept_id", "score"))
+    return (tags.filter("score is not null").join(off_topic_concepts(concepts, names), "concept_id", "left_semi")
+            .groupBy("id").agg(F.max("score").alias("score")))
+
+
 def negative_frame(works: DataFrame, concepts: DataFrame, names=OFF_TOPIC_CONCEPTS,
                    excluded_types=EXCLUDED_WORK_TYPES, min_year: int = MIN_YEAR) -> DataFrame:
     """Distinct ids of recent, non-paratext works of an allowed type tagged
@@ -100,8 +113,7 @@ def negative_frame(works: DataFrame, concepts: DataFrame, names=OFF_TOPIC_CONCEP
 
     Few concepts qualify. Spark broadcasts them if they are small enough, and
     then matches the heavily skewed concept tags without a shuffle."""
-    off_topic = sized(concepts.filter((F.col("level") == 0) & F.col("display_name").isin(list(names))) \
-        .select(F.col("id").alias("concept_id")))
+    off_topic = off_topic_concepts(concepts, names)
     recent = works.filter(
         (F.col("publication_year") >= min_year)
         & (F.col("is_paratext").isNull() | (F.col("is_paratext") == "false"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslabel.functions.labels import FLAG_COLUMNS, TOPIC_CATEGORIES, binary_label
-from corpuslabel.operators import checks, corpus, models, sampling, selection, stats, training
+from corpuslabel.operators import checks, corpus, coverage, models, sampling, selection, stats, training
 from corpuslabel.plans import dataset_reports, datasets, refresh, variants
 from corpuslabel.session import fresh_dir, sized
 from corpuslabel.sources import delimited, jsonl
@@ -58,6 +58,29 @@ def checkpoint_confidence(spark: SparkSession, base: str) -> DataFrame:
     return selection.checkpoint_confidence(_labelled_by_any_row(spark, base))
 
 
+def consensus_labels(spark: SparkSession, base: str) -> DataFrame:
+    """The label on which a model's checkpoints agree best, for each paper of the evaluation sample."""
+    return selection.joint_labels(selection.outcomes(_unlabelled(spark, base)))[0]
+
+
+def checkpoint_reliability(spark: SparkSession, base: str) -> DataFrame:
+    """Each checkpoint's estimated sensitivity and specificity, without using any true label."""
+    return selection.joint_labels(selection.outcomes(_unlabelled(spark, base)))[1]
+
+
+def _unlabelled(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "checkpoint_logits").withColumn("label", F.lit(None).cast("int"))
+
+
+#: Papers chosen for labelling at a time.
+LABELLING_BATCH = 50
+
+
+def label_next(spark: SparkSession, base: str) -> DataFrame:
+    """Varied papers to label next, judged by their vectors; every paper is near one of them."""
+    return coverage.varied_rows(read_table(spark, base, "topic_vectors"), LABELLING_BATCH, "vec_id", "embedding").withColumnRenamed("id", "vec_id")
+
+
 def _eligible_texts(spark: SparkSession, base: str):
     prim = corpus.eligible_primary(read_table(spark, base, "merged_papers"))
     sec = corpus.eligible_secondary(read_table(spark, base, "works"),
