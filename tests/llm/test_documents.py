@@ -217,3 +217,7 @@ def test_empty_tables_give_empty_results(docs):
     assert sharding.shard_documents(none, shards=4).count() == 0
     assert packing.pack_by_length(none.withColumn("n", F.lit(1)), "n").count() == 0
     assert quality.quality_verdicts(none, none.select("doc_id", F.lit(1).alias("quality"))).count() == 0
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    assert none.select(decode_column(encode_column(F.col("text"), ranks), ranks)).count() == 0
+    model = language.fit([("aa", ["some words"]), ("bb", ["others here"])])
+    assert none.select(language.language_column("text", model)).count() == 0
