@@ -62,13 +62,16 @@ def tag_works(works: DataFrame, concepts: DataFrame) -> DataFrame:
         names.setdefault(row["name"], []).append(row["id"])
     text = F.concat_ws(APART, plain("title"), plain("abstract"))
     own = F.coalesce(F.transform("concepts", lambda c: c["id"]), F.array().cast("array<string>"))
-    rows = works.select("id", find_names(text, names).alias("named"), own.alias("own"))
     repeated = repeated_ids(works)
-    single = with_ids(rows, repeated, "left_anti").select("id", F.explode("named").alias("concept_id"), "own").select(
+
+    def searched(how: str) -> DataFrame:
+        return with_ids(works, repeated, how).select("id", find_names(text, names).alias("named"), own.alias("own"))
+
+    single = searched("left_anti").select("id", F.explode("named").alias("concept_id"), "own").select(
         "id", "concept_id", F.coalesce(F.array_contains("own", F.col("concept_id")), F.lit(False)).alias("listed"))
     entries = F.concat(F.transform("named", lambda c: F.struct(c.alias("concept_id"), F.lit(True).alias("named"))),
                        F.transform("own", lambda c: F.struct(c.alias("concept_id"), F.lit(False).alias("named"))))
-    several = (with_ids(rows, repeated, "left_semi").select("id", F.inline(entries)).groupBy("id", "concept_id")
+    several = (searched("left_semi").select("id", F.inline(entries)).groupBy("id", "concept_id")
                .agg(F.bool_or("named").alias("named"), F.bool_or(~F.col("named")).alias("listed"))
                .filter("named").select("id", "concept_id", "listed"))
     return single.union(several)
