@@ -306,11 +306,12 @@ def transfer_predictions(spark: SparkSession, base: str) -> DataFrame:
 def _secondary_parts(t: Inputs, reused: bool = True):
     """Eligible, transferred and pending secondary rows and the previous state
     with its text keys. Eligible rows are stored, since transfers read them
-    too; the others only when several branches do."""
+    too, several times; the others only when several branches do."""
     keep = materialize if reused else (lambda df: df)
     eligible = materialize(incremental.with_keys(
         corpus.eligible_secondary(t.works, t.work_languages), "title", "abstract"))
-    transferred = keep(_transferred(t, incremental.rows_of_eligible(corpus.project_works(t.works), eligible)))
+    linkable = materialize(incremental.rows_of_eligible(corpus.project_works(t.works), eligible))
+    transferred = keep(_transferred(t, linkable))
     state = keep(incremental.with_keys(t.work_state, "title", "abstract"))
     pending = keep(incremental.pending_inputs_linked(eligible, state, transferred))
     return eligible, transferred, pending, state
