@@ -64,11 +64,13 @@ def grow_forest(rows: DataFrame, levels: int, spill: float) -> DataFrame:
         if cells.isEmpty():
             break
         joined = moving.join(cells.withColumn("large", F.lit(True)), ["tree", "cell"], "left")
-        settled.append(joined.where("large is null").select("tree", "cell", "node"))
+        # Vectors of small cells have no middle, and stay.
         sides = F.when(F.col("middle").isNull(), F.array(F.col("cell"))).otherwise(F.array_compact(F.array(
             F.when(at <= F.col("middle") + spill, F.xxhash64("cell", F.lit(2 * level))),
             F.when(at >= F.col("middle") - spill, F.xxhash64("cell", F.lit(2 * level + 1))))))
-        moving = stored(joined.where("large").select("tree", F.explode(sides).alias("cell"), "node", "at"), "forest")
+        dealt = stored(joined.select("tree", F.explode(sides).alias("cell"), "node", "large", F.when(F.col("large"), F.col("at")).alias("at")), "forest")
+        settled.append(dealt.where("large is null").select("tree", "cell", "node"))
+        moving = dealt.where("large").drop("large")
     return union_all([*settled, moving.select("tree", "cell", "node")])
 
 
