@@ -38,6 +38,19 @@ def test_best_matches_equal_those_of_all_pairs(spark):
     assert similarity.best_matches(table(records).limit(0), table(targets)).count() == 0
 
 
+def test_texts_of_a_small_vocabulary_are_told_apart_before_their_words_are_joined(spark):
+    import random
+
+    draw = random.Random(1)
+    texts = [draw.sample(range(200), draw.randint(50, 60)) for _ in range(600)]
+    near = [words[2:] + [200 + i, 400 + i] for i, words in enumerate(texts[:40])]
+    rows = [(i, i < 300, [f"w{word}" for word in words]) for i, words in enumerate(texts + near)]
+    sets = spark.createDataFrame(rows, "number long, is_left boolean, words array<string>")
+    pairs = {tuple(pair) for pair in similarity.similar_sets(sets).collect()}
+    # Nearly all of the 102,000 pairs share a word that is no more frequent than others.
+    assert pairs >= {(i, 600 + i) for i in range(40)} and len(pairs) < 60
+
+
 def test_rare_words_come_first(spark):
     sets = spark.createDataFrame([(["common", "rare"],), (["common", "b", "a"],), (None,), ([],)], "words array<string>")
     assert [r.words for r in similarity.rarest_first(sets).collect()] == [["rare", "common"], ["a", "b", "common"], None, []]
