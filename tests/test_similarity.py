@@ -51,6 +51,12 @@ def test_texts_of_a_small_vocabulary_are_told_apart_before_their_words_are_joine
     assert pairs >= {(i, 600 + i) for i in range(40)} and len(pairs) < 60
 
 
+def test_sizes_meet_in_a_class(spark):
+    sizes = spark.range(1, 3000).select(F.col("id").cast("int").alias("n")).select("n", similarity.size_class(F.col("n")).alias("least")).collect()
+    assert all(r.least <= r.n < r.least * 9 / 8 + 1 for r in sizes)
+    assert [r.least for r in sizes] == sorted(r.least for r in sizes) and sizes[94].least == 88
+
+
 def test_rare_words_come_first(spark):
     sets = spark.createDataFrame([(["common", "rare"],), (["common", "b", "a"],), (None,), ([],)], "words array<string>")
     assert [r.words for r in similarity.rarest_first(sets).collect()] == [["rare", "common"], ["a", "b", "common"], None, []]
