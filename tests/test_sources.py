@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from corpuslabel.session import fresh_dir
 from corpuslabel.sources import delimited, html, jsonl
+from corpuslabel.sources.tables import spread
 
 
 def test_jsonl_round_trip_keeps_text_and_string_ids(spark):
@@ -66,3 +67,19 @@ def test_category_text_with_nested_elements_and_any_reference(spark):
     rows = html.extract_category_records(pages).collect()
     assert [(r.page_id, r.position) for r in rows] == [(2, 0), (2, 1)]
     assert {(r.code, r["name"], r.description) for r in rows} == {("x.Y", "A é (B)", "1 < 2 éαinner &lt; end")}
+
+
+def test_rows_of_one_row_group_are_spread_over_tasks(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(20_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text")).coalesce(1).write.parquet(path)
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, size in small.items():
+            spark.conf.set(name, size)
+        parts = spread(spark.read.parquet(path), "id").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size)
+    sizes = [r["count"] for r in parts]
+    assert sum(sizes) == 20_000 and len(sizes) > 3 and max(sizes) < 10_000
