@@ -51,6 +51,16 @@ def test_texts_of_a_small_vocabulary_are_told_apart_before_their_words_are_joine
     assert pairs >= {(i, 600 + i) for i in range(40)} and len(pairs) < 60
 
 
+def test_a_text_is_entered_under_few_words(spark):
+    rows = [(i, i < 40, [f"w{(7 * i + j) % 500}" for j in range(60 + i % 40)]) for i in range(80)]
+    sets = spark.createDataFrame(rows, "number long, is_left boolean, words array<string>")
+    words = sum(len(r[2]) for r in rows if r[1])
+    left, right = similarity.entries(sets, 80)
+    # A fifth of the words of either side, and a few more where sizes of two classes can match.
+    assert left.count() < 0.23 * words and right.count() < 0.35 * words
+    assert left.select("left").distinct().count() == right.select("right").distinct().count() == 40
+
+
 def test_sizes_meet_in_a_class(spark):
     sizes = spark.range(1, 3000).select(F.col("id").cast("int").alias("n")).select("n", similarity.size_class(F.col("n")).alias("least")).collect()
     assert all(r.least <= r.n < r.least * 9 / 8 + 1 for r in sizes)
